@@ -1,0 +1,16 @@
+"""The ten-field document payload carried inside raw-topic envelopes."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from threadpulse import schemas
+
+
+def document_payload(time_text: Column) -> Column:
+    """Struct of the ten normalized fields with the time already rendered as text."""
+    cols = []
+    for name in schemas.DOCUMENT_FIELDS:
+        cols.append(time_text.alias(name) if name == "document_time" else F.col(name).alias(name))
+    return F.struct(*cols)

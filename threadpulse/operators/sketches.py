@@ -1,0 +1,76 @@
+"""Bounded-memory heavy hitters: mergeable Misra-Gries summaries.
+
+Each task keeps at most ``capacity`` counters while it streams through its
+rows (one pass; memory does not grow with the number of distinct items). A
+summary also records ``lost``, the total amount subtracted from counters when
+it shrank. For every item of that task,
+
+    counter <= true count <= counter + lost,     lost <= n / (capacity + 1)
+
+Adding the counters of all summaries therefore gives, with L the sum of the
+``lost`` values, ``merged <= true <= merged + L`` and ``L <= N / (capacity + 1)``
+(Agarwal et al., "Mergeable summaries", 2012). The merge is one small Spark
+aggregation over at most ``capacity`` rows per task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, counter long"
+
+
+def summarize_partitions(items: DataFrame, column: str, capacity: int) -> DataFrame:
+    """One Misra-Gries summary per task; its ``lost`` amount is the row with a null item.
+
+    The task function is self-contained (it refers to nothing at module level
+    but pandas) so it is shipped by value and executors need no copy of this
+    package.
+    """
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas
+
+        counts = pandas.Series(dtype="int64")
+        lost = 0
+        for batch in batches:
+            values = batch[column].dropna()
+            if values.empty:
+                continue
+            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(counts) > capacity:
+                cut = int(counts.nlargest(capacity + 1).iloc[-1])
+                counts = counts - cut
+                counts = counts[counts > 0]
+                lost += cut
+        out = pandas.DataFrame({"item": counts.index.astype(str), "counter": counts.values.astype("int64")})
+        lost_row = pandas.DataFrame({"item": [None], "counter": [lost]})
+        yield pandas.concat([out, lost_row], ignore_index=True)
+
+    return items.select(column).mapInPandas(summarize, SUMMARY_SCHEMA)
+
+
+def heavy_hitters(items: DataFrame, column: str, k: int, epsilon: float) -> DataFrame:
+    """The k items with the largest over-estimates, each within ``epsilon * N`` above the truth.
+
+    Returns (item, estimate) with true <= estimate <= true + epsilon * N.
+    Ordering by merged counter equals ordering by estimate, so the top k is
+    taken first; the global ``lost`` total (one row) is then attached over
+    at most k + 1 rows. Both branches read the same shuffled merge, which
+    Spark reuses, so the input is summarized once.
+    """
+    capacity = int(1.0 / epsilon) + 1
+    merged = summarize_partitions(items, column, capacity).groupBy("item").agg(F.sum("counter").alias("counter"))
+    top = merged.where(F.col("item").isNotNull()).orderBy(F.desc("counter"), F.asc("item")).limit(k)
+    lost = merged.where(F.col("item").isNull())
+    lost_total = F.coalesce(F.max(F.when(F.col("item").isNull(), F.col("counter"))).over(Window.partitionBy()), F.lit(0))
+    return (
+        top.unionByName(lost)
+        .withColumn("lost", lost_total)
+        .where(F.col("item").isNotNull())
+        .select("item", (F.col("counter") + F.col("lost")).alias("estimate"))
+    )
