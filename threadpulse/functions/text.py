@@ -81,3 +81,8 @@ def query_terms(query: str) -> list[str]:
 def sql_string_list(values) -> str:
     """Render strings as a SQL list literal body: 'a', 'b', ..."""
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def render_stop_words(sql: str, language: str = "italian") -> str:
+    """Fill the ``{stop_words}`` placeholder of a checking SQL statement with the quoted list."""
+    return sql.replace("{stop_words}", sql_string_list(stop_words(language)))

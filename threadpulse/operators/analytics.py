@@ -29,19 +29,16 @@ def filter_time_range(docs: DataFrame, start: dt.datetime, end: dt.datetime) ->
     """Documents with start <= document_time < end (null times excluded).
 
     A redundant predicate on ``document_date`` lets a date-partitioned store
-    skip partitions; it cannot change the result because the date is the UTC
-    day of the time.
+    skip every partition outside the range. It keeps the null-date partition,
+    so a row whose date is missing but whose time is in range is still found.
     """
     lo, hi = _utc_literal(start), _utc_literal(end)
-    first_day = F.lit(start.astimezone(dt.timezone.utc).date() if start.tzinfo else start.date())
-    last_instant = end - dt.timedelta(microseconds=1)
-    last_day = F.lit(last_instant.astimezone(dt.timezone.utc).date() if end.tzinfo else last_instant.date())
-    return docs.where(
-        (F.col("document_date") >= first_day)
-        & (F.col("document_date") <= last_day)
-        & (F.col("document_time") >= lo)
-        & (F.col("document_time") < hi)
-    )
+    start_utc = start if start.tzinfo else start.replace(tzinfo=dt.timezone.utc)
+    last_utc = (end if end.tzinfo else end.replace(tzinfo=dt.timezone.utc)) - dt.timedelta(microseconds=1)
+    first_day = F.lit(start_utc.astimezone(dt.timezone.utc).date())
+    last_day = F.lit(last_utc.astimezone(dt.timezone.utc).date())
+    in_days = F.col("document_date").isNull() | F.col("document_date").between(first_day, last_day)
+    return docs.where(in_days & (F.col("document_time") >= lo) & (F.col("document_time") < hi))
 
 
 def filter_post(docs: DataFrame, post_id: str) -> DataFrame:

@@ -11,6 +11,7 @@ from threadpulse.functions.times import truncate_to_second, utc_date
 from threadpulse.operators import messages, threads as ops
 from threadpulse.operators.roots import resolve_roots
 from threadpulse.operators.sentiment import FixedSentimentModel, load_fixed_model
+from threadpulse.plans.model_sql import FIXED_MODEL_SCORING, LENIENT_TIME
 from threadpulse.sources.files import read_table, table_path
 from threadpulse.sources.workspace import new_run_dir
 
@@ -142,3 +143,110 @@ def score_threads(threads: DataFrame, target_lists: DataFrame, model: FixedSenti
 def score_collected_threads(spark, tables_dir) -> DataFrame:
     model = load_fixed_model(read_table(spark, tables_dir, "word_vectors"), read_table(spark, tables_dir, "classifier"))
     return score_threads(threads_table(spark, tables_dir), targets_table(spark, tables_dir), model)
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect), used to check the jobs above.
+
+_POSTS = """
+  posts AS (
+    SELECT 'post' AS document_type, post_id AS document_id, post_url AS document_url,
+           CAST(NULL AS VARCHAR) AS parent_document_id, user_id, username,
+           """ + LENIENT_TIME.replace("{t}", "time") + """ AS document_time, text AS document_text, shares, reactions
+    FROM threads)"""
+
+_COMMENTS = """
+  comments AS (
+    SELECT 'comment' AS document_type, c.comment_id AS document_id, c.comment_url AS document_url,
+           post_id AS parent_document_id, c.commenter_id AS user_id, c.commenter_name AS username,
+           """ + LENIENT_TIME.replace("{t}", "c.comment_time") + """ AS document_time, c.comment_text AS document_text,
+           CAST(NULL AS VARCHAR) AS shares, CAST(NULL AS MAP(VARCHAR, BIGINT)) AS reactions
+    FROM (SELECT post_id, unnest(comments_full) AS c FROM threads))"""
+
+_REPLIES = """
+  replies AS (
+    SELECT 'reply' AS document_type, r.comment_id AS document_id, r.comment_url AS document_url,
+           parent AS parent_document_id, r.commenter_id AS user_id, r.commenter_name AS username,
+           """ + LENIENT_TIME.replace("{t}", "r.comment_time") + """ AS document_time, r.comment_text AS document_text,
+           CAST(NULL AS VARCHAR) AS shares, CAST(NULL AS MAP(VARCHAR, BIGINT)) AS reactions
+    FROM (SELECT c.comment_id AS parent, unnest(c.replies) AS r
+          FROM (SELECT unnest(comments_full) AS c FROM threads)))"""
+
+_ERRORS = """list_filter([
+      CASE WHEN document_id IS NULL THEN 'document_id' END,
+      CASE WHEN document_url IS NULL THEN 'document_url' END,
+      CASE WHEN user_id IS NULL THEN 'user_id' END,
+      CASE WHEN username IS NULL THEN 'username' END,
+      CASE WHEN document_time IS NULL THEN 'document_time' END,
+      CASE WHEN document_text IS NULL THEN 'document_text' END,
+      CASE WHEN document_type = 'post' AND shares IS NULL THEN 'shares' END,
+      CASE WHEN document_type = 'post' AND reactions IS NULL THEN 'reactions' END], lambda x: x IS NOT NULL)"""
+
+_TARGETS = """
+  targets AS (SELECT list_id, unnest(regexp_extract_all(targets, '[\\p{L}\\p{Nd}_]+')) AS target FROM target_lists)"""
+
+NORMALIZE_POSTS_SQL = "WITH" + _POSTS + "\nSELECT * FROM posts\n"
+
+EXPLODE_COMMENTS_SQL = "WITH" + _COMMENTS + "\nSELECT * EXCLUDE (shares, reactions) FROM comments\n"
+
+EXPLODE_REPLIES_SQL = "WITH" + _REPLIES + "\nSELECT * EXCLUDE (shares, reactions) FROM replies\n"
+
+FLATTEN_THREADS_SQL = "WITH" + _POSTS + "," + _COMMENTS + """
+SELECT * FROM posts UNION ALL SELECT * FROM comments
+"""
+
+FLATTEN_THREADS_WITH_REPLIES_SQL = "WITH" + _POSTS + "," + _COMMENTS + "," + _REPLIES + """
+SELECT * FROM posts UNION ALL SELECT * FROM comments UNION ALL SELECT * FROM replies
+"""
+
+VALIDATE_DOCUMENTS_SQL = "WITH" + _POSTS + "," + _COMMENTS + """,
+  docs AS (SELECT * FROM posts UNION ALL SELECT * FROM comments)
+SELECT *, """ + _ERRORS + """ AS errors FROM docs
+"""
+
+QUARANTINE_INVALID_DOCUMENTS_SQL = "WITH" + _POSTS + "," + _COMMENTS + """,
+  docs AS (SELECT * FROM posts UNION ALL SELECT * FROM comments),
+  checked AS (SELECT document_type, """ + _ERRORS + """ AS errors FROM docs)
+SELECT document_type, field, count(*) AS rows
+FROM (SELECT document_type, unnest(errors) AS field FROM checked) GROUP BY document_type, field
+"""
+
+PARSE_TARGETS_SQL = "WITH" + _TARGETS + "\nSELECT list_id, target FROM targets\n"
+
+MISSING_TARGETS_SQL = "WITH" + _TARGETS + """
+SELECT DISTINCT list_id, target FROM targets
+WHERE target NOT IN (SELECT post_id FROM threads WHERE post_id IS NOT NULL)
+"""
+
+THREAD_SIZES_SQL = """
+WITH exports AS (SELECT post_id, count(*) AS exports FROM threads WHERE post_id IS NOT NULL GROUP BY post_id),
+  c AS (SELECT post_id, unnest(comments_full) AS c FROM threads WHERE post_id IS NOT NULL),
+  r AS (SELECT post_id, unnest(c.replies) AS r FROM c),
+  people AS (SELECT post_id, c.commenter_id AS person FROM c UNION ALL SELECT post_id, r.commenter_id FROM r)
+SELECT e.post_id, e.exports,
+       (SELECT count(DISTINCT c.comment_id) FROM c WHERE c.post_id = e.post_id) AS comments,
+       (SELECT count(DISTINCT r.comment_id) FROM r WHERE r.post_id = e.post_id) AS replies,
+       (SELECT count(DISTINCT person) FROM people p WHERE p.post_id = e.post_id) AS commenters
+FROM exports e
+"""
+
+_SELECTED_VALID = (
+    "WITH" + _TARGETS + """,
+  chosen AS (SELECT * FROM threads WHERE post_id IN (SELECT target FROM targets)),"""
+    + _POSTS.replace("FROM threads)", "FROM chosen)") + ","
+    + _COMMENTS.replace("FROM threads))", "FROM chosen))") + """,
+  docs AS (SELECT * FROM posts UNION ALL SELECT * FROM comments),
+  valid AS (SELECT * FROM docs WHERE len(""" + _ERRORS + """) = 0)"""
+)
+
+SCORE_COLLECTED_THREADS_SQL = _SELECTED_VALID + """,
+  keyed AS (SELECT row_number() OVER () AS rid, * FROM valid),
+  docs2 AS (SELECT rid, document_text AS text FROM keyed),""" + FIXED_MODEL_SCORING.replace(
+    "FROM docs WHERE", "FROM docs2 WHERE"
+) + """
+SELECT document_type, document_id, parent_document_id, user_id, username, document_text,
+       to_timestamp(floor(epoch_us(document_time) / 1000000)) AS document_time,
+       CASE WHEN s.polarity = 1.0 THEN 'positive' ELSE 'negative' END AS polarity,
+       CAST(to_timestamp(floor(epoch_us(document_time) / 1000000)) AS DATE) AS document_date
+FROM keyed k JOIN scored s ON s.rid = k.rid
+"""

@@ -13,6 +13,7 @@ from threadpulse.functions.text import index_terms
 from threadpulse.operators import analytics, serving
 from threadpulse.operators.sentiment import load_fixed_model
 from threadpulse.operators.sketches import heavy_hitters
+from threadpulse.plans.model_sql import FIXED_MODEL_SCORING
 from threadpulse.sources.files import read_table
 from threadpulse.sources.store import read_documents, replace_documents
 from threadpulse.sources.workspace import new_run_dir
@@ -135,3 +136,157 @@ def rescore_store_changes(spark, tables_dir) -> DataFrame:
     return scored.select("document_id", "stored_polarity", verdict.alias("model_polarity")).where(
         ~F.col("stored_polarity").eqNullSafe(F.col("model_polarity"))
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect, tables as views of the same
+# names, session time zone UTC), used to check the jobs above.
+
+_STORE_TERMS = """
+  terms AS (
+    SELECT *, list_filter(regexp_extract_all(lower(document_text), '\\p{L}+'),
+                          lambda t: NOT list_contains([{stop_words}], t)) AS terms
+    FROM indexed_documents)"""
+
+_POST_WINDOW = """
+    (document_id = '100999000000001' OR parent_document_id = '100999000000001')
+    AND document_time >= TIMESTAMPTZ '2024-02-01 00:00:00+00'
+    AND document_time < TIMESTAMPTZ '2024-03-01 00:00:00+00'"""
+
+FILTER_TIME_RANGE_SQL = """
+SELECT * FROM indexed_documents
+WHERE document_time >= TIMESTAMPTZ '2024-02-01 00:00:00+00'
+  AND document_time < TIMESTAMPTZ '2024-03-01 00:00:00+00'
+"""
+
+FILTER_POST_SQL = """
+SELECT * FROM indexed_documents
+WHERE document_id = '100999000000001' OR parent_document_id = '100999000000001'
+"""
+
+POLARITY_BREAKDOWN_SQL = """
+SELECT polarity, count(*) AS documents, count(*) / sum(count(*)) OVER () AS share
+FROM indexed_documents GROUP BY polarity
+"""
+
+POLARITY_BY_DOCUMENT_TYPE_SQL = """
+SELECT document_type, polarity, count(*) AS documents,
+       count(*) / sum(count(*)) OVER (PARTITION BY document_type) AS share
+FROM indexed_documents GROUP BY document_type, polarity
+"""
+
+POLARITY_BY_POST_SQL = """
+SELECT parent_document_id, count(*) AS comments,
+       count(*) FILTER (WHERE polarity = 'positive') AS positive,
+       count(*) FILTER (WHERE polarity = 'negative') AS negative
+FROM indexed_documents WHERE parent_document_id IS NOT NULL GROUP BY parent_document_id
+"""
+
+POLARITY_BY_USER_SQL = """
+SELECT user_id, count(*) AS documents,
+       count(*) FILTER (WHERE polarity = 'positive') AS positive,
+       count(*) FILTER (WHERE polarity = 'negative') AS negative,
+       CASE WHEN count(*) FILTER (WHERE polarity IN ('positive', 'negative')) > 0
+            THEN count(*) FILTER (WHERE polarity = 'positive')
+                 / count(*) FILTER (WHERE polarity IN ('positive', 'negative')) END AS positive_share
+FROM indexed_documents WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+POLARITY_TIMELINE_HOURLY_SQL = """
+SELECT date_trunc('hour', document_time) AS bucket_start, polarity, count(*) AS documents
+FROM indexed_documents WHERE document_time IS NOT NULL GROUP BY 1, 2
+"""
+
+POLARITY_TIMELINE_DAILY_SQL = """
+SELECT document_date, polarity, count(*) AS documents
+FROM indexed_documents WHERE document_date IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_TERMS_SQL = """
+WITH""" + _STORE_TERMS + """,
+  counts AS (SELECT term, count(*) AS documents
+             FROM (SELECT unnest(list_distinct(terms)) AS term FROM terms WHERE document_text IS NOT NULL)
+             GROUP BY term)
+SELECT CAST(row_number() OVER (ORDER BY documents DESC, term) AS INTEGER) AS rank, term, documents
+FROM counts ORDER BY documents DESC, term LIMIT 20
+"""
+
+MATCH_TEXT_SQL = """
+WITH""" + _STORE_TERMS + """
+SELECT * EXCLUDE (terms) FROM terms WHERE list_has_any(terms, ['vergogna', 'disastro'])
+"""
+
+SEARCH_POLARITY_BREAKDOWN_SQL = """
+WITH""" + _STORE_TERMS + """
+SELECT polarity, count(*) AS documents, count(*) / sum(count(*)) OVER () AS share
+FROM terms WHERE list_has_any(terms, ['vergogna', 'disastro']) GROUP BY polarity
+"""
+
+POST_DASHBOARD_SQL = """
+SELECT polarity, count(*) AS documents, count(*) / sum(count(*)) OVER () AS share
+FROM indexed_documents WHERE""" + _POST_WINDOW + """
+GROUP BY polarity
+"""
+
+POST_TIMELINE_SQL = """
+SELECT date_trunc('hour', document_time) AS bucket_start, polarity, count(*) AS documents
+FROM indexed_documents WHERE""" + _POST_WINDOW + """
+GROUP BY 1, 2
+"""
+
+POST_TOP_TERMS_SQL = """
+WITH""" + _STORE_TERMS + """,
+  counts AS (SELECT term, count(*) AS documents
+             FROM (SELECT unnest(list_distinct(terms)) AS term FROM terms
+                   WHERE document_text IS NOT NULL AND""" + _POST_WINDOW + """)
+             GROUP BY term)
+SELECT CAST(row_number() OVER (ORDER BY documents DESC, term) AS INTEGER) AS rank, term, documents
+FROM counts ORDER BY documents DESC, term LIMIT 10
+"""
+
+TOP_TERMS_BY_POLARITY_SQL = """
+WITH""" + _STORE_TERMS + """,
+  counts AS (SELECT polarity, term, count(*) AS documents
+             FROM (SELECT polarity, unnest(list_distinct(terms)) AS term FROM terms
+                   WHERE document_text IS NOT NULL AND polarity IN ('positive', 'negative'))
+             GROUP BY polarity, term),
+  ranked AS (SELECT polarity,
+                    CAST(row_number() OVER (PARTITION BY polarity ORDER BY documents DESC, term) AS INTEGER) AS rank,
+                    term, documents FROM counts)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+ANALYZE_TEXT_SQL = """
+WITH""" + _STORE_TERMS + """
+SELECT document_id, terms FROM terms WHERE document_text IS NOT NULL
+"""
+
+APPROX_DISTINCT_COMMENTERS_PER_POST_SQL = """
+SELECT parent_document_id, CAST(count(DISTINCT user_id) AS DOUBLE) AS commenters
+FROM indexed_documents WHERE parent_document_id IS NOT NULL GROUP BY parent_document_id
+"""
+
+DUPLICATE_DOCUMENTS_REPORT_SQL = """
+SELECT document_id, count(*) AS copies,
+       count(DISTINCT (document_type, document_id, parent_document_id, user_id, username, document_text,
+                       document_time, polarity, document_date)) AS distinct_rows,
+       count(DISTINCT polarity) AS polarities, count(DISTINCT polarity) > 1 AS conflicting
+FROM indexed_documents WHERE document_id IS NOT NULL GROUP BY document_id HAVING count(*) >= 2
+"""
+
+DEDUPLICATE_SERVING_TABLE_SQL = """
+SELECT DISTINCT * FROM indexed_documents
+"""
+
+APPEND_DOCUMENTS_SQL = """
+SELECT * FROM indexed_documents UNION ALL SELECT * FROM indexed_documents
+"""
+
+RESCORE_STORE_CHANGES_SQL = """
+WITH keyed AS (SELECT row_number() OVER () AS rid, * FROM indexed_documents WHERE document_text IS NOT NULL),
+  docs AS (SELECT rid, document_text AS text FROM keyed),""" + FIXED_MODEL_SCORING + """
+SELECT document_id, k.polarity AS stored_polarity,
+       CASE WHEN s.polarity = 1.0 THEN 'positive' ELSE 'negative' END AS model_polarity
+FROM keyed k JOIN scored s USING (rid)
+WHERE k.polarity IS DISTINCT FROM (CASE WHEN s.polarity = 1.0 THEN 'positive' ELSE 'negative' END)
+"""

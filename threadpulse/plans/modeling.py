@@ -14,6 +14,7 @@ from threadpulse.operators import messages, training
 from threadpulse.operators.sentiment import embed_texts, load_fixed_model
 from threadpulse import schemas
 from threadpulse.sources.files import read_labeled_csv, read_table
+from threadpulse.plans.model_sql import CAST_LABEL, FIXED_MODEL_SCORING, MODEL_TERMS
 from threadpulse.sources.workspace import new_run_dir
 
 
@@ -166,3 +167,61 @@ def save_and_load_model(spark, tables_dir, model_path: str | None = None, seed:
         F.count_if(~F.col("saved_prediction").eqNullSafe(F.col("prediction"))).cast("bigint").alias("disagreements"),
     ).first()
     return spark.createDataFrame([(int(stats["rows"]), int(stats["disagreements"]))], "rows bigint, disagreements bigint")
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect), used to check the jobs above.
+
+_LABELLED = """
+  labelled AS (SELECT row_number() OVER () AS rid, text, """ + CAST_LABEL.replace("{p}", "positive") + """ AS label
+               FROM labeled_texts)"""
+
+_TRAINING = _LABELLED + """,
+  training AS (SELECT * FROM labelled WHERE text IS NOT NULL AND label IN (0, 1))"""
+
+CAST_LABEL_SQL = "SELECT text, " + CAST_LABEL.replace("{p}", "positive") + " AS positive FROM labeled_texts\n"
+
+TOKENIZE_SQL = """
+SELECT text, regexp_extract_all(lower(text), '[a-z0-9_]+') AS tokens FROM labeled_texts WHERE text IS NOT NULL
+"""
+
+REMOVE_STOPWORDS_SQL = (
+    "SELECT text, " + MODEL_TERMS.replace("{text}", "text") + " AS filtered FROM labeled_texts WHERE text IS NOT NULL\n"
+)
+
+CONFLICTING_TRAINING_LABELS_SQL = "WITH" + _TRAINING + """
+SELECT text, count(*) FILTER (WHERE label = 1) AS positives, count(*) FILTER (WHERE label = 0) AS negatives
+FROM training GROUP BY text
+HAVING count(*) FILTER (WHERE label = 1) > 0 AND count(*) FILTER (WHERE label = 0) > 0
+"""
+
+EMBEDDING_VOCABULARY_SQL = "WITH" + _TRAINING + """
+SELECT word, count(*) AS occurrences
+FROM (SELECT unnest(""" + MODEL_TERMS.replace("{text}", "text") + """) AS word FROM training)
+GROUP BY word HAVING count(*) >= 5
+"""
+
+CLASSIFY_SQL = """
+WITH docs AS (SELECT row_number() OVER () AS rid, text FROM labeled_texts WHERE text IS NOT NULL),""" + FIXED_MODEL_SCORING + """
+SELECT d.text, s.probability, s.polarity FROM docs d JOIN scored s USING (rid)
+"""
+
+FIXED_MODEL_ACCURACY_SQL = "WITH" + _TRAINING + """,
+  docs AS (SELECT rid, text FROM training),""" + FIXED_MODEL_SCORING + """
+SELECT t.label, count(*) AS rows, count(*) FILTER (WHERE s.polarity = t.label) AS correct,
+       count(*) FILTER (WHERE s.polarity = t.label) / count(*) AS accuracy
+FROM training t JOIN scored s USING (rid) GROUP BY t.label
+"""
+
+EMBED_DOCUMENTS_SQL = """
+WITH docs AS (SELECT row_number() OVER () AS rid, text FROM labeled_texts WHERE text IS NOT NULL),
+  tok AS (SELECT rid, """ + MODEL_TERMS.replace("{text}", "text") + """ AS terms FROM docs),
+  hits AS (SELECT x.rid, w.vector
+           FROM (SELECT rid, unnest(terms) AS word FROM tok) x JOIN word_vectors w ON x.word = w.word),
+  sums AS (SELECT rid, i, sum(CAST(vector[i] AS DOUBLE)) AS s FROM hits, range(1, 101) r(i) GROUP BY rid, i),
+  vecs AS (SELECT rid, list(s ORDER BY i) AS v FROM sums GROUP BY rid)
+SELECT d.text,
+       CASE WHEN vecs.v IS NULL OR len(tok.terms) = 0 THEN list_transform(range(100), lambda x: 0.0)
+            ELSE list_transform(vecs.v, lambda x: x / len(tok.terms)) END AS features
+FROM docs d JOIN tok USING (rid) LEFT JOIN vecs USING (rid)
+"""

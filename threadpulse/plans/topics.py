@@ -12,6 +12,7 @@ from threadpulse.functions.times import parse_strict_time
 from threadpulse.operators import messages, serving
 from threadpulse.operators.analytics import delay_quantiles
 from threadpulse.operators.sentiment import FixedSentimentModel, load_fixed_model
+from threadpulse.plans.model_sql import FIXED_MODEL_SCORING, NAMED_POLARITY, RAW_DECODED, SCORED_DECODED, STRICT_TIME
 from threadpulse.sources.files import read_table
 from threadpulse.sources.store import read_documents, replace_documents
 from threadpulse.sources.workspace import new_run_dir
@@ -111,10 +112,8 @@ def post_comment_polarity(spark, tables_dir) -> DataFrame:
 def store_rows(records: DataFrame, model: FixedSentimentModel) -> DataFrame:
     """Raw records with text to store rows: fixed-model polarity, strict UTC time and date."""
     decoded = messages.decode_documents(records, schemas.SCORER_FIELDS, keep=())
-    named = model.score(decoded).withColumn(
-        "polarity", F.when(F.col("polarity") == 1.0, F.lit("positive")).otherwise(F.lit("negative"))
-    )
-    return serving.conform_serving(named.select(*schemas.SCORER_FIELDS, "polarity"))
+    verdicts = model.score(decoded).select(*schemas.SCORER_FIELDS, "polarity")
+    return serving.conform_serving(verdicts)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -146,3 +145,91 @@ def upsert_serving_documents(spark, tables_dir, output: str | None = None) -> Da
     output = output or new_run_dir(spark, "upserted-store")
     replace_documents(merged, output)
     return read_documents(spark, output)
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect), used to check the jobs above.
+
+
+READ_RAW_TOPIC_SQL = """
+WITH""" + RAW_DECODED + """
+SELECT topic, "partition", "offset", "timestamp", document_type, document_id, parent_document_id, user_id,
+       username, document_text, document_time FROM decoded
+"""
+
+FLATTEN_ENVELOPE_SQL = """
+WITH""" + RAW_DECODED + """
+SELECT document_type, document_id, parent_document_id, user_id, username, document_text AS text, document_time
+FROM decoded
+"""
+
+REJECT_REPORT_SQL = """
+WITH""" + RAW_DECODED + """
+SELECT reason, count(*) AS records FROM (
+  SELECT CASE WHEN obj IS NULL THEN 'undecodable' WHEN document_text IS NULL THEN 'no_text' END AS reason
+  FROM decoded) WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+REDELIVERED_MESSAGES_SQL = """
+WITH""" + RAW_DECODED + """
+SELECT value, any_value(document_id) AS document_id, count(*) AS copies,
+       min(r."timestamp") AS first_timestamp, max(r."timestamp") AS last_timestamp
+FROM decoded d JOIN raw_messages r USING ("partition", "offset")
+WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2
+"""
+
+DEDUPLICATE_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", "timestamp", key, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS k
+  FROM raw_messages WHERE value IS NOT NULL) WHERE k = 1
+UNION ALL
+SELECT topic, "partition", "offset", "timestamp", key, value FROM raw_messages WHERE value IS NULL
+"""
+
+LABEL_POLARITY_SQL = """
+WITH""" + SCORED_DECODED + """
+SELECT "partition", "offset", """ + NAMED_POLARITY + """ AS polarity FROM flat
+"""
+
+PARSE_DOCUMENT_TIME_SQL = """
+WITH""" + SCORED_DECODED + """
+SELECT "partition", "offset", """ + STRICT_TIME.replace("{t}", "document_time") + """ AS document_time FROM flat
+"""
+
+CONFORM_SERVING_SQL = """
+WITH""" + SCORED_DECODED + """,
+  rows AS (SELECT *, """ + STRICT_TIME.replace("{t}", "document_time") + """ AS t FROM flat
+           WHERE NOT regexp_full_match(v, '\\s*\\{\\s*\\}\\s*'))
+SELECT document_type, document_id, parent_document_id, user_id, username, document_text,
+       t AS document_time, """ + NAMED_POLARITY + """ AS polarity, CAST(t AS DATE) AS document_date
+FROM rows
+"""
+
+SCORE_DOCUMENTS_SQL = """
+WITH""" + RAW_DECODED + """,
+  docs AS (SELECT "partition" * 10000000000 + "offset" AS rid, document_text AS text FROM decoded),""" + FIXED_MODEL_SCORING + """
+SELECT "partition", "offset", document_type, document_id, parent_document_id, user_id, username,
+       document_text, document_time, s.polarity
+FROM decoded d JOIN scored s ON s.rid = d."partition" * 10000000000 + d."offset"
+"""
+
+POST_COMMENT_POLARITY_SQL = """
+WITH""" + RAW_DECODED + """,
+  docs AS (SELECT "partition" * 10000000000 + "offset" AS rid, document_text AS text FROM decoded
+           WHERE document_type = 'comment' AND parent_document_id IS NOT NULL),""" + FIXED_MODEL_SCORING + """
+SELECT parent_document_id, count(*) FILTER (WHERE s.polarity = 1.0) AS positive,
+       count(*) FILTER (WHERE s.polarity = 0.0) AS negative
+FROM decoded d JOIN scored s ON s.rid = d."partition" * 10000000000 + d."offset"
+GROUP BY parent_document_id
+"""
+
+BACKFILL_SERVING_TABLE_SQL = """
+WITH""" + RAW_DECODED + """,
+  docs AS (SELECT "partition" * 10000000000 + "offset" AS rid, document_text AS text FROM decoded),""" + FIXED_MODEL_SCORING + """,
+  rows AS (SELECT d.*, s.polarity AS p, """ + STRICT_TIME.replace("{t}", "d.document_time") + """ AS t
+           FROM decoded d JOIN scored s ON s.rid = d."partition" * 10000000000 + d."offset")
+SELECT document_type, document_id, parent_document_id, user_id, username, document_text,
+       t AS document_time, CASE WHEN p = 1.0 THEN 'positive' ELSE 'negative' END AS polarity,
+       CAST(t AS DATE) AS document_date
+FROM rows
+"""
