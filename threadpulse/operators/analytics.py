@@ -122,12 +122,21 @@ def match_text(docs: DataFrame, query: str, text_col: str = "document_text") ->
     return docs.where(F.coalesce(F.arrays_overlap(index_terms(F.col(text_col)), lit_terms), F.lit(False)))
 
 
-def approx_distinct_commenters(docs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct commenters per post (sketches merge map-side)."""
+def approx_distinct_commenters(docs: DataFrame) -> DataFrame:
+    """Distinct commenters per post, counted exactly.
+
+    A per-post HyperLogLog++ sketch precise enough for a 5% bound on small
+    posts needs about 12 KB of registers per post in every task, which is far
+    more than the distinct (post, user) pairs a typical post has, and it still
+    errs on tiny posts. The exact count is planned as a two-level aggregation
+    keyed first on (post, user): duplicates collapse map-side and a post with
+    a large share of all comments is spread over many tasks before the final
+    per-post count.
+    """
     return (
         docs.where(F.col("parent_document_id").isNotNull())
         .groupBy("parent_document_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("commenters"))
+        .agg(F.count_distinct("user_id").cast("double").alias("commenters"))
     )
 
 
