@@ -36,10 +36,36 @@ def decode_envelope(value: Column, data_schema=schemas.ENVELOPE_DATA) -> Column:
     return F.from_json(utf8_text(value), envelope).getField("data")
 
 
+CORRUPT = "_corrupt_record"
+
+
 def decode_flat(value: Column, schema=schemas.SCORED_MESSAGE) -> Column:
-    """A flat JSON object decoded with ``schema``; null unless the value is an object."""
-    text = utf8_text(value)
-    return F.when(is_json_object(text), F.from_json(text, schema))
+    """A flat JSON value decoded with ``schema`` plus a corrupt-record field.
+
+    The struct is null for a null or empty value; for text that is not a JSON
+    object (malformed, truncated, an array or a scalar) its ``_corrupt_record``
+    field holds the text. Test with ``is_decoded_object``.
+    """
+    from pyspark.sql import types as T
+
+    full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+    return F.from_json(utf8_text(value), full, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+
+
+def is_decoded_object(decoded: Column) -> Column:
+    """True when a ``decode_flat`` result came from a JSON object."""
+    return F.coalesce(decoded.isNotNull() & decoded.getField(CORRUPT).isNull(), F.lit(False))
+
+
+def evaluate_once(df, keep, **exprs):
+    """Select ``keep`` plus the named expressions, each evaluated once per row.
+
+    The expressions are produced by a generator, which the optimizer does not
+    inline into later filters, so an expensive parse is not repeated by a
+    filter pushed beneath it. One row in gives exactly one row out.
+    """
+    packed = F.struct(*[e.alias(name) for name, e in exprs.items()])
+    return df.select(*keep, F.inline(F.array(packed)))
 
 
 def is_json_object(text: Column) -> Column:

@@ -22,9 +22,16 @@ NO_TEXT = "no_text"
 
 def decode_documents(records: DataFrame, fields=tuple(schemas.ENVELOPE_DATA.fieldNames()),
                      keep=("partition", "offset")) -> DataFrame:
-    """Decode each record's envelope into the given payload fields (nulls when undecodable)."""
-    data = envelopes.decode_envelope(F.col("value"))
-    return records.select(*keep, *[data.getField(f).alias(f) for f in fields])
+    """Decode each record's envelope into the given payload fields (nulls when undecodable).
+
+    Only the requested fields are decoded, and the value is parsed once per
+    record even when later filters test the decoded fields.
+    """
+    from pyspark.sql import types as T
+
+    schema = T.StructType([schemas.ENVELOPE_DATA[f] for f in fields])
+    decoded = envelopes.evaluate_once(records, keep, _data=envelopes.decode_envelope(F.col("value"), schema))
+    return decoded.select(*keep, *[F.col("_data").getField(f).alias(f) for f in fields])
 
 
 def read_raw_topic(records: DataFrame) -> DataFrame:
@@ -54,20 +61,29 @@ def drop_transport_fields(records: DataFrame, fields=envelopes.TRANSPORT_FIELDS,
 
 def reject_reason(value_col: str = "value"):
     """Why the scorer rejects a record: undecodable envelope, missing text, or null if accepted."""
-    data = envelopes.decode_envelope(F.col(value_col))
+    from pyspark.sql import types as T
+
+    schema = T.StructType([schemas.ENVELOPE_DATA["document_text"]])
+    data = envelopes.decode_envelope(F.col(value_col), schema)
     return F.when(data.isNull(), F.lit(UNDECODABLE)).when(
         data.getField("document_text").isNull(), F.lit(NO_TEXT)
     )
 
 
+def with_reject_reason(records: DataFrame) -> DataFrame:
+    """All record columns plus ``reason`` (null when the scorer accepts the record)."""
+    return envelopes.evaluate_once(records, records.columns, reason=reject_reason())
+
+
+def rejected(records: DataFrame) -> DataFrame:
+    """Records the scorer rejects, with their reason."""
+    return with_reject_reason(records).where(F.col("reason").isNotNull())
+
+
 def reject_report(records: DataFrame) -> DataFrame:
     """Count of rejected records per reason (redelivered copies count separately)."""
-    return (
-        records.select(reject_reason().alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
+    reasons = envelopes.evaluate_once(records, [], reason=reject_reason())
+    return reasons.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
 
 
 def deduplicate_messages(records: DataFrame) -> DataFrame:

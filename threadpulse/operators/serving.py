@@ -19,9 +19,9 @@ STRING_FIELDS = ["document_type", "document_id", "parent_document_id", "user_id"
 
 def decode_scored(records: DataFrame, keep=("partition", "offset")) -> DataFrame:
     """Flat scored messages decoded to strings; records whose value is not a JSON object are left out."""
-    msg = envelopes.decode_flat(F.col("value"), schemas.SCORED_MESSAGE)
-    out = records.select(*keep, msg.alias("m")).where(F.col("m").isNotNull())
-    return out.select(*keep, "m.*")
+    decoded = envelopes.evaluate_once(records, keep, _m=envelopes.decode_flat(F.col("value"), schemas.SCORED_MESSAGE))
+    objects = decoded.where(envelopes.is_decoded_object(F.col("_m")))
+    return objects.select(*keep, *[F.col("_m").getField(f).alias(f) for f in schemas.SCORED_MESSAGE.fieldNames()])
 
 
 def is_empty_object(records: DataFrame) -> F.Column:
@@ -48,9 +48,11 @@ def scored_to_store(records: DataFrame, keep=()) -> DataFrame:
 
 def scored_rejects(records: DataFrame) -> DataFrame:
     """Scored topic records the indexer rejects: not a JSON object, or ``{}``."""
-    text = envelopes.utf8_text(F.col("value"))
-    bad = ~envelopes.is_json_object(text) | F.coalesce(is_empty_object(records), F.lit(False))
-    return records.where(bad)
+    checked = envelopes.evaluate_once(
+        records, records.columns, _m=envelopes.decode_flat(F.col("value"), schemas.SCORED_MESSAGE)
+    )
+    bad = ~envelopes.is_decoded_object(F.col("_m")) | F.coalesce(is_empty_object(records), F.lit(False))
+    return checked.where(bad).drop("_m")
 
 
 def upsert_documents(store: DataFrame, updates: DataFrame) -> DataFrame:

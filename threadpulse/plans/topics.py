@@ -79,9 +79,9 @@ def conform_serving(spark, tables_dir) -> DataFrame:
 
 def approx_ingest_delay_quantiles(spark, tables_dir) -> DataFrame:
     """Quantiles of broker time minus document time, over records with a strict time."""
-    data = envelopes.decode_envelope(F.col("value"))
-    doc_time = parse_strict_time(data.getField("document_time"))
-    delays = raw(spark, tables_dir).select(
+    decoded = messages.decode_documents(raw(spark, tables_dir), ["document_time"], keep=("timestamp",))
+    doc_time = parse_strict_time(F.col("document_time"))
+    delays = decoded.select(
         ((F.unix_micros("timestamp") - F.unix_micros(doc_time)) / F.lit(1_000_000.0)).alias("delay_seconds")
     ).where(F.col("delay_seconds").isNotNull())
     return delay_quantiles(delays)
@@ -118,7 +118,7 @@ def store_rows(records: DataFrame, model: FixedSentimentModel) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Raw records the scorer rejects, with the reason."""
-    return records.withColumn("reason", messages.reject_reason()).where(F.col("reason").isNotNull())
+    return messages.rejected(records)
 
 
 def rebuild_store(records: DataFrame, model: FixedSentimentModel, store_path: str, rejects_path: str) -> None:

@@ -89,7 +89,7 @@ def score(records: DataFrame, model: FixedSentimentModel, sink: str, rejects: st
     ``value``; ``publish_scored`` sends only the value to a Kafka topic.
     """
     out = scored_messages(records, model)
-    bad = records.withColumn("reason", messages.reject_reason()).where(F.col("reason").isNotNull())
+    bad = messages.rejected(records)
     return [
         _file_sink(out, sink, f"{checkpoint_root}/score", trigger, "score_stream"),
         _file_sink(bad, rejects, f"{checkpoint_root}/score_rejects", trigger, "score_rejects"),
@@ -119,7 +119,7 @@ def score_and_index(records: DataFrame, model: FixedSentimentModel, store: str,
                     checkpoint_root: str, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
     """Raw topic straight to the store: decode, score, name polarity, parse time, write by date."""
     rows = store_rows(records, model)
-    bad = records.withColumn("reason", messages.reject_reason()).where(F.col("reason").isNotNull())
+    bad = messages.rejected(records)
     return [
         _file_sink(rows, store, f"{checkpoint_root}/store", trigger, "score_and_index",
                    partition_by=["document_date"]),
