@@ -11,14 +11,20 @@ filtered model tokens t_1..t_n::
 Because the dot product is linear, ``coefficients . v`` equals the mean over
 tokens of a per-word score ``coefficients . vector[w]``. Scoring therefore
 needs only a word -> score map. When the vocabulary is within
-``max_inline_words`` the map is built once and embedded in the plan as a
-literal, so scoring is a projection: no shuffle, no Python worker, and it runs
-unchanged on streams. A larger vocabulary switches to a join path (token
-rows joined to the word table, then summed per record), which is batch-only.
+``max_inline_words`` the scores are fetched once (a bounded read: at most
+``max_inline_words + 1`` rows ever reach the driver) and embedded in the plan
+as one constant, so scoring is a projection: no shuffle, no Python worker,
+and it runs unchanged on streams. Spark looks keys up in a map by scanning
+it, so the constant is an array of small maps, one per hash bucket of the
+word (Spark's ``xxhash64`` for both the vocabulary and the tokens); a lookup
+hashes the token and scans about ``WORDS_PER_BUCKET`` keys. A larger vocabulary switches to a
+join path (token rows joined to the word table, then summed per record),
+which is batch-only.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +33,8 @@ from pyspark.sql import functions as F
 from threadpulse.functions.labels import polarity_from_score
 from threadpulse.functions.text import model_terms
 
-DEFAULT_MAX_INLINE_WORDS = 500_000
+DEFAULT_MAX_INLINE_WORDS = 200_000
+WORDS_PER_BUCKET = 8
 EMBEDDING_WIDTH = 100
 
 
@@ -38,13 +45,9 @@ class FixedSentimentModel:
     coefficients: list[float]
     threshold: float
     word_vectors: DataFrame
-    vocabulary_size: int
     max_inline_words: int = DEFAULT_MAX_INLINE_WORDS
-    _score_map: Column | None = field(default=None, repr=False)
-
-    @property
-    def inline(self) -> bool:
-        return self.vocabulary_size <= self.max_inline_words
+    _scores: list[dict] | None = field(default=None, repr=False)
+    _too_large: bool = field(default=False, repr=False)
 
     def word_scores(self) -> DataFrame:
         """(word, score) with score = coefficients . vector[word], in double precision."""
@@ -56,23 +59,34 @@ class FixedSentimentModel:
         )
         return self.word_vectors.select("word", dot.alias("score"))
 
-    def score_map(self) -> Column:
-        """The word -> score map as one literal (vocabulary size already checked)."""
-        if self._score_map is None:
-            rows = self.word_scores().collect()
-            words = [r["word"] for r in rows]
-            scores = [float(r["score"]) for r in rows]
-            self._score_map = F.map_from_arrays(
-                F.array(*[F.lit(w) for w in words]).cast("array<string>"),
-                F.array(*[F.lit(s) for s in scores]).cast("array<double>"),
-            )
-        return self._score_map
+    @property
+    def inline(self) -> bool:
+        """Whether the vocabulary fits the inline bound (fetches the scores on first use)."""
+        if self._scores is None and not self._too_large:
+            hashed = self.word_scores().withColumn("hash", F.xxhash64("word"))
+            rows = hashed.limit(self.max_inline_words + 1).collect()
+            if len(rows) > self.max_inline_words:
+                self._too_large = True
+            else:
+                buckets = 1
+                while buckets * WORDS_PER_BUCKET < len(rows):
+                    buckets *= 2
+                table = [{} for _ in range(buckets)]
+                for r in rows:
+                    table[r["hash"] % buckets][r["word"]] = float(r["score"])
+                self._scores = table
+        return not self._too_large
+
+    def word_score(self, token: Column) -> Column:
+        """Score of one token (0 for unknown tokens): hash to its bucket, then look it up there."""
+        if not self.inline:
+            raise ValueError("vocabulary exceeds max_inline_words")
+        table = F.from_json(F.lit(json.dumps(self._scores)), "array<map<string,double>>")
+        bucket = F.pmod(F.xxhash64(token), F.lit(len(self._scores))) + 1
+        return F.coalesce(F.try_element_at(F.element_at(table, bucket.cast("int")), token), F.lit(0.0))
 
     def margin_from_terms(self, terms: Column) -> Column:
-        scores = self.score_map()
-        total = F.aggregate(
-            terms, F.lit(0.0), lambda acc, t: acc + F.coalesce(F.try_element_at(scores, t), F.lit(0.0))
-        )
+        total = F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + self.word_score(t))
         n = F.size(terms)
         return F.lit(float(self.intercept)) + F.when(n > 0, total / n).otherwise(F.lit(0.0))
 
@@ -129,14 +143,12 @@ def load_fixed_model(word_vectors: DataFrame, classifier: DataFrame, model_id: s
         raise ValueError(f"expected exactly one classifier row, found {len(rows)}")
     row = rows[0]
     vocabulary = word_vectors.where(F.col("word").isNotNull() & F.col("vector").isNotNull())
-    size = vocabulary.count()
     return FixedSentimentModel(
         model_id=row["model_id"],
         intercept=float(row["intercept"]),
         coefficients=[float(c) for c in row["coefficients"]],
         threshold=float(row["threshold"]),
         word_vectors=vocabulary,
-        vocabulary_size=size,
         max_inline_words=max_inline_words,
     )
 

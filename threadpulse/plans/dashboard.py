@@ -14,7 +14,7 @@ from threadpulse.operators import analytics, serving
 from threadpulse.operators.sentiment import load_fixed_model
 from threadpulse.operators.sketches import heavy_hitters
 from threadpulse.plans.model_sql import FIXED_MODEL_SCORING
-from threadpulse.sources.files import read_table
+from threadpulse.sources.files import read_table, read_table_spread
 from threadpulse.sources.store import read_documents, replace_documents
 from threadpulse.sources.workspace import new_run_dir
 
@@ -26,7 +26,7 @@ DEFAULT_QUERY = "Vergogna, che disastro!"
 
 
 def store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "indexed_documents").select(*schemas.SERVING_COLUMNS)
+    return read_table_spread(spark, tables_dir, "indexed_documents").select(*schemas.SERVING_COLUMNS)
 
 
 def filter_time_range(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:

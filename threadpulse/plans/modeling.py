@@ -13,7 +13,7 @@ from threadpulse.functions.text import model_terms, model_tokens
 from threadpulse.operators import messages, training
 from threadpulse.operators.sentiment import embed_texts, load_fixed_model
 from threadpulse import schemas
-from threadpulse.sources.files import read_labeled_csv, read_table
+from threadpulse.sources.files import read_labeled_csv, read_table, read_table_spread
 from threadpulse.plans.model_sql import CAST_LABEL, FIXED_MODEL_SCORING, MODEL_TERMS
 from threadpulse.sources.workspace import new_run_dir
 
@@ -129,7 +129,7 @@ def training_accuracy(spark, tables_dir, seed: int = 42) -> DataFrame:
 def score_documents_trained(spark, tables_dir, seed: int = 42) -> DataFrame:
     """Raw-topic documents scored with a model trained on the labelled file."""
     model = trained_model(spark, tables_dir, seed)
-    decoded = messages.decode_documents(read_table(spark, tables_dir, "raw_messages"), schemas.SCORER_FIELDS)
+    decoded = messages.decode_documents(read_table_spread(spark, tables_dir, "raw_messages"), schemas.SCORER_FIELDS)
     scored = training.score_with_pipeline(model, decoded.withColumnRenamed("document_text", "text"))
     return scored.select("partition", "offset", "document_id", F.col("prediction").alias("polarity"))
 

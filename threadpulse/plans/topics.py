@@ -13,17 +13,17 @@ from threadpulse.operators import messages, serving
 from threadpulse.operators.analytics import delay_quantiles
 from threadpulse.operators.sentiment import FixedSentimentModel, load_fixed_model
 from threadpulse.plans.model_sql import FIXED_MODEL_SCORING, NAMED_POLARITY, RAW_DECODED, SCORED_DECODED, STRICT_TIME
-from threadpulse.sources.files import read_table
+from threadpulse.sources.files import read_table, read_table_spread
 from threadpulse.sources.store import read_documents, replace_documents
 from threadpulse.sources.workspace import new_run_dir
 
 
 def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_messages")
+    return read_table_spread(spark, tables_dir, "raw_messages")
 
 
 def scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "scored_messages")
+    return read_table_spread(spark, tables_dir, "scored_messages")
 
 
 def fixed_model(spark: SparkSession, tables_dir: str) -> FixedSentimentModel:

@@ -7,14 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from threadpulse import schemas
 
 
+def by_date(df: DataFrame) -> DataFrame:
+    """Group rows of a day into few tasks before a date-partitioned write.
+
+    Without it every task writes a file into every day it holds. The
+    rebalance lets adaptive execution split a day that is very large and
+    merge small ones, so a hot day does not serialize the write.
+    """
+    return df.select(*schemas.SERVING_COLUMNS).hint("rebalance", "document_date")
+
+
 def append_documents(df: DataFrame, path: str) -> None:
     """Insert-only append of store rows; a replay adds rows, nothing is replaced."""
-    df.select(*schemas.SERVING_COLUMNS).write.mode("append").partitionBy("document_date").parquet(path)
+    by_date(df).write.mode("append").partitionBy("document_date").parquet(path)
 
 
 def replace_documents(df: DataFrame, path: str) -> None:
     """Write store rows as the whole content of ``path``, replacing what it held."""
-    df.select(*schemas.SERVING_COLUMNS).write.mode("overwrite").partitionBy("document_date").parquet(path)
+    by_date(df).write.mode("overwrite").partitionBy("document_date").parquet(path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
