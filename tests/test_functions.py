@@ -1,4 +1,7 @@
-"""Edge cases of the column expressions, on small rows built here."""
+"""Edge cases of the column expressions, on small rows built here.
+
+All texts, times and messages below are made up for these tests, broken ones on purpose.
+"""
 
 import datetime as dt
 import json

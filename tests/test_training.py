@@ -95,3 +95,21 @@ def test_fit_classifier_reaches_the_least_loss(spark):
     ours = np.array([out["intercept"]] + list(out["coefficients"]))
     assert abs(loss(ours) - out["log_loss"]) < 1e-9
     assert out["accuracy"] >= max(y.mean(), 1 - y.mean())
+
+
+def test_pipeline_scorer_scores_streams_like_batch(spark, separable):
+    import tempfile
+
+    from threadpulse.streaming import jobs
+
+    rows = training.training_rows(separable)
+    scorer = training.PipelineScorer(training.fit_sentiment(rows, seed=42))
+    records = spark.read.parquet(f"{data_dir('sf0.001')}/raw_messages.parquet")
+    run = tempfile.mkdtemp(prefix="pipeline-stream-")
+    records.write.parquet(f"{run}/raw")
+    jobs.await_all(jobs.score(jobs.topic_stream(spark, f"{run}/raw"), scorer, f"{run}/out", f"{run}/rej", f"{run}/c"))
+    streamed = {(r["partition"], r["offset"]): r["polarity"] for r in spark.read.parquet(f"{run}/out").collect()}
+    from threadpulse.plans.topics import scored_documents
+
+    batch = {(r["partition"], r["offset"]): r["polarity"] for r in scored_documents(records, scorer).collect()}
+    assert streamed == batch and len(batch) > 0

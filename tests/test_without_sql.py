@@ -99,6 +99,8 @@ def test_resolve_thread_roots(spark, tables):
 def test_resolve_roots_on_broken_chains(spark):
     from threadpulse.operators.roots import resolve_roots
 
+    # Made-up documents with broken chains: a missing parent, a loop, a self-parent, a dangling
+    # comment and an id stored under two parents.
     docs = spark.createDataFrame(
         [
             ("post", "p1", None), ("comment", "c1", "p1"), ("reply", "r1", "c1"), ("reply", "r2", "r1"),
@@ -150,6 +152,7 @@ def test_approx_top_terms_within_bounds(spark, tables):
 def test_heavy_hitters_bound_with_small_capacity(spark):
     from threadpulse.operators.sketches import heavy_hitters
 
+    # Made-up items: one hot item, a few warm ones and many rare ones.
     items = [f"w{i % 37}" for i in range(5000)] + ["hot"] * 2000 + [f"rare{i}" for i in range(3000)]
     df = spark.createDataFrame([(x,) for x in items], "item string").repartition(7)
     got = {r["item"]: r["estimate"] for r in heavy_hitters(df, "item", 5, epsilon=0.02).collect()}

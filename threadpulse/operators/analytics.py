@@ -106,11 +106,26 @@ def top_terms(docs: DataFrame, k: int = 20, text_col: str = "document_text") ->
     return top.select(rank.alias("rank"), "term", "documents")
 
 
-def top_terms_by(docs: DataFrame, by: str, k: int = 10, text_col: str = "document_text") -> DataFrame:
-    """Top-k terms within each group of ``by``."""
-    counts = term_document_counts(docs, by=[by], text_col=text_col)
-    rank = F.row_number().over(Window.partitionBy(by).orderBy(F.desc("documents"), F.asc("term"))).cast("int")
-    return counts.withColumn("rank", rank).where(F.col("rank") <= k).select(by, "rank", "term", "documents")
+def top_terms_by(docs: DataFrame, by: str, values: list[str], k: int = 10, text_col: str = "document_text",
+                 buckets: int = 64) -> DataFrame:
+    """Top-k terms for each listed value of ``by``, from one pass over the documents.
+
+    A two-level top-k over the term counts: terms are first ranked within
+    (group, hash bucket of the term) and only k per bucket survive, then the
+    at most ``buckets * k`` survivors of each group are ranked. No task sorts
+    all the terms of a group, even when there are only a few groups.
+    """
+    counts = term_document_counts(docs.where(F.col(by).isin(values)), by=[by], text_col=text_col)
+    order = [F.desc("documents"), F.asc("term")]
+    bucket = F.pmod(F.xxhash64("term"), F.lit(buckets))
+    first = Window.partitionBy(by, "_bucket").orderBy(*order)
+    survivors = (
+        counts.withColumn("_bucket", bucket)
+        .withColumn("_r", F.row_number().over(first))
+        .where(F.col("_r") <= k)
+    )
+    rank = F.row_number().over(Window.partitionBy(by).orderBy(*order)).cast("int")
+    return survivors.withColumn("rank", rank).where(F.col("rank") <= k).select(by, "rank", "term", "documents")
 
 
 def match_text(docs: DataFrame, query: str, text_col: str = "document_text") -> DataFrame:

@@ -98,3 +98,29 @@ def accuracy(predictions: DataFrame, label_col: str = LABEL) -> DataFrame:
 
 def vocabulary_size(model: PipelineModel) -> int:
     return model.stages[2].getVectors().count()
+
+
+MODEL_COLUMNS = ["text", "tokens", "filtered_words", "features_vector", "rawPrediction", "probability", "prediction"]
+
+
+def finalize_scores(predictions: DataFrame, text_col: str = "document_text") -> DataFrame:
+    """Pipeline output back to documents: restore the text column, ``prediction`` becomes
+    ``polarity``, and the model's working columns are dropped."""
+    kept = [c for c in predictions.columns if c not in MODEL_COLUMNS]
+    return predictions.select(*kept, F.col("text").alias(text_col), F.col("prediction").alias("polarity"))
+
+
+class PipelineScorer:
+    """A fitted sentiment pipeline behind the same ``score`` call as the fixed model.
+
+    ``score`` keeps rows with text, runs the pipeline (projections over the
+    rows plus a broadcast of the word vectors, so it also runs on streams)
+    and returns the input columns plus ``polarity`` (1.0 / 0.0).
+    """
+
+    def __init__(self, model: PipelineModel):
+        self.model = model
+
+    def score(self, df: DataFrame, text_col: str = "document_text", key_cols=None) -> DataFrame:
+        rows = df.where(F.col(text_col).isNotNull()).withColumnRenamed(text_col, "text")
+        return finalize_scores(self.model.transform(rows), text_col).select(*df.columns, "polarity")

@@ -95,8 +95,7 @@ def post_top_terms(spark, tables_dir, post_id=DEFAULT_POST_ID, start=DEFAULT_STA
 
 
 def top_terms_by_polarity(spark, tables_dir, k: int = 10) -> DataFrame:
-    docs = store(spark, tables_dir).where(F.col("polarity").isin(POSITIVE, NEGATIVE))
-    return analytics.top_terms_by(docs, "polarity", k)
+    return analytics.top_terms_by(store(spark, tables_dir), "polarity", [POSITIVE, NEGATIVE], k)
 
 
 def analyze_text(spark, tables_dir) -> DataFrame:

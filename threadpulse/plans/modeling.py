@@ -128,10 +128,11 @@ def training_accuracy(spark, tables_dir, seed: int = 42) -> DataFrame:
 
 def score_documents_trained(spark, tables_dir, seed: int = 42) -> DataFrame:
     """Raw-topic documents scored with a model trained on the labelled file."""
-    model = trained_model(spark, tables_dir, seed)
-    decoded = messages.decode_documents(read_table_spread(spark, tables_dir, "raw_messages"), schemas.SCORER_FIELDS)
-    scored = training.score_with_pipeline(model, decoded.withColumnRenamed("document_text", "text"))
-    return scored.select("partition", "offset", "document_id", F.col("prediction").alias("polarity"))
+    from threadpulse.plans.topics import scored_documents
+
+    scorer = training.PipelineScorer(trained_model(spark, tables_dir, seed))
+    scored = scored_documents(read_table_spread(spark, tables_dir, "raw_messages"), scorer)
+    return scored.select("partition", "offset", "document_id", "polarity")
 
 
 def train_and_save(spark: SparkSession, labelled_csv: str, model_path: str, overwrite: bool = False,

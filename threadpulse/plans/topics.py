@@ -90,7 +90,7 @@ def approx_ingest_delay_quantiles(spark, tables_dir) -> DataFrame:
 def scored_documents(records: DataFrame, model: FixedSentimentModel) -> DataFrame:
     """Records with text, decoded to the seven fields and scored 1.0/0.0 (position kept)."""
     decoded = messages.decode_documents(records, schemas.SCORER_FIELDS)
-    return model.score(decoded).drop("probability")
+    return model.score(decoded).select("partition", "offset", *schemas.SCORER_FIELDS, "polarity")
 
 
 def score_documents(spark, tables_dir) -> DataFrame:

@@ -74,9 +74,12 @@ def relay_envelopes(lines: DataFrame, sink: str, rejects: str, checkpoint_root:
 
 
 def scored_messages(records: DataFrame, model: FixedSentimentModel) -> DataFrame:
-    """Raw records with text, scored: position, seven fields, polarity and the flat JSON value."""
+    """Raw records with text, scored: position, seven fields, polarity and the flat JSON value.
+
+    ``model`` is a ``FixedSentimentModel`` or a ``training.PipelineScorer``.
+    """
     decoded = messages.decode_documents(records, schemas.SCORER_FIELDS)
-    verdicts = model.score(decoded).drop("probability")
+    verdicts = model.score(decoded).select("partition", "offset", *schemas.SCORER_FIELDS, "polarity")
     value = envelopes.encode_flat(*[F.col(c) for c in schemas.SCORER_FIELDS], F.col("polarity"))
     return verdicts.withColumn("value", value)
 
