@@ -163,3 +163,28 @@ def delay_quantiles(delays: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int
     return est.select(F.inline(pairs)).select(
         F.col("quantile").cast("double"), F.col("delay_seconds").cast("double")
     )
+
+
+def thread_polarity_rollup(docs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Per root post: all stored rows of its thread (post, comments, replies) by polarity.
+
+    ``roots`` maps document_id to root_document_id (documents without a root
+    are left out). The store is joined to it by document id, then counted
+    per root with map-side partial aggregation, so a viral thread is
+    pre-aggregated in every task.
+    """
+    placed = docs.join(roots.where(F.col("root_document_id").isNotNull()).select("document_id", "root_document_id"),
+                       "document_id")
+    return polarity_by_parent(placed, key="root_document_id", count_col="documents")
+
+
+def user_polarity_trend(docs: DataFrame) -> DataFrame:
+    """Per author and UTC day: documents, positive, negative and the positive share of the two."""
+    rows = docs.where(F.col("user_id").isNotNull() & F.col("document_date").isNotNull())
+    counts = rows.groupBy("user_id", "document_date").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count_if(F.col("polarity") == POSITIVE).cast("bigint").alias("positive"),
+        F.count_if(F.col("polarity") == NEGATIVE).cast("bigint").alias("negative"),
+    )
+    both = F.col("positive") + F.col("negative")
+    return counts.withColumn("positive_share", F.when(both > 0, F.col("positive") / both))

@@ -137,6 +137,19 @@ def rescore_store_changes(spark, tables_dir) -> DataFrame:
     )
 
 
+def thread_polarity_rollup(spark, tables_dir) -> DataFrame:
+    """Polarity over whole threads: every stored row counted under the post at the root of its thread."""
+    from threadpulse.operators.roots import resolve_roots
+
+    docs = store(spark, tables_dir)
+    roots = resolve_roots(docs.select("document_type", "document_id", "parent_document_id"))
+    return analytics.thread_polarity_rollup(docs, roots)
+
+
+def user_polarity_trend(spark, tables_dir) -> DataFrame:
+    return analytics.user_polarity_trend(store(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL (DuckDB dialect, tables as views of the same
 # names, session time zone UTC), used to check the jobs above.
@@ -289,3 +302,29 @@ SELECT document_id, k.polarity AS stored_polarity,
 FROM keyed k JOIN scored s USING (rid)
 WHERE k.polarity IS DISTINCT FROM (CASE WHEN s.polarity = 1.0 THEN 'positive' ELSE 'negative' END)
 """
+
+THREAD_POLARITY_ROLLUP_SQL = """
+WITH RECURSIVE
+  nodes AS (
+    SELECT document_id, any_value(document_type) AS kind, any_value(parent_document_id) AS parent,
+           count(DISTINCT (coalesce(document_type, '~'), coalesce(parent_document_id, '~'))) = 1 AS consistent
+    FROM indexed_documents WHERE document_id IS NOT NULL GROUP BY document_id),
+  tree(document_id, root) AS (
+    SELECT document_id, document_id FROM nodes WHERE consistent AND parent IS NULL AND kind = 'post'
+    UNION ALL
+    SELECT n.document_id, tree.root FROM nodes n JOIN tree ON n.parent = tree.document_id WHERE n.consistent)
+SELECT root AS root_document_id, count(*) AS documents,
+       count(*) FILTER (WHERE polarity = 'positive') AS positive,
+       count(*) FILTER (WHERE polarity = 'negative') AS negative
+FROM indexed_documents d JOIN tree USING (document_id) GROUP BY root
+"""
+
+USER_POLARITY_TREND_SQL = """
+SELECT user_id, document_date, count(*) AS documents,
+       count(*) FILTER (WHERE polarity = 'positive') AS positive,
+       count(*) FILTER (WHERE polarity = 'negative') AS negative,
+       CASE WHEN count(*) FILTER (WHERE polarity IN ('positive', 'negative')) > 0
+            THEN count(*) FILTER (WHERE polarity = 'positive')
+                 / count(*) FILTER (WHERE polarity IN ('positive', 'negative')) END AS positive_share
+FROM indexed_documents WHERE user_id IS NOT NULL AND document_date IS NOT NULL GROUP BY user_id, document_date
+"""
