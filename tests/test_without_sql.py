@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 from conftest import data_dir
-from threadpulse.functions import envelopes
 from threadpulse.plans import collection, dashboard, topics
 
 TABLES = ["sf0.01", "odd"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.functions.labels import NEGATIVE, POSITIVE
 from threadpulse.functions.text import index_terms, query_terms
-from threadpulse.functions.times import utc_date, utc_hour
+from threadpulse.functions.times import utc_hour
 
 
 def _utc_literal(t: dt.datetime) -> Column:

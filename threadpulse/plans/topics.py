@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse import schemas
-from threadpulse.functions import envelopes
 from threadpulse.functions.labels import name_polarity
 from threadpulse.functions.times import parse_strict_time
 from threadpulse.operators import messages, serving
