@@ -97,3 +97,18 @@ def test_kafka_options():
     assert src["subscribe"] == "scraper" and src["maxOffsetsPerTrigger"] == "1000"
     sink = kafka_sink_options("b:9092", "spark", "/ckpt")
     assert sink == {"kafka.bootstrap.servers": "b:9092", "topic": "spark", "checkpointLocation": "/ckpt"}
+
+
+def test_live_counts_resume_from_checkpoint(spark):
+    path = data_dir("sf0.01")
+    run = tempfile.mkdtemp(prefix="live-resume-")
+    landing, changelog, ckpt = f"{run}/scored", f"{run}/changelog", f"{run}/ckpt"
+    records = topics.scored(spark, path)
+    early = F.col("timestamp") < F.lit("2024-04-01 00:00:00").cast("timestamp")
+    for part in (records.where(early), records.where(~early)):
+        part.write.parquet(landing, mode="append")
+        jobs.await_all([jobs.live_post_polarity_counts(jobs.topic_stream(spark, landing), changelog, ckpt)])
+    got = jobs.latest_counts(spark, changelog, ["parent_document_id"]).select("parent_document_id", "positive", "negative")
+    assert spark_rows(got) == spark_rows(tables.live_post_polarity_counts(spark, path))
+    batches = spark.read.parquet(changelog).select("batch_id").distinct().count()
+    assert batches >= 2
