@@ -150,9 +150,16 @@ def select_targets(threads: DataFrame, target_lists: DataFrame) -> DataFrame:
 
 
 def missing_targets(target_lists: DataFrame, threads: DataFrame) -> DataFrame:
-    """Per watch list, the requested ids for which no exported thread exists."""
-    exported = threads.where(F.col("post_id").isNotNull()).select(F.col("post_id").alias("target")).distinct()
-    return parse_targets(target_lists).distinct().join(exported, on="target", how="left_anti").select(
+    """Per watch list, the requested ids for which no exported thread exists.
+
+    The exported side is first reduced by a semi join against the distinct
+    requested ids (a small side the planner can broadcast), so only the ids
+    that were found travel to the final anti join, not every exported id.
+    """
+    wanted = parse_targets(target_lists).distinct()
+    ids = wanted.select(F.col("target").alias("post_id")).distinct()
+    found = threads.select("post_id").join(ids, "post_id", "left_semi").distinct()
+    return wanted.join(found.withColumnRenamed("post_id", "target"), "target", "left_anti").select(
         "list_id", "target"
     )
 
