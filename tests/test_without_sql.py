@@ -195,3 +195,16 @@ def test_upsert_serving_documents(spark):
     assert {r["document_id"] for r in per_id.collect()} == set(repeated_kept[repeated_kept > 1].index)
     again = topics.serving.upsert_documents(got, conformed)
     assert again.count() == got.count()
+
+
+def test_embedding_paths_agree(spark):
+    from threadpulse.operators.sentiment import embed_texts
+
+    path = data_dir("odd")
+    texts = spark.read.parquet(f"{path}/labeled_texts.parquet").where("text IS NOT NULL").select("text")
+    vectors = spark.read.parquet(f"{path}/word_vectors.parquet")
+    inline = Counter((r["text"], tuple(round(x, 9) for x in r["features"]))
+                     for r in embed_texts(texts, vectors).collect())
+    joined = Counter((r["text"], tuple(round(x, 9) for x in r["features"]))
+                     for r in embed_texts(texts, vectors, max_inline_values=10).collect())
+    assert inline == joined

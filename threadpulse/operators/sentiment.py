@@ -158,15 +158,50 @@ def named_polarity(df: DataFrame) -> DataFrame:
     return df.withColumn("polarity", polarity_from_score(F.col("polarity")))
 
 
-def embed_texts(df: DataFrame, vectors: DataFrame, text_col: str = "text", width: int = EMBEDDING_WIDTH,
-                key_col: str = "_row") -> DataFrame:
-    """Add ``features``: known token vectors summed per text, divided by the token count.
+DEFAULT_MAX_INLINE_VALUES = 20_000_000
+
+
+def _bucketed_json(rows, key: str, value) -> tuple[str, int]:
+    """JSON of an array of maps, each holding the rows whose Spark ``hash`` falls in its bucket."""
+    buckets = 1
+    while buckets * WORDS_PER_BUCKET < len(rows):
+        buckets *= 2
+    table = [{} for _ in range(buckets)]
+    for r in rows:
+        table[r["hash"] % buckets][r[key]] = value(r)
+    return json.dumps(table), buckets
 
-    Batch operator. Token rows are joined to the word table (broadcast by the
-    planner when it is small, shuffled otherwise), summed per (text, index)
-    with partial aggregation, and reassembled into one array per text. A text
-    without known tokens gets ``width`` zeros.
+
+def embed_texts(df: DataFrame, vectors: DataFrame, text_col: str = "text", width: int = EMBEDDING_WIDTH,
+                max_inline_values: int = DEFAULT_MAX_INLINE_VALUES) -> DataFrame:
+    """Add ``features``: known token vectors summed per text, divided by the count of all its tokens.
+
+    A text without tokens, or without known ones, gets ``width`` zeros. When
+    the word table holds at most ``max_inline_values`` numbers it is fetched
+    once (bounded) and embedded as a hash-bucketed constant, and the
+    embedding is a projection (no shuffle, stream-safe). Otherwise token rows
+    are joined to the word table and summed per text, a batch-only path.
     """
+    limit_words = max(1, max_inline_values // max(width, 1))
+    words = vectors.where(F.col("word").isNotNull() & F.col("vector").isNotNull())
+    rows = words.select("word", "vector", F.xxhash64("word").alias("hash")).limit(limit_words + 1).collect()
+    if len(rows) > limit_words:
+        return _embed_by_join(df, words, text_col, width)
+    table_json, buckets = _bucketed_json(rows, "word", lambda r: [float(x) for x in r["vector"]])
+    table = F.from_json(F.lit(table_json), "array<map<string,array<double>>>")
+    zeros = F.array_repeat(F.lit(0.0), width)
+
+    def vector_of(token: Column) -> Column:
+        bucket = (F.pmod(F.xxhash64(token), F.lit(buckets)) + 1).cast("int")
+        return F.coalesce(F.try_element_at(F.element_at(table, bucket), token), zeros)
+
+    terms = model_terms(F.col(text_col))
+    total = F.aggregate(terms, zeros, lambda acc, t: F.zip_with(acc, vector_of(t), lambda a, b: a + b))
+    n = F.size(terms)
+    return df.withColumn("features", F.when(n > 0, F.transform(total, lambda x: x / n)).otherwise(zeros))
+
+
+def _embed_by_join(df: DataFrame, vectors: DataFrame, text_col: str, width: int, key_col: str = "_row") -> DataFrame:
     keyed = df.withColumn(key_col, F.monotonically_increasing_id()).withColumn(
         "_terms", model_terms(F.col(text_col))
     )
