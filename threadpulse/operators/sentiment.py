@@ -46,7 +46,7 @@ class FixedSentimentModel:
     threshold: float
     word_vectors: DataFrame
     max_inline_words: int = DEFAULT_MAX_INLINE_WORDS
-    _scores: list[dict] | None = field(default=None, repr=False)
+    _scores: tuple[str, int] | None = field(default=None, repr=False)
     _too_large: bool = field(default=False, repr=False)
 
     def word_scores(self) -> DataFrame:
@@ -68,22 +68,17 @@ class FixedSentimentModel:
             if len(rows) > self.max_inline_words:
                 self._too_large = True
             else:
-                buckets = 1
-                while buckets * WORDS_PER_BUCKET < len(rows):
-                    buckets *= 2
-                table = [{} for _ in range(buckets)]
-                for r in rows:
-                    table[r["hash"] % buckets][r["word"]] = float(r["score"])
-                self._scores = table
+                self._scores = _bucketed_json(rows, "word", lambda r: float(r["score"]))
         return not self._too_large
 
     def word_score(self, token: Column) -> Column:
         """Score of one token (0 for unknown tokens): hash to its bucket, then look it up there."""
         if not self.inline:
             raise ValueError("vocabulary exceeds max_inline_words")
-        table = F.from_json(F.lit(json.dumps(self._scores)), "array<map<string,double>>")
-        bucket = F.pmod(F.xxhash64(token), F.lit(len(self._scores))) + 1
-        return F.coalesce(F.try_element_at(F.element_at(table, bucket.cast("int")), token), F.lit(0.0))
+        table_json, buckets = self._scores
+        table = F.from_json(F.lit(table_json), "array<map<string,double>>")
+        bucket = (F.pmod(F.xxhash64(token), F.lit(buckets)) + 1).cast("int")
+        return F.coalesce(F.try_element_at(F.element_at(table, bucket), token), F.lit(0.0))
 
     def margin_from_terms(self, terms: Column) -> Column:
         total = F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + self.word_score(t))
