@@ -208,3 +208,34 @@ def test_embedding_paths_agree(spark):
     joined = Counter((r["text"], tuple(round(x, 9) for x in r["features"]))
                      for r in embed_texts(texts, vectors, max_inline_values=10).collect())
     assert inline == joined
+
+
+def test_backfill_rerun_replaces_rather_than_adds(spark):
+    import tempfile
+
+    path = data_dir("sf0.001")
+    run = tempfile.mkdtemp(prefix="backfill-")
+    first = topics.backfill_serving_table(spark, path, f"{run}/store", f"{run}/rejects")
+    once = bf_counter(first)
+    second = topics.backfill_serving_table(spark, path, f"{run}/store", f"{run}/rejects")
+    assert bf_counter(second) == once
+    rejected = topics.reject_report(spark, path).agg(F.sum("records")).first()[0] or 0
+    assert spark.read.parquet(f"{run}/rejects").count() == rejected
+
+
+def bf_counter(df):
+    return Counter(tuple(r) for r in df.collect())
+
+
+def test_quarantine_split_is_exhaustive_and_disjoint(spark):
+    import tempfile
+
+    from threadpulse.operators import threads as ops
+
+    path = data_dir("odd")
+    docs = ops.flatten_threads(collection.threads_table(spark, path))
+    valid, quarantined = collection.split_documents(docs, tempfile.mkdtemp(prefix="split-") + "/out")
+    v, q = spark.read.parquet(valid), spark.read.parquet(quarantined)
+    assert v.count() + q.count() == docs.count()
+    assert v.where(F.size("errors") > 0).count() == 0
+    assert q.where(F.size("errors") == 0).count() == 0
