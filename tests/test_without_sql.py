@@ -239,3 +239,21 @@ def test_quarantine_split_is_exhaustive_and_disjoint(spark):
     assert v.count() + q.count() == docs.count()
     assert v.where(F.size("errors") > 0).count() == 0
     assert q.where(F.size("errors") == 0).count() == 0
+
+
+def test_scoring_paths_agree(spark):
+    from threadpulse.operators.sentiment import load_fixed_model
+
+    path = data_dir("odd")
+    vectors = spark.read.parquet(f"{path}/word_vectors.parquet")
+    classifier = spark.read.parquet(f"{path}/classifier.parquet")
+    decoded = topics.messages.decode_documents(topics.raw(spark, path), ["document_id", "document_text"])
+    inline = load_fixed_model(vectors, classifier)
+    joined = load_fixed_model(vectors, classifier, max_inline_words=10)
+    assert inline.inline and not joined.inline
+
+    def verdicts(model, **kw):
+        return {(r["partition"], r["offset"]): (round(r["probability"], 9), r["polarity"])
+                for r in model.score(decoded, **kw).collect()}
+
+    assert verdicts(joined) == verdicts(inline)

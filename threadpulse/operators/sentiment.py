@@ -17,9 +17,9 @@ as one constant, so scoring is a projection: no shuffle, no Python worker,
 and it runs unchanged on streams. Spark looks keys up in a map by scanning
 it, so the constant is an array of small maps, one per hash bucket of the
 word (Spark's ``xxhash64`` for both the vocabulary and the tokens); a lookup
-hashes the token and scans about ``WORDS_PER_BUCKET`` keys. A larger vocabulary switches to a
-join path (token rows joined to the word table, then summed per record),
-which is batch-only.
+hashes the token and scans about ``WORDS_PER_BUCKET`` keys. A larger
+vocabulary switches to a join path (token rows joined to the word table,
+then summed per record), which is batch-only.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ class FixedSentimentModel:
     def predict(self, probability: Column) -> Column:
         return F.when(probability > F.lit(float(self.threshold)), F.lit(1.0)).otherwise(F.lit(0.0))
 
-    def score(self, df: DataFrame, text_col: str = "document_text", key_cols: list[str] | None = None) -> DataFrame:
+    def score(self, df: DataFrame, text_col: str = "document_text") -> DataFrame:
         """Add ``probability`` and ``polarity`` (1.0/0.0) for non-null texts of ``df``.
 
         Rows with null text are dropped here; callers route them to rejects first.
@@ -105,28 +105,27 @@ class FixedSentimentModel:
             raise ValueError(
                 "vocabulary too large to inline; score streams batch by batch (foreachBatch) instead"
             )
-        return self._score_by_join(df, text_col, key_cols)
+        return self._score_by_join(df, text_col)
 
-    def _score_by_join(self, df: DataFrame, text_col: str, key_cols: list[str] | None) -> DataFrame:
-        keyed = df.withColumn("_row", F.monotonically_increasing_id()) if not key_cols else df
-        key = key_cols or ["_row"]
-        terms = keyed.select(*key, model_terms(F.col(text_col)).alias("_terms"))
+    def _score_by_join(self, df: DataFrame, text_col: str) -> DataFrame:
+        """Batch path: score each distinct text through a join with the word scores, then join back by text.
+
+        A verdict depends only on the text, so distinct texts are the natural
+        key: no row ids are generated, and repeated texts are scored once.
+        """
+        texts = df.select(F.col(text_col).alias("_text")).distinct().withColumn("_terms", model_terms(F.col("_text")))
         sums = (
-            terms.select(*key, F.explode("_terms").alias("word"))
+            texts.select("_text", F.explode("_terms").alias("word"))
             .join(self.word_scores(), "word")
-            .groupBy(*key)
+            .groupBy("_text")
             .agg(F.sum("score").alias("_total"))
         )
         n = F.size("_terms")
-        scored = terms.join(sums, key, "left").select(
-            *key,
-            (F.lit(float(self.intercept)) + F.when(n > 0, F.coalesce("_total", F.lit(0.0)) / n).otherwise(0.0)).alias(
-                "_margin"
-            ),
-        )
-        out = keyed.join(scored, key).withColumn("probability", self.probability(F.col("_margin")))
-        out = out.withColumn("polarity", self.predict(F.col("probability"))).drop("_margin")
-        return out.drop("_row") if not key_cols else out
+        margin = F.lit(float(self.intercept)) + F.when(n > 0, F.coalesce("_total", F.lit(0.0)) / n).otherwise(0.0)
+        margins = texts.join(sums, "_text", "left").select("_text", margin.alias("_margin"))
+        out = df.join(margins, df[text_col] == margins["_text"]).drop("_text")
+        out = out.withColumn("probability", self.probability(F.col("_margin")))
+        return out.withColumn("polarity", self.predict(F.col("probability"))).drop("_margin")
 
 
 def load_fixed_model(word_vectors: DataFrame, classifier: DataFrame, model_id: str | None = None,
@@ -196,17 +195,16 @@ def embed_texts(df: DataFrame, vectors: DataFrame, text_col: str = "text", width
     return df.withColumn("features", F.when(n > 0, F.transform(total, lambda x: x / n)).otherwise(zeros))
 
 
-def _embed_by_join(df: DataFrame, vectors: DataFrame, text_col: str, width: int, key_col: str = "_row") -> DataFrame:
-    keyed = df.withColumn(key_col, F.monotonically_increasing_id()).withColumn(
-        "_terms", model_terms(F.col(text_col))
-    )
+def _embed_by_join(df: DataFrame, vectors: DataFrame, text_col: str, width: int) -> DataFrame:
+    """Batch path: embed each distinct text through a join with the word table, then join back by text."""
+    texts = df.select(F.col(text_col).alias("_text")).distinct().withColumn("_terms", model_terms(F.col("_text")))
     comps = (
-        keyed.select(key_col, F.explode("_terms").alias("word"))
+        texts.select("_text", F.explode("_terms").alias("word"))
         .join(vectors.select("word", "vector"), "word")
-        .select(key_col, F.posexplode("vector").alias("_i", "_v"))
-        .groupBy(key_col, "_i")
+        .select("_text", F.posexplode("vector").alias("_i", "_v"))
+        .groupBy("_text", "_i")
         .agg(F.sum(F.col("_v").cast("double")).alias("_s"))
-        .groupBy(key_col)
+        .groupBy("_text")
         .agg(F.sort_array(F.collect_list(F.struct("_i", "_s"))).alias("_parts"))
     )
     zeros = F.array_repeat(F.lit(0.0), width)
@@ -214,5 +212,6 @@ def _embed_by_join(df: DataFrame, vectors: DataFrame, text_col: str, width: int,
     features = F.when(F.col("_parts").isNull() | (n == 0), zeros).otherwise(
         F.transform("_parts", lambda p: p["_s"] / n)
     )
-    out = keyed.join(comps, key_col, "left").withColumn("features", features)
-    return out.drop("_terms", "_parts", key_col)
+    embedded = texts.join(comps, "_text", "left").select("_text", features.alias("features"))
+    out = df.join(embedded, df[text_col] == embedded["_text"], "left").drop("_text")
+    return out.withColumn("features", F.coalesce(F.col("features"), zeros))

@@ -121,6 +121,6 @@ class PipelineScorer:
     def __init__(self, model: PipelineModel):
         self.model = model
 
-    def score(self, df: DataFrame, text_col: str = "document_text", key_cols=None) -> DataFrame:
+    def score(self, df: DataFrame, text_col: str = "document_text") -> DataFrame:
         rows = df.where(F.col(text_col).isNotNull()).withColumnRenamed(text_col, "text")
         return finalize_scores(self.model.transform(rows), text_col).select(*df.columns, "polarity")
