@@ -257,3 +257,26 @@ def test_scoring_paths_agree(spark):
                 for r in model.score(decoded, **kw).collect()}
 
     assert verdicts(joined) == verdicts(inline)
+
+
+def test_ingest_delay_by_day_ranks(spark):
+    path = data_dir("sf0.01")
+    per_day = {}
+    for r in bf.rows(path, "raw_messages"):
+        data = bf.decode_data(r["value"])
+        t = data.get("document_time") if data else None
+        if isinstance(t, str) and len(t) == 19 and t[10] == " ":
+            try:
+                doc = dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
+            except ValueError:
+                continue
+            day = r["timestamp"].astimezone(dt.timezone.utc).date()
+            per_day.setdefault(day, []).append((r["timestamp"] - doc).total_seconds())
+    got = {r["arrival_date"]: r for r in topics.ingest_delay_by_day(spark, path).collect()}
+    assert set(got) == set(per_day)
+    for day, delays in per_day.items():
+        row = got[day]
+        assert row["records"] == len(delays)
+        for q, v in ((0.5, row["median_delay_seconds"]), (0.9, row["p90_delay_seconds"])):
+            rank = sum(1 for d in delays if d <= v)
+            assert abs(rank - q * len(delays)) <= 0.01 * len(delays) + 1, (day, q)

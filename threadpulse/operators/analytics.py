@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.functions.labels import NEGATIVE, POSITIVE
 from threadpulse.functions.text import index_terms, query_terms
-from threadpulse.functions.times import utc_hour
+from threadpulse.functions.times import utc_date, utc_hour
 
 
 def _utc_literal(t: dt.datetime) -> Column:
@@ -188,3 +188,24 @@ def user_polarity_trend(docs: DataFrame) -> DataFrame:
     )
     both = F.col("positive") + F.col("negative")
     return counts.withColumn("positive_share", F.when(both > 0, F.col("positive") / both))
+
+
+def delay_by_day(delays: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC arrival day: records, and approximate median and 90th percentile of ``delay_seconds``.
+
+    ``delays`` has ``arrival`` (a timestamp) and ``delay_seconds``. Each day's
+    quantiles come from Greenwald-Khanna sketches built per task and merged,
+    so a day holding a large share of all records is summarized in many
+    tasks before the merge; no day's values are gathered in one place.
+    """
+    percentile = F.percentile_approx("delay_seconds", [0.5, 0.9], accuracy)
+    return (
+        delays.groupBy(utc_date(F.col("arrival")).alias("arrival_date"))
+        .agg(F.count(F.lit(1)).alias("records"), percentile.alias("_q"))
+        .select(
+            "arrival_date",
+            "records",
+            F.col("_q")[0].cast("double").alias("median_delay_seconds"),
+            F.col("_q")[1].cast("double").alias("p90_delay_seconds"),
+        )
+    )

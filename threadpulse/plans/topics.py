@@ -9,7 +9,7 @@ from threadpulse import schemas
 from threadpulse.functions.labels import name_polarity
 from threadpulse.functions.times import parse_strict_time
 from threadpulse.operators import messages, serving
-from threadpulse.operators.analytics import delay_quantiles
+from threadpulse.operators.analytics import delay_by_day, delay_quantiles
 from threadpulse.operators.sentiment import FixedSentimentModel, load_fixed_model
 from threadpulse.plans.model_sql import FIXED_MODEL_SCORING, NAMED_POLARITY, RAW_DECODED, SCORED_DECODED, STRICT_TIME
 from threadpulse.sources.files import read_table, read_table_spread
@@ -76,14 +76,24 @@ def conform_serving(spark, tables_dir) -> DataFrame:
     return serving.scored_to_store(scored(spark, tables_dir))
 
 
-def approx_ingest_delay_quantiles(spark, tables_dir) -> DataFrame:
-    """Quantiles of broker time minus document time, over records with a strict time."""
+def ingest_delays(spark, tables_dir) -> DataFrame:
+    """Broker time minus document time, in seconds, for records whose document time is strict."""
     decoded = messages.decode_documents(raw(spark, tables_dir), ["document_time"], keep=("timestamp",))
     doc_time = parse_strict_time(F.col("document_time"))
-    delays = decoded.select(
-        ((F.unix_micros("timestamp") - F.unix_micros(doc_time)) / F.lit(1_000_000.0)).alias("delay_seconds")
+    return decoded.select(
+        F.col("timestamp").alias("arrival"),
+        ((F.unix_micros("timestamp") - F.unix_micros(doc_time)) / F.lit(1_000_000.0)).alias("delay_seconds"),
     ).where(F.col("delay_seconds").isNotNull())
-    return delay_quantiles(delays)
+
+
+def approx_ingest_delay_quantiles(spark, tables_dir) -> DataFrame:
+    """Quantiles of broker time minus document time, over records with a strict time."""
+    return delay_quantiles(ingest_delays(spark, tables_dir).select("delay_seconds"))
+
+
+def ingest_delay_by_day(spark, tables_dir) -> DataFrame:
+    """Crawler lag per UTC arrival day: records with a strict time, median and 90th percentile delay."""
+    return delay_by_day(ingest_delays(spark, tables_dir))
 
 
 def scored_documents(records: DataFrame, model: FixedSentimentModel) -> DataFrame:
