@@ -1,9 +1,10 @@
 """Exported threads to flat documents: normalize, explode, flatten, validate, select.
 
-A thread row nests its comments (and their replies); all flattening is done
-with array expressions on the row itself, in the task that reads it, so no
-operator here shuffles. A very large thread is one row and is exploded where
-it is read.
+A thread row nests its comments (and their replies); flattening and
+validation are array expressions on the row itself, evaluated in the task
+that reads it, with no shuffle. A very large thread is one row and is
+exploded where it is read. Only target selection (a semi join on distinct
+ids) and the per-post statistics shuffle.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ REQUIRED_FIELDS = ["document_id", "document_url", "user_id", "username", "docume
 POST_ONLY_REQUIRED = ["shares", "reactions"]
 
 
-
 def _null_str() -> Column:
     return F.lit(None).cast("string")
 
