@@ -25,8 +25,10 @@ DEFAULT_END = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 DEFAULT_QUERY = "Vergogna, che disastro!"
 
 
-def store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table_spread(spark, tables_dir, "indexed_documents").select(*schemas.SERVING_COLUMNS)
+def store(spark: SparkSession, tables_dir: str, text_heavy: bool = False) -> DataFrame:
+    """The store's rows; ``text_heavy`` jobs (tokenizing, scoring) spread a single-split input over all cores."""
+    read = read_table_spread if text_heavy else read_table
+    return read(spark, tables_dir, "indexed_documents").select(*schemas.SERVING_COLUMNS)
 
 
 def filter_time_range(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -63,15 +65,15 @@ def polarity_timeline_daily(spark, tables_dir) -> DataFrame:
 
 
 def top_terms(spark, tables_dir, k: int = 20) -> DataFrame:
-    return analytics.top_terms(store(spark, tables_dir), k)
+    return analytics.top_terms(store(spark, tables_dir, text_heavy=True), k)
 
 
 def match_text(spark, tables_dir, query=DEFAULT_QUERY) -> DataFrame:
-    return analytics.match_text(store(spark, tables_dir), query)
+    return analytics.match_text(store(spark, tables_dir, text_heavy=True), query)
 
 
 def search_polarity_breakdown(spark, tables_dir, query=DEFAULT_QUERY) -> DataFrame:
-    hits = analytics.match_text(store(spark, tables_dir), query)
+    hits = analytics.match_text(store(spark, tables_dir, text_heavy=True), query)
     return analytics.polarity_breakdown(hits).select("polarity", "documents", "share")
 
 
@@ -95,11 +97,11 @@ def post_top_terms(spark, tables_dir, post_id=DEFAULT_POST_ID, start=DEFAULT_STA
 
 
 def top_terms_by_polarity(spark, tables_dir, k: int = 10) -> DataFrame:
-    return analytics.top_terms_by(store(spark, tables_dir), "polarity", [POSITIVE, NEGATIVE], k)
+    return analytics.top_terms_by(store(spark, tables_dir, text_heavy=True), "polarity", [POSITIVE, NEGATIVE], k)
 
 
 def analyze_text(spark, tables_dir) -> DataFrame:
-    docs = store(spark, tables_dir).where(F.col("document_text").isNotNull())
+    docs = store(spark, tables_dir, text_heavy=True).where(F.col("document_text").isNotNull())
     return docs.select("document_id", index_terms(F.col("document_text")).alias("terms"))
 
 
@@ -109,7 +111,7 @@ def approx_distinct_commenters_per_post(spark, tables_dir) -> DataFrame:
 
 def approx_top_terms(spark, tables_dir, k: int = 20, epsilon: float = 0.0005) -> DataFrame:
     """Top terms from bounded-memory summaries; estimates exceed the truth by at most epsilon * N."""
-    docs = store(spark, tables_dir).where(F.col("document_text").isNotNull())
+    docs = store(spark, tables_dir, text_heavy=True).where(F.col("document_text").isNotNull())
     items = docs.select(F.explode(F.array_distinct(index_terms(F.col("document_text")))).alias("term"))
     hits = heavy_hitters(items, "term", k, epsilon)
     return hits.select(F.col("item").alias("term"), F.col("estimate").cast("bigint").alias("documents"))
@@ -129,7 +131,7 @@ def deduplicate_serving_table(spark, tables_dir, output: str | None = None) -> D
 def rescore_store_changes(spark, tables_dir) -> DataFrame:
     """Stored documents whose polarity differs from the fixed model's verdict."""
     model = load_fixed_model(read_table(spark, tables_dir, "word_vectors"), read_table(spark, tables_dir, "classifier"))
-    docs = store(spark, tables_dir).select("document_id", "document_text", F.col("polarity").alias("stored_polarity"))
+    docs = store(spark, tables_dir, text_heavy=True).select("document_id", "document_text", F.col("polarity").alias("stored_polarity"))
     scored = model.score(docs)
     verdict = F.when(F.col("polarity") == 1.0, F.lit(POSITIVE)).otherwise(F.lit(NEGATIVE))
     return scored.select("document_id", "stored_polarity", verdict.alias("model_polarity")).where(
