@@ -152,7 +152,7 @@ def named_polarity(df: DataFrame) -> DataFrame:
     return df.withColumn("polarity", polarity_from_score(F.col("polarity")))
 
 
-DEFAULT_MAX_INLINE_VALUES = 20_000_000
+DEFAULT_MAX_INLINE_VALUES = 5_000_000
 
 
 def _bucketed_json(rows, key: str, value) -> tuple[str, int]:
