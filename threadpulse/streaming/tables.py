@@ -68,10 +68,12 @@ def live_polarity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _latest_or_empty(spark: SparkSession, changelog: str, keys: list[str], schema: str) -> DataFrame:
-    import os
+    """The counters' current state; empty when no micro-batch has written a changelog yet."""
+    from pyspark.errors import AnalysisException
 
-    if "://" not in changelog and not os.path.exists(changelog):
-        return spark.createDataFrame([], schema)
-    out = jobs.latest_counts(spark, changelog, keys)
     names = [f.split()[0] for f in schema.split(",")]
+    try:
+        out = jobs.latest_counts(spark, changelog, keys)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
     return out.select(*[F.col(n) for n in names])
