@@ -112,3 +112,19 @@ def test_live_counts_resume_from_checkpoint(spark):
     assert spark_rows(got) == spark_rows(tables.live_post_polarity_counts(spark, path))
     batches = spark.read.parquet(changelog).select("batch_id").distinct().count()
     assert batches >= 2
+
+
+def test_generic_stream_reader_and_writer_round_trip(spark):
+    from threadpulse.sources.files import read_threads
+    from threadpulse.sources.topics import read_stream, write_stream
+
+    run = tempfile.mkdtemp(prefix="generic-")
+    path = data_dir("sf0.001")
+    spark.read.parquet(f"{path}/threads.parquet").write.parquet(f"{run}/in")
+    stream = read_stream(spark, "parquet", {"maxFilesPerTrigger": "1"}, schema=schemas.RAW_THREAD, path=f"{run}/in")
+    q = write_stream(stream.select("post_id", "text"), "parquet",
+                     {"path": f"{run}/out", "checkpointLocation": f"{run}/ckpt"}, trigger={"availableNow": True})
+    q.awaitTermination()
+    assert spark_rows(spark.read.parquet(f"{run}/out")) == spark_rows(
+        read_threads(spark, f"{path}/threads.parquet").select("post_id", "text"))
+    assert read_threads(spark, f"{run}/in", stream=True).isStreaming
