@@ -220,7 +220,9 @@ def test_backfill_rerun_replaces_rather_than_adds(spark):
     second = topics.backfill_serving_table(spark, path, f"{run}/store", f"{run}/rejects")
     assert bf_counter(second) == once
     rejected = topics.reject_report(spark, path).agg(F.sum("records")).first()[0] or 0
-    assert spark.read.parquet(f"{run}/rejects").count() == rejected
+    from threadpulse.sources.versions import read_current
+
+    assert read_current(spark, f"{run}/rejects").count() == rejected
 
 
 def bf_counter(df):

@@ -84,7 +84,7 @@ def split_documents(docs: DataFrame, output: str) -> tuple[str, str]:
     their error lists. Returns the two folder paths.
     """
     validated = with_status(ops.validate_documents(docs)).hint("rebalance", "status")
-    validated.write.mode("overwrite").partitionBy("status").parquet(output)
+    validated.write.mode("errorifexists").partitionBy("status").parquet(output)
     return f"{output}/status={VALID}", f"{output}/status={QUARANTINED}"
 
 

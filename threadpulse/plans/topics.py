@@ -14,6 +14,7 @@ from threadpulse.operators.sentiment import FixedSentimentModel, load_fixed_mode
 from threadpulse.plans.model_sql import FIXED_MODEL_SCORING, NAMED_POLARITY, RAW_DECODED, SCORED_DECODED, STRICT_TIME
 from threadpulse.sources.files import read_table, read_table_spread
 from threadpulse.sources.store import read_documents, replace_documents
+from threadpulse.sources.versions import write_version
 from threadpulse.sources.workspace import new_run_dir
 
 
@@ -133,9 +134,10 @@ def rejected_records(records: DataFrame) -> DataFrame:
 def rebuild_store(records: DataFrame, model: FixedSentimentModel, store_path: str, rejects_path: str) -> None:
     """Replace the store at ``store_path`` with all raw records scored; rejects go to ``rejects_path``.
 
-    Both writes overwrite, so a rerun over the same records leaves the same tables.
+    Both are published as new versions, so a rerun over the same records
+    leaves the same current tables and nothing earlier is deleted.
     """
-    rejected_records(records).write.mode("overwrite").parquet(rejects_path)
+    write_version(rejected_records(records), rejects_path)
     replace_documents(store_rows(records, model), store_path)
 
 

@@ -1,10 +1,16 @@
-"""The searchable store: a Parquet table partitioned by ``document_date``."""
+"""The searchable store: a Parquet table partitioned by ``document_date``.
+
+Appends add files to a plain table. Replacing the whole store (backfill,
+deduplication, merges) publishes a new version instead of deleting the old
+files (see ``sources.versions``); ``read_documents`` reads either layout.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadpulse import schemas
+from threadpulse.sources.versions import read_current, write_version
 
 
 def by_date(df: DataFrame) -> DataFrame:
@@ -22,11 +28,11 @@ def append_documents(df: DataFrame, path: str) -> None:
     by_date(df).write.mode("append").partitionBy("document_date").parquet(path)
 
 
-def replace_documents(df: DataFrame, path: str) -> None:
-    """Write store rows as the whole content of ``path``, replacing what it held."""
-    by_date(df).write.mode("overwrite").partitionBy("document_date").parquet(path)
+def replace_documents(df: DataFrame, path: str) -> str:
+    """Publish store rows as the whole content of ``path`` (a new version; nothing is deleted)."""
+    return write_version(by_date(df), path, partition_by=["document_date"])
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read the store back with its declared column order and types."""
-    return spark.read.schema(schemas.SERVING).parquet(path).select(*schemas.SERVING_COLUMNS)
+    """Read the store back with its declared column order and types (the current version if versioned)."""
+    return read_current(spark, path, schemas.SERVING).select(*schemas.SERVING_COLUMNS)

@@ -1,0 +1,52 @@
+"""Replace a table's contents without deleting anything: versioned folders plus a pointer log.
+
+``write_version`` writes the full new contents into ``<table>/_data/<version>``
+and only then appends one row to ``<table>/_versions``. ``read_current``
+reads the version named by the newest pointer row. Readers therefore never
+see a half-written table, a failed rewrite leaves the previous version in
+force, and rewriting with the same rows yields the same current table.
+Older versions stay on storage until an operator removes them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+POINTER_SCHEMA = "version string, written_at timestamp"
+
+
+def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of ``table`` and publish it; returns the version id."""
+    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table}/_data/{version}")
+    spark = df.sparkSession
+    pointer = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], POINTER_SCHEMA)
+    pointer.coalesce(1).write.mode("append").json(f"{table}/_versions")
+    return version
+
+
+def current_version(spark: SparkSession, table: str) -> str | None:
+    """The newest published version of ``table``, or None when it has none."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        pointers = spark.read.schema(POINTER_SCHEMA).json(f"{table}/_versions")
+        row = pointers.orderBy(F.desc("written_at"), F.desc("version")).limit(1).collect()
+    except AnalysisException:
+        return None
+    return row[0]["version"] if row else None
+
+
+def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame:
+    """The published contents of a versioned table (a plain Parquet folder is read as it is)."""
+    version = current_version(spark, table)
+    path = table if version is None else f"{table}/_data/{version}"
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)

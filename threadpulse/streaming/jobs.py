@@ -147,13 +147,16 @@ def collect(threads: DataFrame, target_lists: DataFrame, landing: str, quarantin
 
 
 def _changelog_writer(path: str):
-    """foreachBatch body: write the keys a micro-batch updated to ``path/batch_id=N``.
+    """foreachBatch body: write the keys a micro-batch updated to ``path/batch_id=N/attempt=<id>``.
 
-    Overwriting that one folder makes a retried batch idempotent.
+    A batch replayed after a failure recomputes the same rows from the same
+    offsets and state, so a second attempt's folder holds the same values and
+    reading the latest row per key is unaffected; nothing is overwritten.
     """
+    import uuid
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write
 
@@ -199,7 +202,7 @@ def live_polarity_timeline(records: DataFrame, changelog: str, checkpoint: str,
 def latest_counts(spark: SparkSession, changelog: str, keys: list[str]) -> DataFrame:
     """The current state of a running count: per key, the row of the latest batch that updated it."""
     log = spark.read.parquet(changelog)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    values = [c for c in log.columns if c not in keys and c not in ("batch_id", "attempt")]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col("v." + c).alias(c) for c in values])
 
