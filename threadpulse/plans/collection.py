@@ -90,7 +90,7 @@ def split_documents(docs: DataFrame, output: str) -> tuple[str, str]:
 
 def quarantine_invalid_documents(spark, tables_dir, output: str | None = None) -> DataFrame:
     """Split the flattened feed into valid and quarantined outputs; count failures per reason."""
-    output = output or new_run_dir(spark, "validated-documents")
+    output = output or new_run_dir(spark, "validated-documents") + "/documents"
     _, quarantine = split_documents(ops.flatten_threads(threads_table(spark, tables_dir)), output)
     rows = spark.read.parquet(output).where(F.col("status") == QUARANTINED)
     return (
