@@ -70,12 +70,12 @@ def index_terms(text: Column) -> Column:
     return drop_stop_words(F.regexp_extract_all(F.lower(text), F.lit(INDEX_TERM_PATTERN), 0))
 
 
-def query_terms(query: str) -> list[str]:
-    """Analyze a short search string on the driver with the index analyzer's rule."""
-    import regex
+def query_terms(spark, query: str) -> list[str]:
+    """Analyze a search string with exactly the expression applied to stored texts."""
+    from pyspark.sql import functions as F
 
-    words = set(stop_words())
-    return [t for t in regex.findall(r"\p{L}+", query.lower()) if t not in words]
+    row = spark.range(1).select(index_terms(F.lit(query)).alias("terms")).first()
+    return list(row["terms"] or [])
 
 
 def sql_string_list(values) -> str:

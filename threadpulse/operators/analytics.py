@@ -130,7 +130,7 @@ def top_terms_by(docs: DataFrame, by: str, values: list[str], k: int = 10, text_
 
 def match_text(docs: DataFrame, query: str, text_col: str = "document_text") -> DataFrame:
     """Documents sharing at least one analyzed term with the query (no ranking)."""
-    wanted = query_terms(query)
+    wanted = query_terms(docs.sparkSession, query)
     if not wanted:
         return docs.limit(0)
     lit_terms = F.array(*[F.lit(t) for t in wanted])
