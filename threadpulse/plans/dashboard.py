@@ -152,6 +152,17 @@ def user_polarity_trend(spark, tables_dir) -> DataFrame:
     return analytics.user_polarity_trend(store(spark, tables_dir))
 
 
+def reply_depth_distribution(spark, tables_dir) -> DataFrame:
+    """Per thread root and depth (post 0, comment 1, reply 2, ...): stored rows at that depth."""
+    from threadpulse.operators.roots import resolve_roots
+
+    docs = store(spark, tables_dir)
+    roots = resolve_roots(docs.select("document_type", "document_id", "parent_document_id"))
+    placed = docs.join(roots.where(F.col("root_document_id").isNotNull()).select("document_id", "root_document_id", "depth"),
+                       "document_id")
+    return placed.groupBy("root_document_id", "depth").agg(F.count(F.lit(1)).alias("documents"))
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL (DuckDB dialect, tables as views of the same
 # names, session time zone UTC), used to check the jobs above.
@@ -330,3 +341,18 @@ SELECT user_id, document_date, count(*) AS documents,
                  / count(*) FILTER (WHERE polarity IN ('positive', 'negative')) END AS positive_share
 FROM indexed_documents WHERE user_id IS NOT NULL AND document_date IS NOT NULL GROUP BY user_id, document_date
 """
+
+REPLY_DEPTH_DISTRIBUTION_SQL = """
+WITH RECURSIVE
+  nodes AS (
+    SELECT document_id, any_value(document_type) AS kind, any_value(parent_document_id) AS parent,
+           count(DISTINCT (coalesce(document_type, '~'), coalesce(parent_document_id, '~'))) = 1 AS consistent
+    FROM indexed_documents WHERE document_id IS NOT NULL GROUP BY document_id),
+  tree(document_id, root, depth) AS (
+    SELECT document_id, document_id, 0 FROM nodes WHERE consistent AND parent IS NULL AND kind = 'post'
+    UNION ALL
+    SELECT n.document_id, tree.root, tree.depth + 1 FROM nodes n JOIN tree ON n.parent = tree.document_id
+    WHERE n.consistent)
+SELECT root AS root_document_id, CAST(depth AS INTEGER) AS depth, count(*) AS documents
+FROM indexed_documents d JOIN tree USING (document_id) GROUP BY root, depth
+"""
