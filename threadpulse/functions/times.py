@@ -58,6 +58,7 @@ def epoch_seconds(ts: Column) -> Column:
 
 
 def truncate_to_second(ts: Column) -> Column:
+    """The instant with any fraction of a second dropped (rounding down)."""
     return F.timestamp_seconds(epoch_seconds(ts))
 
 

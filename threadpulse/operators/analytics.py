@@ -68,6 +68,7 @@ def polarity_by_parent(docs: DataFrame, key: str = "parent_document_id", count_c
 
 
 def polarity_by_user(docs: DataFrame) -> DataFrame:
+    """Per author: documents, positive, negative and the positive share of the two (null when both are 0)."""
     out = polarity_by_parent(docs, key="user_id", count_col="documents")
     both = F.col("positive") + F.col("negative")
     return out.withColumn("positive_share", F.when(both > 0, F.col("positive") / both))
@@ -87,6 +88,7 @@ def polarity_timeline(docs: DataFrame, interval: str = "hour") -> DataFrame:
 
 
 def with_terms(docs: DataFrame, text_col: str = "document_text") -> DataFrame:
+    """Add the analyzed ``terms`` of the text column."""
     return docs.withColumn("terms", index_terms(F.col(text_col)))
 
 

@@ -25,6 +25,7 @@ def decode_scored(records: DataFrame, keep=("partition", "offset")) -> DataFrame
 
 
 def is_empty_object(records: DataFrame) -> F.Column:
+    """True for a value that is exactly ``{}`` (white space allowed)."""
     return F.regexp_like(envelopes.utf8_text(F.col("value")), F.lit(r"^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*$"))
 
 

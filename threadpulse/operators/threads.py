@@ -122,6 +122,7 @@ def with_errors(docs: DataFrame, raw_time_ok: Column | None = None) -> DataFrame
 
 
 def validate_documents(docs: DataFrame) -> DataFrame:
+    """Flattened documents with their ``errors`` list (empty when valid); no row is dropped."""
     return with_errors(docs)
 
 

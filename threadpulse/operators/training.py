@@ -50,6 +50,7 @@ def with_label(labeled: DataFrame) -> DataFrame:
 
 
 def is_usable(text_col: str = "text") -> F.Column:
+    """A training row needs text and a label of 0 or 1."""
     return F.col(text_col).isNotNull() & F.col(LABEL).isin(0, 1)
 
 
@@ -59,6 +60,7 @@ def training_rows(labeled: DataFrame) -> DataFrame:
 
 
 def rejected_rows(labeled: DataFrame) -> DataFrame:
+    """Rows the trainer rejects: null text, or a label that is missing or not 0/1."""
     return with_label(labeled).where(~F.coalesce(is_usable(), F.lit(False)))
 
 
@@ -80,6 +82,7 @@ def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a saved sentiment pipeline."""
     return PipelineModel.load(path)
 
 
@@ -97,6 +100,7 @@ def accuracy(predictions: DataFrame, label_col: str = LABEL) -> DataFrame:
 
 
 def vocabulary_size(model: PipelineModel) -> int:
+    """Number of words the fitted Word2Vec stage learned."""
     return model.stages[2].getVectors().count()
 
 

@@ -25,55 +25,68 @@ def threads_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def targets_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The watch lists."""
     return read_table(spark, tables_dir, "target_lists")
 
 
 def parse_targets(spark, tables_dir) -> DataFrame:
+    """One row per post id named in each watch list."""
     return ops.parse_targets(targets_table(spark, tables_dir))
 
 
 def missing_targets(spark, tables_dir) -> DataFrame:
+    """Per watch list, requested post ids with no exported thread."""
     return ops.missing_targets(targets_table(spark, tables_dir), threads_table(spark, tables_dir))
 
 
 def normalize_posts(spark, tables_dir) -> DataFrame:
+    """Exported posts as normalized documents."""
     return ops.normalize_posts(threads_table(spark, tables_dir))
 
 
 def explode_comments(spark, tables_dir) -> DataFrame:
+    """Top-level comments as normalized documents parented to their post."""
     return ops.explode_comments(threads_table(spark, tables_dir))
 
 
 def explode_replies(spark, tables_dir) -> DataFrame:
+    """Replies as normalized documents parented to their comment."""
     return ops.explode_replies(threads_table(spark, tables_dir))
 
 
 def flatten_threads(spark, tables_dir) -> DataFrame:
+    """Posts and top-level comments in one document feed."""
     return ops.flatten_threads(threads_table(spark, tables_dir))
 
 
 def flatten_threads_with_replies(spark, tables_dir) -> DataFrame:
+    """Posts, comments and replies in one document feed."""
     return ops.flatten_threads(threads_table(spark, tables_dir), replies=True)
 
 
 def validate_documents(spark, tables_dir) -> DataFrame:
+    """The document feed with per-row lists of failing fields."""
     return ops.validate_documents(ops.flatten_threads(threads_table(spark, tables_dir)))
 
 
 def thread_sizes(spark, tables_dir) -> DataFrame:
+    """Per post: exports, distinct comments, replies and commenters."""
     return ops.thread_sizes(threads_table(spark, tables_dir))
 
 
 def resolve_thread_roots(spark, tables_dir) -> DataFrame:
+    """Root post and depth of every document in the feed, replies included."""
     return resolve_roots(ops.flatten_threads(threads_table(spark, tables_dir), replies=True))
 
 
 def encode_envelope(spark, tables_dir) -> DataFrame:
+    """Every thread document wrapped as a raw-topic envelope."""
     docs = ops.flatten_threads(threads_table(spark, tables_dir))
     return messages.encode_documents(docs)
 
 
 def with_status(validated: DataFrame) -> DataFrame:
+    """Tag validated documents ``valid`` or ``quarantined``."""
     return validated.withColumn("status", F.when(F.size("errors") == 0, F.lit(VALID)).otherwise(F.lit(QUARANTINED)))
 
 
@@ -118,6 +131,7 @@ def collect(threads: DataFrame, target_lists: DataFrame, output: str) -> str:
 
 
 def collect_threads(spark, tables_dir, output: str | None = None) -> DataFrame:
+    """Collect watched threads: write envelopes of valid documents (and a quarantine), return the envelopes."""
     output = output or new_run_dir(spark, "collected")
     landing = collect(threads_table(spark, tables_dir), targets_table(spark, tables_dir), output)
     return spark.read.parquet(landing).select("document_type", "document_id", "parent_document_id", "value")
@@ -143,6 +157,7 @@ def score_threads(threads: DataFrame, target_lists: DataFrame, model: FixedSenti
 
 
 def score_collected_threads(spark, tables_dir) -> DataFrame:
+    """Watched, valid thread documents scored with the fixed model as store rows."""
     model = load_fixed_model(read_table(spark, tables_dir, "word_vectors"), read_table(spark, tables_dir, "classifier"))
     return score_threads(threads_table(spark, tables_dir), targets_table(spark, tables_dir), model)
 

@@ -32,47 +32,58 @@ def store(spark: SparkSession, tables_dir: str, text_heavy: bool = False) -> Dat
 
 
 def filter_time_range(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Stored documents published within the dashboard time range."""
     return analytics.filter_time_range(store(spark, tables_dir), start, end)
 
 
 def filter_post(spark, tables_dir, post_id=DEFAULT_POST_ID) -> DataFrame:
+    """The selected post and its comments."""
     return analytics.filter_post(store(spark, tables_dir), post_id)
 
 
 def polarity_breakdown(spark, tables_dir) -> DataFrame:
+    """Documents and share per polarity over the whole store."""
     return analytics.polarity_breakdown(store(spark, tables_dir)).select("polarity", "documents", "share")
 
 
 def polarity_by_document_type(spark, tables_dir) -> DataFrame:
+    """Documents and share per polarity within each document type."""
     out = analytics.polarity_breakdown(store(spark, tables_dir), by=["document_type"])
     return out.select("document_type", "polarity", "documents", "share")
 
 
 def polarity_by_post(spark, tables_dir) -> DataFrame:
+    """Per post: comments, positive and negative."""
     return analytics.polarity_by_parent(store(spark, tables_dir))
 
 
 def polarity_by_user(spark, tables_dir) -> DataFrame:
+    """Per author: documents, positive, negative and positive share."""
     return analytics.polarity_by_user(store(spark, tables_dir))
 
 
 def polarity_timeline_hourly(spark, tables_dir) -> DataFrame:
+    """Documents per UTC hour and polarity."""
     return analytics.polarity_timeline(store(spark, tables_dir), "hour")
 
 
 def polarity_timeline_daily(spark, tables_dir) -> DataFrame:
+    """Documents per date partition and polarity."""
     return analytics.polarity_timeline(store(spark, tables_dir), "day")
 
 
 def top_terms(spark, tables_dir, k: int = 20) -> DataFrame:
+    """The k terms found in the most stored documents."""
     return analytics.top_terms(store(spark, tables_dir, text_heavy=True), k)
 
 
 def match_text(spark, tables_dir, query=DEFAULT_QUERY) -> DataFrame:
+    """Stored documents sharing an analyzed term with the search string."""
     return analytics.match_text(store(spark, tables_dir, text_heavy=True), query)
 
 
 def search_polarity_breakdown(spark, tables_dir, query=DEFAULT_QUERY) -> DataFrame:
+    """Polarity breakdown of the documents matching the search string."""
     hits = analytics.match_text(store(spark, tables_dir, text_heavy=True), query)
     return analytics.polarity_breakdown(hits).select("polarity", "documents", "share")
 
@@ -83,29 +94,35 @@ def _post_window(spark, tables_dir, post_id, start, end) -> DataFrame:
 
 
 def post_dashboard(spark, tables_dir, post_id=DEFAULT_POST_ID, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Polarity breakdown of one post and its comments within the time range."""
     rows = _post_window(spark, tables_dir, post_id, start, end)
     return analytics.polarity_breakdown(rows).select("polarity", "documents", "share")
 
 
 def post_timeline(spark, tables_dir, post_id=DEFAULT_POST_ID, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Hourly polarity counts of one post and its comments within the time range."""
     return analytics.polarity_timeline(_post_window(spark, tables_dir, post_id, start, end), "hour")
 
 
 def post_top_terms(spark, tables_dir, post_id=DEFAULT_POST_ID, start=DEFAULT_START, end=DEFAULT_END,
                    k: int = 10) -> DataFrame:
+    """The k most widespread terms of one post thread within the time range."""
     return analytics.top_terms(_post_window(spark, tables_dir, post_id, start, end), k)
 
 
 def top_terms_by_polarity(spark, tables_dir, k: int = 10) -> DataFrame:
+    """The k most widespread terms among positive and among negative documents."""
     return analytics.top_terms_by(store(spark, tables_dir, text_heavy=True), "polarity", [POSITIVE, NEGATIVE], k)
 
 
 def analyze_text(spark, tables_dir) -> DataFrame:
+    """The search analyzer applied to every stored text."""
     docs = store(spark, tables_dir, text_heavy=True).where(F.col("document_text").isNotNull())
     return docs.select("document_id", index_terms(F.col("document_text")).alias("terms"))
 
 
 def approx_distinct_commenters_per_post(spark, tables_dir) -> DataFrame:
+    """Distinct commenters per post."""
     return analytics.approx_distinct_commenters(store(spark, tables_dir))
 
 
@@ -118,6 +135,7 @@ def approx_top_terms(spark, tables_dir, k: int = 20, epsilon: float = 0.0005) ->
 
 
 def duplicate_documents_report(spark, tables_dir) -> DataFrame:
+    """Document ids stored more than once, with copies and disagreement."""
     return serving.duplicate_documents_report(store(spark, tables_dir))
 
 
@@ -131,7 +149,9 @@ def deduplicate_serving_table(spark, tables_dir, output: str | None = None) -> D
 def rescore_store_changes(spark, tables_dir) -> DataFrame:
     """Stored documents whose polarity differs from the fixed model's verdict."""
     model = load_fixed_model(read_table(spark, tables_dir, "word_vectors"), read_table(spark, tables_dir, "classifier"))
-    docs = store(spark, tables_dir, text_heavy=True).select("document_id", "document_text", F.col("polarity").alias("stored_polarity"))
+    docs = store(spark, tables_dir, text_heavy=True).select(
+        "document_id", "document_text", F.col("polarity").alias("stored_polarity")
+    )
     scored = model.score(docs)
     verdict = F.when(F.col("polarity") == 1.0, F.lit(POSITIVE)).otherwise(F.lit(NEGATIVE))
     return scored.select("document_id", "stored_polarity", verdict.alias("model_polarity")).where(
@@ -149,6 +169,7 @@ def thread_polarity_rollup(spark, tables_dir) -> DataFrame:
 
 
 def user_polarity_trend(spark, tables_dir) -> DataFrame:
+    """Per author and UTC day: documents, positive, negative and positive share."""
     return analytics.user_polarity_trend(store(spark, tables_dir))
 
 
@@ -158,8 +179,8 @@ def reply_depth_distribution(spark, tables_dir) -> DataFrame:
 
     docs = store(spark, tables_dir)
     roots = resolve_roots(docs.select("document_type", "document_id", "parent_document_id"))
-    placed = docs.join(roots.where(F.col("root_document_id").isNotNull()).select("document_id", "root_document_id", "depth"),
-                       "document_id")
+    resolved = roots.where(F.col("root_document_id").isNotNull()).select("document_id", "root_document_id", "depth")
+    placed = docs.join(resolved, "document_id")
     return placed.groupBy("root_document_id", "depth").agg(F.count(F.lit(1)).alias("documents"))
 
 

@@ -18,19 +18,23 @@ from threadpulse.sources.workspace import new_run_dir
 
 
 def labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled training texts (text and string label)."""
     return read_table(spark, tables_dir, "labeled_texts").select("text", "positive")
 
 
 def cast_label(spark, tables_dir) -> DataFrame:
+    """Training labels converted to integers."""
     return training.with_label(labeled(spark, tables_dir))
 
 
 def tokenize(spark, tables_dir) -> DataFrame:
+    """Model tokens of every labelled text."""
     rows = labeled(spark, tables_dir).where(F.col("text").isNotNull())
     return rows.select("text", model_tokens(F.col("text")).alias("tokens"))
 
 
 def remove_stopwords(spark, tables_dir) -> DataFrame:
+    """Model tokens less the Italian stop words."""
     rows = labeled(spark, tables_dir).where(F.col("text").isNotNull())
     return rows.select("text", model_terms(F.col("text")).alias("filtered"))
 
@@ -53,11 +57,13 @@ def embedding_vocabulary(spark, tables_dir, min_count: int = 5) -> DataFrame:
 
 
 def embed_documents(spark, tables_dir) -> DataFrame:
+    """Averaged fixed word vectors of every labelled text."""
     rows = labeled(spark, tables_dir).where(F.col("text").isNotNull()).select("text")
     return embed_texts(rows, read_table(spark, tables_dir, "word_vectors")).select("text", "features")
 
 
 def classify(spark, tables_dir) -> DataFrame:
+    """Fixed-model probability and polarity of every labelled text."""
     model = load_fixed_model(read_table(spark, tables_dir, "word_vectors"), read_table(spark, tables_dir, "classifier"))
     return model.score(labeled(spark, tables_dir).select("text"), text_col="text").select(
         "text", "probability", "polarity"
@@ -116,10 +122,12 @@ def fit_embeddings(spark, tables_dir, seed: int = 42) -> DataFrame:
 
 
 def trained_model(spark, tables_dir, seed: int = 42):
+    """Fit the sentiment pipeline on the usable labelled rows."""
     return training.fit_sentiment(training.training_rows(labeled(spark, tables_dir)), seed=seed)
 
 
 def training_accuracy(spark, tables_dir, seed: int = 42) -> DataFrame:
+    """Rows and accuracy of the trained model on its own training rows."""
     rows = training.training_rows(labeled(spark, tables_dir))
     model = training.fit_sentiment(rows, seed=seed)
     return training.accuracy(model.transform(rows))
@@ -166,7 +174,9 @@ def save_and_load_model(spark, tables_dir, model_path: str | None = None, seed:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~F.col("saved_prediction").eqNullSafe(F.col("prediction"))).cast("bigint").alias("disagreements"),
     ).first()
-    return spark.createDataFrame([(int(stats["rows"]), int(stats["disagreements"]))], "rows bigint, disagreements bigint")
+    return spark.createDataFrame(
+        [(int(stats["rows"]), int(stats["disagreements"]))], "rows bigint, disagreements bigint"
+    )
 
 
 # ---------------------------------------------------------------------------

@@ -19,61 +19,75 @@ from threadpulse.sources.workspace import new_run_dir
 
 
 def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed raw topic, spread over all cores when it is a single split."""
     return read_table_spread(spark, tables_dir, "raw_messages")
 
 
 def scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed scored topic, spread like the raw topic."""
     return read_table_spread(spark, tables_dir, "scored_messages")
 
 
 def fixed_model(spark: SparkSession, tables_dir: str) -> FixedSentimentModel:
+    """The fixed sentiment model from its word-vector and classifier tables."""
     return load_fixed_model(read_table(spark, tables_dir, "word_vectors"), read_table(spark, tables_dir, "classifier"))
 
 
 def read_raw_topic(spark, tables_dir) -> DataFrame:
+    """Raw-topic records with position and the seven scorer fields."""
     return messages.read_raw_topic(raw(spark, tables_dir))
 
 
 def decode_envelope(spark, tables_dir) -> DataFrame:
+    """Raw-topic records decoded into all ten document fields."""
     return messages.decode_documents(raw(spark, tables_dir))
 
 
 def flatten_envelope(spark, tables_dir) -> DataFrame:
+    """The scorer fields with the text column named ``text``."""
     return messages.flatten_envelope(raw(spark, tables_dir))
 
 
 def encode_rows(spark, tables_dir) -> DataFrame:
+    """Decoded raw records re-encoded as flat JSON without null fields."""
     decoded = messages.decode_documents(raw(spark, tables_dir), schemas.SCORER_FIELDS)
     return messages.encode_rows(decoded)
 
 
 def drop_transport_fields(spark, tables_dir) -> DataFrame:
+    """Raw-topic JSON objects without relay transport keys."""
     return messages.drop_transport_fields(raw(spark, tables_dir))
 
 
 def reject_report(spark, tables_dir) -> DataFrame:
+    """Raw-topic records the scorer rejects, counted by reason."""
     return messages.reject_report(raw(spark, tables_dir))
 
 
 def redelivered_messages(spark, tables_dir) -> DataFrame:
+    """Values delivered more than once, with copies and first/last arrival."""
     return messages.redelivered_messages(raw(spark, tables_dir))
 
 
 def deduplicate_messages(spark, tables_dir) -> DataFrame:
+    """One record per distinct value, the first delivered."""
     return messages.deduplicate_messages(raw(spark, tables_dir))
 
 
 def label_polarity(spark, tables_dir) -> DataFrame:
+    """Scored-topic polarity named for the store."""
     decoded = serving.decode_scored(scored(spark, tables_dir))
     return decoded.select("partition", "offset", name_polarity(F.col("polarity")).alias("polarity"))
 
 
 def parse_document_time(spark, tables_dir) -> DataFrame:
+    """Scored-topic document time parsed with the strict pattern."""
     decoded = serving.decode_scored(scored(spark, tables_dir))
     return decoded.select("partition", "offset", parse_strict_time(F.col("document_time")).alias("document_time"))
 
 
 def conform_serving(spark, tables_dir) -> DataFrame:
+    """Scored-topic records converted to store rows."""
     return serving.scored_to_store(scored(spark, tables_dir))
 
 
@@ -104,6 +118,7 @@ def scored_documents(records: DataFrame, model: FixedSentimentModel) -> DataFram
 
 
 def score_documents(spark, tables_dir) -> DataFrame:
+    """Every raw-topic document with text scored by the fixed model."""
     return scored_documents(raw(spark, tables_dir), fixed_model(spark, tables_dir))
 
 
@@ -142,6 +157,7 @@ def rebuild_store(records: DataFrame, model: FixedSentimentModel, store_path: st
 
 
 def backfill_serving_table(spark, tables_dir, store_path: str | None = None, rejects_path: str | None = None) -> DataFrame:
+    """Rebuild the store from the raw topic with the fixed model; return it read back."""
     run = new_run_dir(spark, "backfill") if store_path is None or rejects_path is None else None
     store_path = store_path or f"{run}/store"
     rejects_path = rejects_path or f"{run}/rejects"

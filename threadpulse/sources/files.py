@@ -12,6 +12,7 @@ _CSV_NULL = "\u0000"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a table stored as ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

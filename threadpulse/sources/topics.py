@@ -28,6 +28,7 @@ def kafka_source_options(brokers: str, topics: str, max_offsets_per_trigger: int
 
 
 def kafka_sink_options(brokers: str, topic: str, checkpoint: str) -> dict:
+    """Publish to one Kafka topic, with progress in ``checkpoint``."""
     return {"kafka.bootstrap.servers": brokers, "topic": topic, "checkpointLocation": checkpoint}
 
 

@@ -28,6 +28,7 @@ def _model(spark, tables_dir):
 
 
 def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the raw topic as a stream; return the scored messages written."""
     run = new_run_dir(spark, "score-stream")
     records = jobs.topic_stream(spark, table_files(tables_dir, "raw_messages"))
     jobs.await_all(jobs.score(records, _model(spark, tables_dir), f"{run}/scored", f"{run}/rejects", f"{run}/_checkpoints"))
@@ -36,6 +37,7 @@ def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index the scored topic as a stream into a date-partitioned store; return the store."""
     run = new_run_dir(spark, "index-stream")
     records = jobs.topic_stream(spark, table_files(tables_dir, "scored_messages"))
     jobs.await_all(jobs.index(records, f"{run}/store", f"{run}/rejects", f"{run}/_checkpoints"))
@@ -43,6 +45,7 @@ def index_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_and_index_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw topic to store in one stream; return the store."""
     run = new_run_dir(spark, "score-and-index")
     records = jobs.topic_stream(spark, table_files(tables_dir, "raw_messages"))
     jobs.await_all(
@@ -52,6 +55,7 @@ def score_and_index_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_post_polarity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running positive/negative comment counts per post; return the final state."""
     run = new_run_dir(spark, "live-post-counts")
     records = jobs.topic_stream(spark, table_files(tables_dir, "scored_messages"))
     jobs.await_all([jobs.live_post_polarity_counts(records, f"{run}/changelog", f"{run}/_checkpoint")])
@@ -60,6 +64,7 @@ def live_post_polarity_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def live_polarity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running hourly counts per polarity; return the final state."""
     run = new_run_dir(spark, "live-timeline")
     records = jobs.topic_stream(spark, table_files(tables_dir, "scored_messages"))
     jobs.await_all([jobs.live_polarity_timeline(records, f"{run}/changelog", f"{run}/_checkpoint")])
