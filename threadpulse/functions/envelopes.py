@@ -95,3 +95,11 @@ def encode_envelope(data: Column) -> Column:
 def encode_flat(*cols: Column) -> Column:
     """Flat JSON of the given columns with null fields left out (``{}`` if all null)."""
     return F.to_json(F.struct(*cols))
+
+
+def document_payload(time_text: Column) -> Column:
+    """Struct of the ten normalized document fields, with the time already rendered as text."""
+    cols = []
+    for name in schemas.DOCUMENT_FIELDS:
+        cols.append(time_text.alias(name) if name == "document_time" else F.col(name).alias(name))
+    return F.struct(*cols)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from threadpulse import schemas
 from threadpulse.functions import envelopes
-from threadpulse.functions.threads_encoding import document_payload
 from threadpulse.functions.times import format_utc_seconds
 
 UNDECODABLE = "undecodable"
@@ -133,5 +132,5 @@ def encode_documents(docs: DataFrame, keep=("document_type", "document_id")) ->
 
     Nulls are written as JSON null and the time as UTC ``yyyy-MM-dd HH:mm:ss``.
     """
-    payload = document_payload(format_utc_seconds(F.col("document_time")))
+    payload = envelopes.document_payload(format_utc_seconds(F.col("document_time")))
     return docs.select(*keep, envelopes.encode_envelope(payload).alias("value"))
