@@ -56,10 +56,24 @@ class Words:
         self.text = np.searchsorted(offsets, self.starts, side="right") - 1
         self.counts = np.bincount(self.text, minlength=self.n_texts)
         self.first = np.concatenate(([0], np.cumsum(self.counts)))
-        up, down = _powers(1 << max(22, int(len(data)).bit_length()))
+        self.inside = inside
+        up, self._down = _powers(1 << max(22, int(len(data)).bit_length()))
         codes = _CODES[_LOWER[data] if lower else data]
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * up[: len(data)], dtype=np.uint64)))
-        self.hash = mix((total[self.ends] - total[self.starts]) * down[self.starts])
+        self._total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * up[: len(data)], dtype=np.uint64)))
+        self.hash = self.span_hash(self.starts, self.ends)
+
+    def span_hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of byte spans; equal bytes give equal hashes wherever they stand."""
+        return mix((self._total[ends] - self._total[starts]) * self._down[starts])
+
+    def per_text(self, marked: np.ndarray) -> np.ndarray:
+        """How many of the marked bytes each text has."""
+        total = np.concatenate(([0], np.cumsum(marked)))
+        return np.diff(total[self.offsets])
+
+    def within(self, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Hashes that are equal only within one text."""
+        return mix(hashes ^ mix(text.astype(np.uint64) + np.uint64(1)))
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Index of the first word, and hash, of every run of ``size`` words within one text."""
