@@ -13,16 +13,16 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.llm.tables import texts
-
 # Kinds in the order in which spans of the same start are listed. Each has a
 # pattern, the group whose length counts, and the least length.
 ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8)
 ACCESS_KEY = (r"AKIA[A-Z0-9]+", 0, 16)
 HEX_RUN = (r"[0-9a-f]{32,}", 0, 32)
+KINDS = {"assign": ASSIGNMENT, "access": ACCESS_KEY, "hex": HEX_RUN}
 RANDOM_TOKEN = (r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
 
 SYMBOLS = 95  # printable ASCII from the space on
+MASK = "[secret]"
 THRESHOLD = 0.5  # least mean log-likelihood ratio of a transition, in nats
 
 # Ordinary names from program text, the counterpart of random strings.
@@ -123,20 +123,13 @@ def _listed(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
 
 
-def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) -> DataFrame:
-    """One row per document with its secrets.
-
-    Columns: ``doc_id``, ``n_assign``, ``n_access``, ``n_hex`` and
-    ``base_sha256`` (of the fixed patterns' spans), ``spans`` (all of them) and
-    ``found``, the spans as structs. ``spans`` lists ``kind:start:end`` by start.
-    Tokens that only the Markov models find are of the kind ``random``; those
-    that overlap another span are left out. Null and empty texts have none.
-    """
-    kinds = {"assign": ASSIGNMENT, "access": ACCESS_KEY, "hex": HEX_RUN}
-    rows = texts(docs).select("doc_id", *[
-        _spans(F.col("text"), pattern, i, kind).alias(kind) for i, (kind, pattern) in enumerate(kinds.items())],
-        _spans(F.col("text"), RANDOM_TOKEN, len(kinds), "random").alias("tokens"))
-    rows = rows.withColumn("base", F.concat(*kinds))
+def _with_spans(docs: DataFrame, ratios: list[float], threshold: float) -> DataFrame:
+    """Documents with a column per kind, ``base`` for the fixed patterns' spans, and ``found`` for all."""
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.withColumns(
+        {kind: _spans(text, pattern, i, kind) for i, (kind, pattern) in enumerate(KINDS.items())}
+        | {"tokens": _spans(text, RANDOM_TOKEN, len(KINDS), "random")})
+    rows = rows.withColumn("base", F.concat(*KINDS))
     table = F.array(*[F.lit(r) for r in ratios])
 
     def is_random(span: Column) -> Column:
@@ -147,7 +140,44 @@ def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = THRESH
     def apart(span: Column) -> Column:
         return ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
 
-    rows = rows.withColumn("found", F.concat("base", F.filter("tokens", lambda s: apart(s) & is_random(s))))
+    return rows.withColumn("found", F.concat("base", F.filter("tokens", lambda s: apart(s) & is_random(s))))
+
+
+def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) -> DataFrame:
+    """One row per document with its secrets.
+
+    Columns: ``doc_id``, ``n_assign``, ``n_access``, ``n_hex`` and
+    ``base_sha256`` (of the fixed patterns' spans), ``spans`` (all of them) and
+    ``found``, the spans as structs. ``spans`` lists ``kind:start:end`` by start.
+    Tokens that only the Markov models find are of the kind ``random``; those
+    that overlap another span are left out. Null and empty texts have none.
+    """
+    rows = _with_spans(docs.select("doc_id", "text"), ratios, threshold)
     return rows.select(
-        "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds],
+        "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS],
         F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"), "found")
+
+
+def mask_secrets(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD, mask: str = MASK) -> DataFrame:
+    """The documents with ``mask`` in place of each secret, and ``n_chars``, if there is one, counted anew.
+
+    Overlapping secrets become one mask. Texts without any, and null ones, stay as they are.
+    """
+    inner = docs.select(F.struct("*").alias("row"), "text")
+    rows = _with_spans(inner, ratios, threshold)
+    text = F.col("text")
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(state: Column, span: Column) -> Column:
+        apart = span["start"] >= state["at"]
+        before = F.substr(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        first = apart | (state["at"] == 0)
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.when(first, F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"]).alias("out"))
+
+    masked = F.aggregate(F.array_sort("found"), start, step,
+                         lambda state: F.concat(state["out"], F.substr(text, state["at"] + 1)))
+    masked = F.when(F.size("found") > 0, masked).otherwise(text)
+    rows = rows.select("row", masked.alias("masked"))
+    new = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
+    return rows.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
