@@ -26,20 +26,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(least).distinct()
 
 
+def _ended(edges: DataFrame) -> bool:
+    """Whether every node links to one other, which links to none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out")).union(edges.select("b", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("out").alias("links"), F.count("*").alias("times"))
+    return nodes.where("links > 1 or (links = 1 and times > 1)").agg(F.count("*")).first()[0] == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each node of the edges (a, b): ``node`` and the smallest node it is connected to, ``component``.
 
-    Alternates two star contractions until nothing changes, which takes a
+    Alternates two star contractions until only stars are left, which takes a
     number of rounds that grows with the logarithm of the graph. Only minima
     per node are aggregated, so no task holds a node's neighbours. Each round
     is written to the shared folder. Without edges the result is empty.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = saved(edges, "components"), None
-    while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before or not state[0]:
-            break
-        edges, before = saved(_small_star(_large_star(edges)), "components"), state
+    edges = saved(edges, "components")
+    while not _ended(edges):
+        edges = saved(_small_star(_large_star(edges)), "components")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())

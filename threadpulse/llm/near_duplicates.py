@@ -34,9 +34,9 @@ TOKENS = 64
 LIKELY = 28  # of 64 equal tokens: a pair at the threshold has fewer once in ten million cases
 TREES = 12
 BRANCHES = 2
-DEPTH = 3
+DEPTH = 2
 SMALL_NODE = 64
-BLOCK_DOCS = 500
+BLOCK_DOCS = 4_000
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, size=TOKENS, dtype=np.uint64) | np.uint64(1)
 
@@ -99,31 +99,17 @@ def _branch_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield _member_batch(batch.column("doc"), _children(nodes, tokens, branch))
 
 
-class _Forest:
-    """Disjoint groups of 0..n-1."""
-
-    def __init__(self, n: int):
-        self.up = list(range(n))
-
-    def root(self, i: int) -> int:
-        while self.up[i] != i:
-            self.up[i] = self.up[self.up[i]]
-            i = self.up[i]
-        return i
-
-    def join(self, i: int, j: int) -> None:
-        self.up[self.root(i)] = self.root(j)
-
-
 def _links(tokens: np.ndarray, linked) -> Iterator[tuple[int, int]]:
     """Pairs that connect all rows with a chain of links; pairs already connected are not tried."""
-    forest = _Forest(len(tokens))
+    group = np.arange(len(tokens))
     for i in range(1, len(tokens)):
         equal = (tokens[:i] == tokens[i]).sum(axis=1)
         near = np.flatnonzero(equal >= LIKELY)
-        for j in near[np.argsort(-equal[near], kind="stable")].tolist():
-            if forest.root(i) != forest.root(j) and linked(i, j):
-                forest.join(i, j)
+        near = near[np.argsort(-equal[near], kind="stable")]
+        while len(near := near[group[near] != group[i]]):
+            j, near = int(near[0]), near[1:]
+            if linked(i, j):
+                group[group == group[i]] = group[j]
                 yield i, j
 
 
@@ -229,7 +215,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                      .where("doc is not null"), "distinct-sets")
     candidates = _candidate_pairs(distinct.select("doc", "tokens"))
     units = saved(_units(connected_components(candidates)), "comparison-units")
-    links = (texts(docs).join(units, F.col("doc_id") == F.col("doc")).select("unit", "doc", "text")
+    # The units grow with the documents, so they are never broadcast.
+    links = (texts(docs).join(units.hint("merge"), F.col("doc_id") == F.col("doc")).select("unit", "doc", "text")
              .repartition("unit").sortWithinPartitions("unit")
              .mapInArrow(_compare_sets, "a long, b long"))
     groups = connected_components(links)
