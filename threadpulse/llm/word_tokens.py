@@ -1,12 +1,9 @@
-"""Encoding documents with a word-based BPE tokenizer through a table of distinct words.
+"""Encoding documents with a word-based BPE tokenizer through tables of distinct words.
 
-The library encodes slowly and texts repeat their words, so:
-
-1. Texts are gathered into segments of about 16 MB and split into words. Each
-   segment gives its distinct words once, and each document the positions of
-   its words among them.
-2. Equal words of all segments meet in one partition, where the word is encoded once.
-3. The ids go back to their segments and are joined to the documents by position.
+The library encodes slowly and texts repeat their words. So texts are gathered
+into segments of about 8 MB and split into words. Each distinct word of a segment
+is encoded once, or taken from the words that the worker met before, and the ids
+are joined back to the documents by the words' positions. Nothing is shuffled.
 
 Decoding joins each id with its piece in the tokenizer's vocabulary.
 """
@@ -16,19 +13,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from threadpulse.llm.piece_cache import WordIds
 from threadpulse.llm.tables import texts
-from threadpulse.llm.text_blocks import blocks, text_buffer
+from threadpulse.llm.text_blocks import blocks
 
-SEGMENT_BYTES = 16 << 20
+SEGMENT_BYTES = 8 << 20
 
 
 @lru_cache(maxsize=2)
@@ -62,32 +57,17 @@ def _decode(path: str, ids: pa.ListArray) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(offsets, _pieces(path).take(ids.flatten())), " ")
 
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, pa.ListArray, pa.Array]]:
-    """Segments with a hash of their texts, their rows, word positions per row, and distinct words.
+def _encode(path: str, texts: pa.Array) -> pa.ListArray:
+    """The ids of each text.
 
     Words are cut at ASCII white space only. The tokenizer drops all white
     space, and no token reaches across it.
     """
-    for block in blocks(batches, block_bytes=SEGMENT_BYTES):
-        data, offsets = text_buffer(block.column("text"))
-        key = xxhash.xxh3_64_intdigest(data.tobytes() + offsets.tobytes()) - (1 << 63)
-        words = pc.ascii_split_whitespace(block.column("text"))
-        coded = words.flatten().dictionary_encode()
-        positions = pa.ListArray.from_arrays(pc.subtract(words.offsets, words.offsets[0]), coded.indices)
-        yield key, block, positions, coded.dictionary
-
-
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for key, _, _, words in _segments(batches):
-        yield pa.RecordBatch.from_pydict({
-            "segment": np.full(len(words), key, np.int64), "position": np.arange(len(words), dtype=np.int32),
-            "word": words})
-
-
-def _word_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for key, block, positions, _ in _segments(batches):
-        yield pa.RecordBatch.from_pydict({
-            "segment": np.full(len(block), key, np.int64), "doc_id": block.column("doc_id"), "positions": positions})
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    taken = _word_ids(path)(coded.dictionary).take(coded.indices)
+    starts = words.offsets.to_numpy() - words.offsets[0].as_py()
+    return pa.ListArray.from_arrays(pa.array(taken.offsets.to_numpy()[starts]), taken.flatten())
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -95,39 +75,15 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     The ids are those of the whole text without special tokens added. Null,
     empty and blank texts have no ids and decode to an empty text.
-
-    ``docs`` is read twice and must give its rows in the same order, as a
-    written table does. Segments are known by their contents, so rows in
-    another order raise an error and never give wrong ids.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("segment"), batch.column("position"), _word_ids(tokenizer_file)(batch.column("word"))],
-                ["segment", "position", "ids"])
-
-    def assemble(words: pa.Table, rows: pa.Table) -> pa.Table:
-        if not rows.num_rows and words.num_rows:
-            raise RuntimeError("the documents came in another order the second time; write them to a table first")
-        # Segments of equal contents share a key and list the same words.
-        known, first = np.unique(words["position"].to_numpy(), return_index=True)
-        positions = rows["positions"].combine_chunks()
-        wanted = positions.flatten()
-        if len(wanted) and pc.max(wanted).as_py() != len(known) - 1:
-            raise RuntimeError("the documents came in another order the second time; write them to a table first")
-        table = words["ids"].combine_chunks().take(pa.array(first))
-        taken = table.take(wanted)
-        starts = taken.offsets.to_numpy()[positions.offsets.to_numpy() - positions.offsets[0].as_py()]
-        ids = pa.ListArray.from_arrays(starts.astype(np.int32), taken.flatten())
-        return pa.table({"doc_id": rows["doc_id"], "ids": ids, "decoded": _decode(tokenizer_file, ids)})
-
-    rows = texts(docs)
-    words = (rows.mapInArrow(_distinct_words, "segment long, position int, word string").repartition("word")
-             .mapInArrow(encode, "segment long, position int, ids array<int>"))
-    positions = rows.mapInArrow(_word_positions, "segment long, doc_id long, positions array<int>")
-    return (words.groupBy("segment").cogroup(positions.groupBy("segment"))
-            .applyInArrow(assemble, "doc_id long, ids array<int>, decoded string"))
+        for block in blocks(batches, block_bytes=SEGMENT_BYTES):
+            ids = _encode(tokenizer_file, block.column("text"))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": block.column("doc_id"), "ids": ids, "decoded": _decode(tokenizer_file, ids)})
+
+    return texts(docs).mapInArrow(encode, "doc_id long, ids array<int>, decoded string")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
