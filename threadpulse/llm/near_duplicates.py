@@ -36,7 +36,7 @@ TREES = 12
 BRANCHES = 2
 DEPTH = 2
 SMALL_NODE = 64
-BLOCK_DOCS = 4_000
+BLOCK_DOCS = 2_000
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, size=TOKENS, dtype=np.uint64) | np.uint64(1)
 
@@ -106,11 +106,13 @@ def _links(tokens: np.ndarray, linked) -> Iterator[tuple[int, int]]:
         equal = (tokens[:i] == tokens[i]).sum(axis=1)
         near = np.flatnonzero(equal >= LIKELY)
         near = near[np.argsort(-equal[near], kind="stable")]
+        size = 2  # the most similar rows usually settle it
         while len(near := near[group[near] != group[i]]):
-            j, near = int(near[0]), near[1:]
-            if linked(i, j):
-                group[group == group[i]] = group[j]
-                yield i, j
+            tried, near, size = near[:size], near[size:], 8 * size
+            for j in tried[linked(i, tried)].tolist():
+                if group[i] != group[j]:
+                    group[group == group[i]] = group[j]
+                    yield i, j
 
 
 def _pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -123,7 +125,7 @@ def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for members in batch.column("members").to_pylist():
             docs = [m["doc"] for m in members]
             tokens = np.frombuffer(b"".join(m["tokens"] for m in members), np.uint32).reshape(-1, TOKENS)
-            pairs += [(docs[i], docs[j]) for i, j in _links(tokens, lambda i, j: True)]
+            pairs += [(docs[i], docs[j]) for i, j in _links(tokens, lambda i, others: np.ones(len(others), bool))]
         yield _pair_batch(pairs)
 
 
@@ -131,12 +133,12 @@ def _compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Exact links within each unit; the rows of a unit follow one another."""
     unit, docs, sets = None, [], []
 
-    def similar(i: int, j: int) -> bool:
-        a, b = sets[i], sets[j]
-        if 100 * min(len(a), len(b)) < 75 * max(len(a), len(b)):
-            return False
-        shared = len(np.intersect1d(a, b, assume_unique=True))
-        return 100 * shared >= 75 * (len(a) + len(b) - shared)
+    def similar(i: int, others: np.ndarray) -> np.ndarray:
+        own, joined = sets[i], np.concatenate([sets[j] for j in others])
+        sizes = np.array([len(sets[j]) for j in others])
+        at = np.minimum(np.searchsorted(own, joined), len(own) - 1)
+        shared = np.add.reduceat((own[at] == joined).astype(np.int64), np.cumsum(sizes) - sizes)
+        return 100 * shared >= 75 * (len(own) + sizes - shared)
 
     def found() -> pa.RecordBatch:
         return _pair_batch([(docs[i], docs[j]) for i, j in _links(minwise_tokens(sets), similar)])
@@ -148,8 +150,9 @@ def _compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 if len(docs) > 1:
                     yield found()
                 unit, docs, sets = key, [], []
-            docs.append(doc)
-            sets.append(shingles)
+            if len(shingles):
+                docs.append(doc)
+                sets.append(shingles)
     if len(docs) > 1:
         yield found()
 
