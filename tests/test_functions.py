@@ -165,3 +165,15 @@ def test_encode_flat_leaves_out_nulls(spark):
     df = spark.createDataFrame([("a", None), (None, None)], "x string, y string")
     got = [r["v"] for r in df.select(envelopes.encode_flat(F.col("x"), F.col("y")).alias("v")).collect()]
     assert [json.loads(v) for v in got] == [{"x": "a"}, {}]
+
+
+def test_times_and_polarities_refuse_what_only_looks_right(spark):
+    from threadpulse.functions.labels import name_polarity
+    from threadpulse.functions.times import parse_lenient_time, parse_strict_time
+
+    times = spark.createDataFrame([("2024-01-01 10:00:00\n",)], "t string")
+    assert times.select(parse_lenient_time(times.t), parse_strict_time(times.t)).first() == (None, None)
+    values = ["1d", "1e20", "1.0", "0", "-0.5", " 1 ", "2", "NaN", None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string").orderBy("i")
+    names = [r[0] for r in rows.select(name_polarity(rows.v)).collect()]
+    assert names == [None, "100000000000000000000", "positive", "negative", "negative", "positive", "2", None, None]

@@ -22,7 +22,11 @@ def cast_label(text: Column) -> Column:
 
 def polarity_integer(value: Column) -> Column:
     """A scored polarity (number or numeric string) cut toward zero; null if not numeric."""
-    return value.cast("string").try_cast("double").try_cast("bigint")
+    text = F.trim(value.cast("string"))
+    number = F.when(F.regexp_like(text, F.lit(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z")), text)
+    # A decimal cast rounds, so the fraction is cut off first.
+    whole = number.try_cast("decimal(38,10)")
+    return F.when(whole < 0, F.ceil(whole)).otherwise(F.floor(whole))
 
 
 def name_polarity(value: Column) -> Column:

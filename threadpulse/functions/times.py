@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 # yyyy-MM-dd, a space or T, HH:mm:ss, an optional fraction of up to six digits
 # and an optional Z or +-HH:MM offset.
 LENIENT_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 )
 # Exactly yyyy-MM-dd HH:mm:ss, as the store's ingest pattern demands.
-STRICT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+STRICT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 _SECONDS_PER_DAY = 86400
 
