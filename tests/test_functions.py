@@ -177,3 +177,14 @@ def test_times_and_polarities_refuse_what_only_looks_right(spark):
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string").orderBy("i")
     names = [r[0] for r in rows.select(name_polarity(rows.v)).collect()]
     assert names == [None, "100000000000000000000", "positive", "negative", "negative", "positive", "2", None, None]
+
+
+def test_malformed_envelopes_decode_to_null(spark):
+    from threadpulse.functions.envelopes import decode_envelope
+
+    good = '{"data": {"document_id": "1"}}'
+    values = [good, good + " tail", good + good, good + "," + good, good.replace('"', "'"), good[:-1],
+              "[" + good + "]", "", None]
+    rows = spark.createDataFrame([(i, None if v is None else v.encode()) for i, v in enumerate(values)], "i int, v binary").orderBy("i")
+    ids = [r[0] for r in rows.select(decode_envelope(rows.v)["document_id"]).collect()]
+    assert ids == ["1"] + [None] * 8

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threadpulse import schemas
 
@@ -23,6 +24,17 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def _only_object(text: Column, schema) -> Column:
+    """The text decoded as one JSON object; null if it is anything else.
+
+    Read as the only element of an array, text behind an object or a second
+    object is an error, which the parser overlooks otherwise.
+    """
+    decoded = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    # An array of one names the result, so that the text is parsed once.
+    return F.get(F.transform(F.array(decoded), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0)))), F.lit(0))
+
+
 def decode_envelope(value: Column, data_schema=schemas.ENVELOPE_DATA) -> Column:
     """The ``data`` struct of a ``{"data": {...}}`` message.
 
@@ -30,10 +42,8 @@ def decode_envelope(value: Column, data_schema=schemas.ENVELOPE_DATA) -> Column:
     ``data`` is missing, null or not an object. JSON numbers in string fields
     become their text; unknown keys vanish.
     """
-    from pyspark.sql import types as T
-
     envelope = T.StructType([T.StructField("data", data_schema)])
-    return F.from_json(utf8_text(value), envelope).getField("data")
+    return _only_object(utf8_text(value), envelope).getField("data")
 
 
 CORRUPT = "_corrupt_record"
