@@ -52,3 +52,21 @@ def test_replace_publishes_a_new_version_without_deleting(spark):
     assert first != second
     assert read_documents(spark, path).count() == 10
     assert spark.read.parquet(f"{path}/_data/{first}").count() == store.count()
+
+
+def test_rows_appended_after_a_rebuild_are_read(spark, sf0001, tmp_path):
+    from threadpulse.sources.store import append_documents, read_documents, replace_documents
+
+    rows = spark.read.parquet(f"{sf0001}/indexed_documents.parquet")
+    replace_documents(rows.limit(10), f"{tmp_path}/store")
+    append_documents(rows.limit(7), f"{tmp_path}/store")
+    assert read_documents(spark, f"{tmp_path}/store").count() == 17
+
+
+def test_collecting_without_targets_gives_no_rows(spark, sf0001, tmp_path):
+    from threadpulse.plans.collection import collect_threads
+
+    for name in ("threads", "target_lists"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        (table if name == "threads" else table.where("false")).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert collect_threads(spark, str(tmp_path), f"{tmp_path}/out").count() == 0

@@ -43,7 +43,7 @@ def document_nodes(docs: DataFrame) -> DataFrame:
     )
 
 
-def resolve_roots(docs: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def resolve_roots(docs: DataFrame) -> DataFrame:
     """(document_id, document_type, root_document_id, depth) for every distinct document id."""
     spark = docs.sparkSession
     shared_dir(spark)
@@ -63,7 +63,6 @@ def resolve_roots(docs: DataFrame, max_rounds: int | None = None) -> DataFrame:
         F.when(status == PENDING, F.col("parent_document_id")).alias("ptr"),
     ).checkpoint()
 
-    rounds = 0
     pending = state.where(F.col("status") == PENDING).count()
     while pending > 0:
         target = state.select(
@@ -90,9 +89,8 @@ def resolve_roots(docs: DataFrame, max_rounds: int | None = None) -> DataFrame:
             .alias("depth"),
             F.when(is_pending & (F.col("t_status") == PENDING), F.col("t_ptr")).alias("ptr"),
         ).checkpoint()
-        rounds += 1
         still = state.where(F.col("status") == PENDING).count()
-        if still == pending or (max_rounds is not None and rounds >= max_rounds):
+        if still == pending:
             break
         pending = still
 

@@ -133,8 +133,12 @@ def collect(threads: DataFrame, target_lists: DataFrame, output: str) -> str:
 def collect_threads(spark, tables_dir, output: str | None = None) -> DataFrame:
     """Collect watched threads: write envelopes of valid documents (and a quarantine), return the envelopes."""
     output = output or new_run_dir(spark, "collected")
-    landing = collect(threads_table(spark, tables_dir), targets_table(spark, tables_dir), output)
-    return spark.read.parquet(landing).select("document_type", "document_id", "parent_document_id", "value")
+    collect(threads_table(spark, tables_dir), targets_table(spark, tables_dir), output)
+    # Without valid documents no folder of them exists, so the whole output is read with its schema.
+    written = spark.read.schema(
+        "document_type string, document_id string, parent_document_id string, value string, status string"
+    ).parquet(output)
+    return written.where(F.col("status") == VALID).drop("status")
 
 
 def score_threads(threads: DataFrame, target_lists: DataFrame, model: FixedSentimentModel) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadpulse import schemas
-from threadpulse.sources.versions import read_current, write_version
+from threadpulse.sources.versions import current_folder, read_current, write_version
 
 
 def by_date(df: DataFrame) -> DataFrame:
@@ -24,8 +24,9 @@ def by_date(df: DataFrame) -> DataFrame:
 
 
 def append_documents(df: DataFrame, path: str) -> None:
-    """Insert-only append of store rows; a replay adds rows, nothing is replaced."""
-    by_date(df).write.mode("append").partitionBy("document_date").parquet(path)
+    """Insert-only append of store rows to the current version; a replay adds rows, nothing is replaced."""
+    target = current_folder(df.sparkSession, path)
+    by_date(df).write.mode("append").partitionBy("document_date").parquet(target)
 
 
 def replace_documents(df: DataFrame, path: str) -> str:

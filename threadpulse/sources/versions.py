@@ -44,9 +44,14 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     return row[0]["version"] if row else None
 
 
+def current_folder(spark: SparkSession, table: str) -> str:
+    """Where the published contents of ``table`` lie: its current version, or itself when it has none."""
+    version = current_version(spark, table)
+    return table if version is None else f"{table}/_data/{version}"
+
+
 def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame:
     """The published contents of a versioned table (a plain Parquet folder is read as it is)."""
-    version = current_version(spark, table)
-    path = table if version is None else f"{table}/_data/{version}"
+    path = current_folder(spark, table)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
