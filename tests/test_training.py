@@ -113,3 +113,28 @@ def test_pipeline_scorer_scores_streams_like_batch(spark, separable):
 
     batch = {(r["partition"], r["offset"]): r["polarity"] for r in scored_documents(records, scorer).collect()}
     assert streamed == batch and len(batch) > 0
+
+
+def test_word_vectors_cover_the_repeated_words(spark, separable):
+    from threadpulse.functions.text import model_terms
+
+    rows = training.training_rows(separable)
+    counts = rows.select(F.explode(model_terms(F.col("text"))).alias("word")).groupBy("word").count()
+    expected = {r["word"] for r in counts.where("count >= 5").collect()}
+    vectors = training.fit_word_vectors(rows, seed=42).collect()
+    assert {r["word"] for r in vectors} == expected
+    assert {len(r["vector"]) for r in vectors} == {100}
+
+
+def test_trained_model_gives_each_text_with_the_same_tokens_one_verdict(spark):
+    path = data_dir("sf0.001")
+    got = modeling.score_documents_trained(spark, path)
+    from threadpulse.functions.text import model_terms
+    from threadpulse.plans import topics
+
+    records = topics.messages.decode_documents(topics.raw(spark, path), ["document_text"])
+    texts = records.where("document_text is not null").select("partition", "offset", model_terms("document_text").alias("t"))
+    assert got.count() == texts.count()
+    assert {r["polarity"] for r in got.select("polarity").distinct().collect()} <= {0.0, 1.0}
+    verdicts = got.join(texts, ["partition", "offset"]).groupBy("t").agg(F.count_distinct("polarity").alias("n"))
+    assert verdicts.where("n <> 1").isEmpty()

@@ -148,17 +148,18 @@ def test_approx_top_terms_within_bounds(spark, tables):
             assert term not in got
 
 
-def test_heavy_hitters_bound_with_small_capacity(spark):
-    from threadpulse.operators.sketches import heavy_hitters
-
-    # Made-up items: one hot item, a few warm ones and many rare ones.
-    items = [f"w{i % 37}" for i in range(5000)] + ["hot"] * 2000 + [f"rare{i}" for i in range(3000)]
-    df = spark.createDataFrame([(x,) for x in items], "item string").repartition(7)
-    got = {r["item"]: r["estimate"] for r in heavy_hitters(df, "item", 5, epsilon=0.02).collect()}
-    truth = Counter(items)
-    assert "hot" in got
-    for item, est in got.items():
-        assert truth[item] <= est <= truth[item] + 0.02 * len(items)
+def test_approx_top_items_with_many_rare_and_some_local_ones(spark):
+    from threadpulse.operators.analytics import approx_top_items
+
+    # Made-up documents of 41 terms: 40 rare ones, and a common one that only a part of the table holds.
+    n = 20_000
+    rare = F.transform(F.sequence(F.lit(0), F.lit(39)), lambda i: F.concat(F.lit("rare"), F.xxhash64("id", i) % 200_000))
+    docs = spark.range(0, n, 1, 8).select(F.array_append(rare, F.concat(F.lit("local"), F.floor(F.col("id") / 800)))
+                                          .alias("terms"))
+    items = docs.select(F.explode("terms").alias("term"))
+    got = {r["term"]: r["estimate"] for r in approx_top_items(items, "term", 20).collect()}
+    assert len(got) == 20 and all(term.startswith("local") for term in got)
+    assert all(800 <= estimate <= 800 + 0.001 * n for estimate in got.values())
 
 
 def test_ingest_delay_quantiles_ranks(spark):

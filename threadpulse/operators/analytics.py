@@ -17,6 +17,9 @@ from threadpulse.functions.labels import NEGATIVE, POSITIVE
 from threadpulse.functions.text import index_terms, query_terms
 from threadpulse.functions.times import utc_date, utc_hour
 
+SKETCH_BUCKETS = 64
+SKETCH_ITEMS = 10_000
+
 
 def _utc_literal(t: dt.datetime) -> Column:
     if t.tzinfo is None:
@@ -211,3 +214,18 @@ def delay_by_day(delays: DataFrame, accuracy: int = 10_000) -> DataFrame:
             F.col("_q")[1].cast("double").alias("p90_delay_seconds"),
         )
     )
+
+
+def approx_top_items(items: DataFrame, column: str, k: int) -> DataFrame:
+    """The ``k`` most frequent values of a column, with an ``estimate`` that is never below the true count.
+
+    Values are dealt into ``SKETCH_BUCKETS`` by their hash, and each bucket has
+    a sketch of at most ``SKETCH_ITEMS`` values. A value's rows all meet in one
+    bucket's sketch, so its estimate is too high by a small share of that
+    bucket's rows only. Null values are left out.
+    """
+    top = F.expr(f"approx_top_k(`{column}`, {int(k)}, {SKETCH_ITEMS})").alias("top")
+    buckets = (items.where(F.col(column).isNotNull())
+               .groupBy(F.pmod(F.xxhash64(column), F.lit(SKETCH_BUCKETS)).alias("bucket")).agg(top))
+    return (buckets.select(F.inline("top")).select(F.col("item").alias(column), F.col("count").alias("estimate"))
+            .orderBy(F.desc("estimate"), F.asc(column)).limit(k))

@@ -6,8 +6,9 @@ jumps to *their* pointer, doubling the span. A chain of length L resolves in
 about log2(L) rounds, with no cap on depth. A round that resolves nothing
 means every remaining node lies on or leads into a cycle: those get nulls.
 
-Each round is a shuffle join on the pointer, which may be skewed towards a
-hot post; adaptive execution splits skewed partitions. Lineage is cut every
+Each round joins the pending nodes only; settled ones are set aside. The
+pointer may be skewed towards a hot post; adaptive execution splits such
+partitions. Lineage is cut every
 round with a reliable checkpoint in the session's checkpoint folder.
 """
 
@@ -63,39 +64,33 @@ def resolve_roots(docs: DataFrame) -> DataFrame:
         F.when(status == PENDING, F.col("parent_document_id")).alias("ptr"),
     ).checkpoint()
 
-    pending = state.where(F.col("status") == PENDING).count()
-    while pending > 0:
-        target = state.select(
+    settled = state.where(F.col("status") != PENDING)
+    pending = state.where(F.col("status") == PENDING)
+    left = pending.count()
+    while left > 0:
+        target = settled.union(pending).select(
             F.col("document_id").alias("ptr"),
             F.col("status").alias("t_status"),
             F.col("root").alias("t_root"),
             F.col("depth").alias("t_depth"),
             F.col("ptr").alias("t_ptr"),
         )
-        stepped = state.join(target, "ptr", "left")
-        is_pending = F.col("status") == PENDING
-        new_status = (
-            F.when(~is_pending, F.col("status"))
-            .when(F.col("t_status").isNull(), F.lit(BROKEN))
-            .otherwise(F.col("t_status"))
-        )
-        state = stepped.select(
+        stepped = pending.drop("status", "root").join(target, "ptr", "left").select(
             "document_id",
             "document_type",
-            new_status.alias("status"),
-            F.when(~is_pending, F.col("root")).when(F.col("t_status") == ROOT, F.col("t_root")).alias("root"),
-            F.when(~is_pending, F.col("depth"))
-            .when(F.col("t_status").isin(ROOT, PENDING), F.col("depth") + F.col("t_depth"))
-            .alias("depth"),
-            F.when(is_pending & (F.col("t_status") == PENDING), F.col("t_ptr")).alias("ptr"),
+            F.coalesce("t_status", F.lit(BROKEN)).alias("status"),
+            F.col("t_root").alias("root"),
+            (F.col("depth") + F.col("t_depth")).alias("depth"),
+            F.col("t_ptr").alias("ptr"),
         ).checkpoint()
-        still = state.where(F.col("status") == PENDING).count()
-        if still == pending:
+        settled = settled.union(stepped.where(F.col("status") != PENDING))
+        pending = stepped.where(F.col("status") == PENDING)
+        before, left = left, pending.count()
+        if left == before:
             break
-        pending = still
 
     resolved = F.col("status") == ROOT
-    return state.select(
+    return settled.union(pending).select(
         "document_id",
         "document_type",
         F.when(resolved, F.col("root")).alias("root_document_id"),

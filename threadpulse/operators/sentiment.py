@@ -30,6 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadpulse.functions.envelopes import evaluate_once
 from threadpulse.functions.labels import polarity_from_score
 from threadpulse.functions.text import model_terms
 
@@ -98,9 +99,10 @@ class FixedSentimentModel:
         """
         df = df.where(F.col(text_col).isNotNull())
         if self.inline:
-            margin = self.margin_from_terms(model_terms(F.col(text_col)))
-            prob = self.probability(margin)
-            return df.withColumn("probability", prob).withColumn("polarity", self.predict(F.col("probability")))
+            df = evaluate_once(df, df.columns, _terms=model_terms(F.col(text_col)))
+            prob = self.probability(self.margin_from_terms(F.col("_terms")))
+            df = df.withColumn("probability", prob).drop("_terms")
+            return df.withColumn("polarity", self.predict(F.col("probability")))
         if df.isStreaming:
             raise ValueError(
                 "vocabulary too large to inline; score streams batch by batch (foreachBatch) instead"

@@ -17,16 +17,18 @@ from threadpulse.functions.labels import cast_label
 from threadpulse.functions.text import stop_words
 
 LABEL = "positive"
+WORD_VECTOR_PARTITIONS = 8
 
 
 def sentiment_pipeline(seed: int = 42, vector_size: int = 100, min_count: int = 5, window_size: int = 5,
-                       max_iter_w2v: int = 1, step_size: float = 0.025, num_partitions: int = 1,
+                       max_iter_w2v: int = 1, step_size: float = 0.025, num_partitions: int = WORD_VECTOR_PARTITIONS,
                        max_iter: int = 100, tol: float = 1e-6, threshold: float = 0.5,
                        text_col: str = "text") -> Pipeline:
     """The four-stage pipeline with the deployed model's parameters.
 
-    ``num_partitions=1`` keeps Word2Vec repeatable; more partitions train in
-    parallel but give different vectors.
+    Word vectors are trained in ``num_partitions`` parallel tasks and then
+    averaged. The number is the same at every data size; another one gives
+    other vectors.
     """
     return Pipeline(
         stages=[
@@ -73,6 +75,12 @@ def fit_sentiment(training: DataFrame, **params) -> PipelineModel:
         data.unpersist()
 
 
+def fit_word_vectors(training: DataFrame, **params) -> DataFrame:
+    """The pipeline's word vectors alone: ``word`` and ``vector``."""
+    stages = sentiment_pipeline(**params).getStages()[:3]
+    return Pipeline(stages=stages).fit(training.select("text")).stages[2].getVectors()
+
+
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
     """Save a fitted pipeline; an existing model at ``path`` is replaced only when asked."""
     writer = model.write()

@@ -12,7 +12,7 @@ from threadpulse.operators import messages, threads as ops
 from threadpulse.operators.roots import resolve_roots
 from threadpulse.operators.sentiment import FixedSentimentModel, load_fixed_model
 from threadpulse.plans.model_sql import FIXED_MODEL_SCORING, LENIENT_TIME
-from threadpulse.sources.files import read_table, spread_small_input, table_path
+from threadpulse.sources.files import read_table, table_path
 from threadpulse.sources.workspace import new_run_dir
 
 VALID = "valid"
@@ -21,7 +21,7 @@ QUARANTINED = "quarantined"
 
 def threads_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported threads, read with the raw thread schema."""
-    return spread_small_input(spark.read.schema(schemas.RAW_THREAD).parquet(table_path(tables_dir, "threads")))
+    return spark.read.schema(schemas.RAW_THREAD).parquet(table_path(tables_dir, "threads"))
 
 
 def targets_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def split_documents(docs: DataFrame, output: str) -> tuple[str, str]:
     Every row lands in exactly one of the two folders; quarantined rows keep
     their error lists. Returns the two folder paths.
     """
-    validated = with_status(ops.validate_documents(docs)).hint("rebalance", "status")
+    validated = with_status(ops.validate_documents(docs))
     validated.write.mode("errorifexists").partitionBy("status").parquet(output)
     return f"{output}/status={VALID}", f"{output}/status={QUARANTINED}"
 
@@ -125,7 +125,7 @@ def collected_documents(threads: DataFrame, target_lists: DataFrame) -> DataFram
 def collect(threads: DataFrame, target_lists: DataFrame, output: str) -> str:
     """Write envelopes of valid documents to ``output/status=valid`` (the landing folder for the
     raw topic) and invalid ones with their errors to ``output/status=quarantined``."""
-    collected = collected_documents(threads, target_lists).hint("rebalance", "status")
+    collected = collected_documents(threads, target_lists)
     collected.write.mode("append").partitionBy("status").parquet(output)
     return f"{output}/status={VALID}"
 

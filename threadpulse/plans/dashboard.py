@@ -12,9 +12,8 @@ from threadpulse.functions.labels import NEGATIVE, POSITIVE
 from threadpulse.functions.text import index_terms
 from threadpulse.operators import analytics, serving
 from threadpulse.operators.sentiment import load_fixed_model
-from threadpulse.operators.sketches import heavy_hitters
 from threadpulse.plans.model_sql import FIXED_MODEL_SCORING
-from threadpulse.sources.files import read_table, read_table_spread
+from threadpulse.sources.files import read_table
 from threadpulse.sources.store import read_documents, replace_documents
 from threadpulse.sources.workspace import new_run_dir
 
@@ -25,10 +24,9 @@ DEFAULT_END = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 DEFAULT_QUERY = "Vergogna, che disastro!"
 
 
-def store(spark: SparkSession, tables_dir: str, text_heavy: bool = False) -> DataFrame:
-    """The store's rows; ``text_heavy`` jobs (tokenizing, scoring) spread a single-split input over all cores."""
-    read = read_table_spread if text_heavy else read_table
-    return read(spark, tables_dir, "indexed_documents").select(*schemas.SERVING_COLUMNS)
+def store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store's rows."""
+    return read_table(spark, tables_dir, "indexed_documents").select(*schemas.SERVING_COLUMNS)
 
 
 def filter_time_range(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -74,17 +72,17 @@ def polarity_timeline_daily(spark, tables_dir) -> DataFrame:
 
 def top_terms(spark, tables_dir, k: int = 20) -> DataFrame:
     """The k terms found in the most stored documents."""
-    return analytics.top_terms(store(spark, tables_dir, text_heavy=True), k)
+    return analytics.top_terms(store(spark, tables_dir), k)
 
 
 def match_text(spark, tables_dir, query=DEFAULT_QUERY) -> DataFrame:
     """Stored documents sharing an analyzed term with the search string."""
-    return analytics.match_text(store(spark, tables_dir, text_heavy=True), query)
+    return analytics.match_text(store(spark, tables_dir), query)
 
 
 def search_polarity_breakdown(spark, tables_dir, query=DEFAULT_QUERY) -> DataFrame:
     """Polarity breakdown of the documents matching the search string."""
-    hits = analytics.match_text(store(spark, tables_dir, text_heavy=True), query)
+    hits = analytics.match_text(store(spark, tables_dir), query)
     return analytics.polarity_breakdown(hits).select("polarity", "documents", "share")
 
 
@@ -112,12 +110,12 @@ def post_top_terms(spark, tables_dir, post_id=DEFAULT_POST_ID, start=DEFAULT_STA
 
 def top_terms_by_polarity(spark, tables_dir, k: int = 10) -> DataFrame:
     """The k most widespread terms among positive and among negative documents."""
-    return analytics.top_terms_by(store(spark, tables_dir, text_heavy=True), "polarity", [POSITIVE, NEGATIVE], k)
+    return analytics.top_terms_by(store(spark, tables_dir), "polarity", [POSITIVE, NEGATIVE], k)
 
 
 def analyze_text(spark, tables_dir) -> DataFrame:
     """The search analyzer applied to every stored text."""
-    docs = store(spark, tables_dir, text_heavy=True).where(F.col("document_text").isNotNull())
+    docs = store(spark, tables_dir).where(F.col("document_text").isNotNull())
     return docs.select("document_id", index_terms(F.col("document_text")).alias("terms"))
 
 
@@ -126,12 +124,11 @@ def approx_distinct_commenters_per_post(spark, tables_dir) -> DataFrame:
     return analytics.approx_distinct_commenters(store(spark, tables_dir))
 
 
-def approx_top_terms(spark, tables_dir, k: int = 20, epsilon: float = 0.0005) -> DataFrame:
-    """Top terms from bounded-memory summaries; estimates exceed the truth by at most epsilon * N."""
-    docs = store(spark, tables_dir, text_heavy=True).where(F.col("document_text").isNotNull())
+def approx_top_terms(spark, tables_dir, k: int = 20) -> DataFrame:
+    """The terms that most documents hold, estimated in bounded memory."""
+    docs = store(spark, tables_dir).where(F.col("document_text").isNotNull())
     items = docs.select(F.explode(F.array_distinct(index_terms(F.col("document_text")))).alias("term"))
-    hits = heavy_hitters(items, "term", k, epsilon)
-    return hits.select(F.col("item").alias("term"), F.col("estimate").cast("bigint").alias("documents"))
+    return analytics.approx_top_items(items, "term", k).select("term", F.col("estimate").alias("documents"))
 
 
 def duplicate_documents_report(spark, tables_dir) -> DataFrame:
@@ -149,7 +146,7 @@ def deduplicate_serving_table(spark, tables_dir, output: str | None = None) -> D
 def rescore_store_changes(spark, tables_dir) -> DataFrame:
     """Stored documents whose polarity differs from the fixed model's verdict."""
     model = load_fixed_model(read_table(spark, tables_dir, "word_vectors"), read_table(spark, tables_dir, "classifier"))
-    docs = store(spark, tables_dir, text_heavy=True).select(
+    docs = store(spark, tables_dir).select(
         "document_id", "document_text", F.col("polarity").alias("stored_polarity")
     )
     scored = model.score(docs)

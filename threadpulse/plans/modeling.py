@@ -13,7 +13,7 @@ from threadpulse.functions.text import model_terms, model_tokens
 from threadpulse.operators import training
 from threadpulse.operators.sentiment import embed_texts, load_fixed_model
 from threadpulse.plans.model_sql import CAST_LABEL, FIXED_MODEL_SCORING, MODEL_TERMS
-from threadpulse.sources.files import read_labeled_csv, read_table, read_table_spread
+from threadpulse.sources.files import read_labeled_csv, read_table
 from threadpulse.sources.workspace import new_run_dir
 
 
@@ -116,9 +116,7 @@ def fit_classifier(spark, tables_dir, max_iter: int = 100, tol: float = 1e-6) ->
 def fit_embeddings(spark, tables_dir, seed: int = 42) -> DataFrame:
     """Skip-gram word vectors learned from usable training texts (the pipeline's Word2Vec stage)."""
     rows = training.training_rows(labeled(spark, tables_dir))
-    model = training.fit_sentiment(rows, seed=seed)
-    vectors = model.stages[2].getVectors()
-    return vectors.select("word", vector_to_array("vector").alias("vector"))
+    return training.fit_word_vectors(rows, seed=seed).select("word", vector_to_array("vector").alias("vector"))
 
 
 def trained_model(spark, tables_dir, seed: int = 42):
@@ -138,7 +136,7 @@ def score_documents_trained(spark, tables_dir, seed: int = 42) -> DataFrame:
     from threadpulse.plans.topics import scored_documents
 
     scorer = training.PipelineScorer(trained_model(spark, tables_dir, seed))
-    scored = scored_documents(read_table_spread(spark, tables_dir, "raw_messages"), scorer)
+    scored = scored_documents(read_table(spark, tables_dir, "raw_messages"), scorer)
     return scored.select("partition", "offset", "document_id", "polarity")
 
 

@@ -66,26 +66,3 @@ def write_labeled_csv(df: DataFrame, path: str) -> None:
                  ignoreTrailingWhiteSpace="false")
         .csv(path)
     )
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that has fewer partitions than the cluster has cores.
-
-    A small table stored as one file and one row group is read as a single
-    partition, which leaves every core but one idle during CPU-heavy work
-    (JSON decoding, tokenizing, scoring). Such an input is redistributed
-    round-robin over ``defaultParallelism`` partitions. A large input already
-    has at least that many splits and is returned unchanged, so no shuffle is
-    added at scale. Streams are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
-def read_table_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """``read_table`` for CPU-heavy jobs: small single-split tables are spread over all cores."""
-    return spread_small_input(read_table(spark, tables_dir, name))

@@ -1,13 +1,12 @@
 """The shared working folder for checkpoints, stream state and job outputs.
 
 On a cluster every executor must see it, so it is the folder the cluster
-names in ``spark.checkpoint.dir``. Only a local session without that setting
-gets a fresh temporary folder of its own.
+names in ``spark.checkpoint.dir``, or the one given to ``setCheckpointDir``.
+Only a local session without either gets a fresh temporary folder of its own.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -18,7 +17,7 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (created on local sessions if unset)."""
-    path = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    path = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -35,7 +34,4 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder path under the shared folder for one run of a job."""
     base = shared_dir(spark)
-    path = os.path.join(base, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
