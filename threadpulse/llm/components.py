@@ -2,12 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.llm.tables import saved
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the nodes that a batch of edges connects to the smallest of them; memory is bounded by the batch."""
+    for batch in batches:
+        ends = np.concatenate([batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1)])
+        nodes, at = np.unique(ends, return_inverse=True)
+        a, b = at[:batch.num_rows], at[batch.num_rows:]
+        least = np.arange(len(nodes))
+        while (least[a] != least[b]).any():
+            tops = np.maximum(least[a], least[b])
+            np.minimum.at(least, tops, np.minimum(least[a], least[b]))
+            while (least[least] != least).any():
+                least = least[least]
+        moved = np.flatnonzero(least != np.arange(len(nodes)))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[least[moved]])], ["a", "b"])
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    return edges.mapInArrow(_contract, "a long, b long")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("b", "a"))
 
@@ -16,7 +40,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node beside it."""
     both = _both_ways(edges)
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -37,13 +61,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each node of the edges (a, b): ``node`` and the smallest node it is connected to, ``component``.
 
     Alternates two star contractions until only stars are left, which takes a
-    number of rounds that grows with the logarithm of the graph. Only minima
-    per node are aggregated, so no task holds a node's neighbours. Each round
-    is written to the shared folder. Without edges the result is empty.
+    number of rounds that grows with the logarithm of the graph. Before each
+    round, every batch of edges is reduced to stars by itself, which leaves
+    little to do for edges that lie together. Only minima per node are
+    aggregated, so no task holds a node's neighbours. Each round is written to
+    the shared folder. Without edges the result is empty.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges = saved(edges, "components")
+    edges = saved(_contracted(edges.select("a", "b")).distinct(), "components")
     while not _ended(edges):
-        edges = saved(_small_star(_large_star(edges)), "components")
+        edges = saved(_small_star(_large_star(_contracted(edges))), "components")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())
