@@ -128,3 +128,32 @@ def test_generic_stream_reader_and_writer_round_trip(spark):
     assert spark_rows(spark.read.parquet(f"{run}/out")) == spark_rows(
         read_threads(spark, f"{path}/threads.parquet").select("post_id", "text"))
     assert read_threads(spark, f"{run}/in", stream=True).isStreaming
+
+
+def test_streams_score_with_a_vocabulary_of_any_size(spark, tmp_path):
+    path = data_dir("sf0.001")
+    model = topics.fixed_model(spark, path)
+    # Made-up words beside the known ones.
+    filler = spark.range(250_000).select(
+        F.concat(F.lit("filler"), "id").alias("word"), F.array_repeat(F.lit(1.0).cast("float"), 100).alias("vector"))
+    model.word_vectors = model.word_vectors.select("word", "vector").union(filler)
+    topics.raw(spark, path).write.parquet(f"{tmp_path}/raw")
+    jobs.await_all(jobs.score(jobs.topic_stream(spark, f"{tmp_path}/raw"), model, f"{tmp_path}/scored",
+                              f"{tmp_path}/rejects", f"{tmp_path}/checkpoint"))
+    columns = [*schemas.SCORER_FIELDS, "polarity"]
+    assert spark_rows(spark.read.parquet(f"{tmp_path}/scored").select(*columns)) == spark_rows(
+        topics.score_documents(spark, path).select(*columns))
+
+
+def test_indexing_into_a_rebuilt_store_adds_each_row_once(spark, tmp_path):
+    from threadpulse.sources.store import append_documents, read_documents, replace_documents
+
+    path, store = data_dir("sf0.001"), f"{tmp_path}/store"
+    rows = spark.read.parquet(f"{path}/indexed_documents.parquet")
+    replace_documents(rows.limit(10), store)
+    append_documents(rows.limit(7), store)
+    for _ in range(2):  # the second replays the named batch
+        append_documents(rows.limit(5), store, "replayed")
+    records = jobs.topic_stream(spark, tables.table_files(path, "scored_messages"))
+    jobs.await_all(jobs.index(records, store, f"{tmp_path}/rejects", f"{tmp_path}/checkpoint"))
+    assert read_documents(spark, store).count() == 22 + topics.conform_serving(spark, path).count()

@@ -198,19 +198,6 @@ def test_upsert_serving_documents(spark):
     assert again.count() == got.count()
 
 
-def test_embedding_paths_agree(spark):
-    from threadpulse.operators.sentiment import embed_texts
-
-    path = data_dir("odd")
-    texts = spark.read.parquet(f"{path}/labeled_texts.parquet").where("text IS NOT NULL").select("text")
-    vectors = spark.read.parquet(f"{path}/word_vectors.parquet")
-    inline = Counter((r["text"], tuple(round(x, 9) for x in r["features"]))
-                     for r in embed_texts(texts, vectors).collect())
-    joined = Counter((r["text"], tuple(round(x, 9) for x in r["features"]))
-                     for r in embed_texts(texts, vectors, max_inline_values=10).collect())
-    assert inline == joined
-
-
 def test_backfill_rerun_replaces_rather_than_adds(spark):
     import tempfile
 
@@ -244,24 +231,6 @@ def test_quarantine_split_is_exhaustive_and_disjoint(spark):
     assert q.where(F.size("errors") == 0).count() == 0
 
 
-def test_scoring_paths_agree(spark):
-    from threadpulse.operators.sentiment import load_fixed_model
-
-    path = data_dir("odd")
-    vectors = spark.read.parquet(f"{path}/word_vectors.parquet")
-    classifier = spark.read.parquet(f"{path}/classifier.parquet")
-    decoded = topics.messages.decode_documents(topics.raw(spark, path), ["document_id", "document_text"])
-    inline = load_fixed_model(vectors, classifier)
-    joined = load_fixed_model(vectors, classifier, max_inline_words=10)
-    assert inline.inline and not joined.inline
-
-    def verdicts(model, **kw):
-        return {(r["partition"], r["offset"]): (round(r["probability"], 9), r["polarity"])
-                for r in model.score(decoded, **kw).collect()}
-
-    assert verdicts(joined) == verdicts(inline)
-
-
 def test_ingest_delay_by_day_ranks(spark):
     path = data_dir("sf0.01")
     per_day = {}

@@ -9,36 +9,37 @@ filtered model tokens t_1..t_n::
     polarity = 1.0 if sigmoid(margin) > threshold else 0.0
 
 Because the dot product is linear, ``coefficients . v`` equals the mean over
-tokens of a per-word score ``coefficients . vector[w]``. Scoring therefore
-needs only a word -> score map. When the vocabulary is within
-``max_inline_words`` the scores are fetched once (a bounded read: at most
-``max_inline_words + 1`` rows ever reach the driver) and embedded in the plan
-as one constant, so scoring is a projection: no shuffle, no Python worker,
-and it runs unchanged on streams. Spark looks keys up in a map by scanning
-it, so the constant is an array of small maps, one per hash bucket of the
-word (Spark's ``xxhash64`` for both the vocabulary and the tokens); a lookup
-hashes the token and scans about ``WORDS_PER_BUCKET`` keys. A larger
-vocabulary switches to a join path (token rows joined to the word table,
-then summed per record), which is batch-only.
+tokens of a per-word score ``coefficients . vector[w]``. The tokens of all
+texts are joined to the word table, averaged per text and joined back to the
+rows. Spark chooses the join by the size of the vocabulary, none of which
+passes through the driver. Texts are named by their SHA-256 digest, so that
+tokens travel without them. Equal texts share one mean, which repeats of a
+text do not change. Streams score each micro-batch this way.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.functions.envelopes import evaluate_once
 from threadpulse.functions.labels import polarity_from_score
 from threadpulse.functions.text import model_terms
 
-DEFAULT_MAX_INLINE_WORDS = 200_000
-WORDS_PER_BUCKET = 8
 EMBEDDING_WIDTH = 100
 
 
+def _with_token_mean(df: DataFrame, text_col: str, words: DataFrame, mean: Column, name: str) -> DataFrame:
+    """Add ``name``: ``mean`` aggregated over a text's tokens joined to ``words``; null without tokens."""
+    rows = df.withColumn("_digest", F.unhex(F.sha2(F.col(text_col), 256)))
+    tokens = rows.select(F.col("_digest").alias("_text"), F.explode(model_terms(F.col(text_col))).alias("word"))
+    means = tokens.join(words, "word", "left").groupBy("_text").agg(mean.alias(name))
+    return rows.join(means, F.col("_digest") == F.col("_text"), "left").select(*df.columns, name)
+
+
 @dataclass
 class FixedSentimentModel:
     model_id: str
@@ -46,9 +47,6 @@ class FixedSentimentModel:
     coefficients: list[float]
     threshold: float
     word_vectors: DataFrame
-    max_inline_words: int = DEFAULT_MAX_INLINE_WORDS
-    _scores: tuple[str, int] | None = field(default=None, repr=False)
-    _too_large: bool = field(default=False, repr=False)
 
     def word_scores(self) -> DataFrame:
         """(word, score) with score = coefficients . vector[word], in double precision."""
@@ -60,92 +58,32 @@ class FixedSentimentModel:
         )
         return self.word_vectors.select("word", dot.alias("score"))
 
-    @property
-    def inline(self) -> bool:
-        """Whether the vocabulary fits the inline bound (fetches the scores on first use)."""
-        if self._scores is None and not self._too_large:
-            hashed = self.word_scores().withColumn("hash", F.xxhash64("word"))
-            rows = hashed.limit(self.max_inline_words + 1).collect()
-            if len(rows) > self.max_inline_words:
-                self._too_large = True
-            else:
-                self._scores = _bucketed_json(rows, "word", lambda r: float(r["score"]))
-        return not self._too_large
-
-    def word_score(self, token: Column) -> Column:
-        """Score of one token (0 for unknown tokens): hash to its bucket, then look it up there."""
-        if not self.inline:
-            raise ValueError("vocabulary exceeds max_inline_words")
-        table_json, buckets = self._scores
-        table = F.from_json(F.lit(table_json), "array<map<string,double>>")
-        bucket = (F.pmod(F.xxhash64(token), F.lit(buckets)) + 1).cast("int")
-        return F.coalesce(F.try_element_at(F.element_at(table, bucket), token), F.lit(0.0))
-
-    def margin_from_terms(self, terms: Column) -> Column:
-        total = F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + self.word_score(t))
-        n = F.size(terms)
-        return F.lit(float(self.intercept)) + F.when(n > 0, total / n).otherwise(F.lit(0.0))
-
-    def probability(self, margin: Column) -> Column:
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-
-    def predict(self, probability: Column) -> Column:
-        return F.when(probability > F.lit(float(self.threshold)), F.lit(1.0)).otherwise(F.lit(0.0))
-
     def score(self, df: DataFrame, text_col: str = "document_text") -> DataFrame:
         """Add ``probability`` and ``polarity`` (1.0/0.0) for non-null texts of ``df``.
 
         Rows with null text are dropped here; callers route them to rejects first.
         """
-        df = df.where(F.col(text_col).isNotNull())
-        if self.inline:
-            df = evaluate_once(df, df.columns, _terms=model_terms(F.col(text_col)))
-            prob = self.probability(self.margin_from_terms(F.col("_terms")))
-            df = df.withColumn("probability", prob).drop("_terms")
-            return df.withColumn("polarity", self.predict(F.col("probability")))
-        if df.isStreaming:
-            raise ValueError(
-                "vocabulary too large to inline; score streams batch by batch (foreachBatch) instead"
-            )
-        return self._score_by_join(df, text_col)
-
-    def _score_by_join(self, df: DataFrame, text_col: str) -> DataFrame:
-        """Batch path: score each distinct text through a join with the word scores, then join back by text.
-
-        A verdict depends only on the text, so distinct texts are the natural
-        key: no row ids are generated, and repeated texts are scored once.
-        """
-        texts = df.select(F.col(text_col).alias("_text")).distinct().withColumn("_terms", model_terms(F.col("_text")))
-        sums = (
-            texts.select("_text", F.explode("_terms").alias("word"))
-            .join(self.word_scores(), "word")
-            .groupBy("_text")
-            .agg(F.sum("score").alias("_total"))
-        )
-        n = F.size("_terms")
-        margin = F.lit(float(self.intercept)) + F.when(n > 0, F.coalesce("_total", F.lit(0.0)) / n).otherwise(0.0)
-        margins = texts.join(sums, "_text", "left").select("_text", margin.alias("_margin"))
-        out = df.join(margins, df[text_col] == margins["_text"]).drop("_text")
-        out = out.withColumn("probability", self.probability(F.col("_margin")))
-        return out.withColumn("polarity", self.predict(F.col("probability"))).drop("_margin")
+        mean = F.avg(F.coalesce("score", F.lit(0.0)))
+        means = _with_token_mean(df.where(F.col(text_col).isNotNull()), text_col, self.word_scores(), mean, "_mean")
+        margin = F.lit(float(self.intercept)) + F.coalesce("_mean", F.lit(0.0))
+        scored = means.withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).drop("_mean")
+        positive = F.col("probability") > F.lit(float(self.threshold))
+        return scored.withColumn("polarity", F.when(positive, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
-def load_fixed_model(word_vectors: DataFrame, classifier: DataFrame, model_id: str | None = None,
-                     max_inline_words: int = DEFAULT_MAX_INLINE_WORDS) -> FixedSentimentModel:
-    """Read the classifier row (exactly one must match) and size the vocabulary."""
+def load_fixed_model(word_vectors: DataFrame, classifier: DataFrame, model_id: str | None = None) -> FixedSentimentModel:
+    """Read the classifier row; exactly one must match."""
     chosen = classifier if model_id is None else classifier.where(F.col("model_id") == model_id)
     rows = chosen.limit(2).collect()
     if len(rows) != 1:
         raise ValueError(f"expected exactly one classifier row, found {len(rows)}")
     row = rows[0]
-    vocabulary = word_vectors.where(F.col("word").isNotNull() & F.col("vector").isNotNull())
     return FixedSentimentModel(
         model_id=row["model_id"],
         intercept=float(row["intercept"]),
         coefficients=[float(c) for c in row["coefficients"]],
         threshold=float(row["threshold"]),
-        word_vectors=vocabulary,
-        max_inline_words=max_inline_words,
+        word_vectors=word_vectors.where(F.col("word").isNotNull() & F.col("vector").isNotNull()),
     )
 
 
@@ -154,66 +92,13 @@ def named_polarity(df: DataFrame) -> DataFrame:
     return df.withColumn("polarity", polarity_from_score(F.col("polarity")))
 
 
-DEFAULT_MAX_INLINE_VALUES = 5_000_000
-
-
-def _bucketed_json(rows, key: str, value) -> tuple[str, int]:
-    """JSON of an array of maps, each holding the rows whose Spark ``hash`` falls in its bucket."""
-    buckets = 1
-    while buckets * WORDS_PER_BUCKET < len(rows):
-        buckets *= 2
-    table = [{} for _ in range(buckets)]
-    for r in rows:
-        table[r["hash"] % buckets][r[key]] = value(r)
-    return json.dumps(table), buckets
-
-
-def embed_texts(df: DataFrame, vectors: DataFrame, text_col: str = "text", width: int = EMBEDDING_WIDTH,
-                max_inline_values: int = DEFAULT_MAX_INLINE_VALUES) -> DataFrame:
+def embed_texts(df: DataFrame, vectors: DataFrame, text_col: str = "text", width: int = EMBEDDING_WIDTH) -> DataFrame:
     """Add ``features``: known token vectors summed per text, divided by the count of all its tokens.
 
-    A text without tokens, or without known ones, gets ``width`` zeros. When
-    the word table holds at most ``max_inline_values`` numbers it is fetched
-    once (bounded) and embedded as a hash-bucketed constant, and the
-    embedding is a projection (no shuffle, stream-safe). Otherwise token rows
-    are joined to the word table and summed per text, a batch-only path.
+    A text without tokens, or without known ones, gets ``width`` zeros.
     """
-    limit_words = max(1, max_inline_values // max(width, 1))
-    words = vectors.where(F.col("word").isNotNull() & F.col("vector").isNotNull())
-    rows = words.select("word", "vector", F.xxhash64("word").alias("hash")).limit(limit_words + 1).collect()
-    if len(rows) > limit_words:
-        return _embed_by_join(df, words, text_col, width)
-    table_json, buckets = _bucketed_json(rows, "word", lambda r: [float(x) for x in r["vector"]])
-    table = F.from_json(F.lit(table_json), "array<map<string,array<double>>>")
-    zeros = F.array_repeat(F.lit(0.0), width)
-
-    def vector_of(token: Column) -> Column:
-        bucket = (F.pmod(F.xxhash64(token), F.lit(buckets)) + 1).cast("int")
-        return F.coalesce(F.try_element_at(F.element_at(table, bucket), token), zeros)
-
-    terms = model_terms(F.col(text_col))
-    total = F.aggregate(terms, zeros, lambda acc, t: F.zip_with(acc, vector_of(t), lambda a, b: a + b))
-    n = F.size(terms)
-    return df.withColumn("features", F.when(n > 0, F.transform(total, lambda x: x / n)).otherwise(zeros))
-
-
-def _embed_by_join(df: DataFrame, vectors: DataFrame, text_col: str, width: int) -> DataFrame:
-    """Batch path: embed each distinct text through a join with the word table, then join back by text."""
-    texts = df.select(F.col(text_col).alias("_text")).distinct().withColumn("_terms", model_terms(F.col("_text")))
-    comps = (
-        texts.select("_text", F.explode("_terms").alias("word"))
-        .join(vectors.select("word", "vector"), "word")
-        .select("_text", F.posexplode("vector").alias("_i", "_v"))
-        .groupBy("_text", "_i")
-        .agg(F.sum(F.col("_v").cast("double")).alias("_s"))
-        .groupBy("_text")
-        .agg(F.sort_array(F.collect_list(F.struct("_i", "_s"))).alias("_parts"))
-    )
     zeros = F.array_repeat(F.lit(0.0), width)
-    n = F.size("_terms")
-    features = F.when(F.col("_parts").isNull() | (n == 0), zeros).otherwise(
-        F.transform("_parts", lambda p: p["_s"] / n)
-    )
-    embedded = texts.join(comps, "_text", "left").select("_text", features.alias("features"))
-    out = df.join(embedded, df[text_col] == embedded["_text"], "left").drop("_text")
-    return out.withColumn("features", F.coalesce(F.col("features"), zeros))
+    words = vectors.where(F.col("word").isNotNull()).select("word", F.col("vector").cast("array<double>").alias("vector"))
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.coalesce("vector", zeros))))
+    means = _with_token_mean(df, text_col, words, mean, "features")
+    return means.withColumn("features", F.coalesce("features", zeros))

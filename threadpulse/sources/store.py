@@ -1,15 +1,19 @@
-"""The searchable store: a Parquet table partitioned by ``document_date``.
+"""The searchable store: a Parquet table partitioned by ``document_date`` within each appended batch.
 
-Appends add files to a plain table. Replacing the whole store (backfill,
+Appends add a batch to the current version. Replacing the whole store (backfill,
 deduplication, merges) publishes a new version instead of deleting the old
 files (see ``sources.versions``); ``read_documents`` reads either layout.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadpulse import schemas
+from threadpulse.sources.batches import write_batch
 from threadpulse.sources.versions import current_folder, read_current, write_version
 
 
@@ -23,15 +27,19 @@ def by_date(df: DataFrame) -> DataFrame:
     return df.select(*schemas.SERVING_COLUMNS).hint("rebalance", "document_date")
 
 
-def append_documents(df: DataFrame, path: str) -> None:
-    """Insert-only append of store rows to the current version; a replay adds rows, nothing is replaced."""
-    target = current_folder(df.sparkSession, path)
-    by_date(df).write.mode("append").partitionBy("document_date").parquet(target)
+def append_documents(df: DataFrame, path: str, batch: str | None = None) -> None:
+    """Insert-only append of store rows to the current version; nothing is replaced.
+
+    A named ``batch`` is written once, however often it is replayed. Without a
+    name every call adds its rows.
+    """
+    write_batch(by_date(df), current_folder(df.sparkSession, path), batch or uuid.uuid4().hex, ["document_date"])
 
 
 def replace_documents(df: DataFrame, path: str) -> str:
     """Publish store rows as the whole content of ``path`` (a new version; nothing is deleted)."""
-    return write_version(by_date(df), path, partition_by=["document_date"])
+    rows = by_date(df).withColumn("batch", F.lit("rebuild"))
+    return write_version(rows, path, partition_by=["batch", "document_date"])
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

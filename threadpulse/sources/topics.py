@@ -7,6 +7,8 @@ landed folders (file sources and sinks), which is how they are tested here.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +16,17 @@ RAW_TOPIC = "scraper"
 SCORED_TOPIC = "spark"
 
 
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A topic that streaming jobs publish to, in place of a folder."""
+
+    brokers: str
+    topic: str
+
+    def options(self) -> dict:
+        return {"kafka.bootstrap.servers": self.brokers, "topic": self.topic}
+
+
 def kafka_source_options(brokers: str, topics: str, max_offsets_per_trigger: int | None = None) -> dict:
     """Subscribe from the earliest offset and tolerate lost or deleted offsets."""
     opts = {

@@ -1,12 +1,16 @@
 """Streaming jobs. Each returns the started ``StreamingQuery`` objects.
 
-The transformations are the batch operators, applied to a streaming
-DataFrame; no job keeps state except the live counters, which aggregate
-without a watermark because late records must still be counted.
+The transformations are the batch operators, applied to each micro-batch.
+Accepted rows and rejects come from one read of it. Every target is a folder
+or a ``KafkaTopic``; the store is always a folder. No job keeps state except
+the live counters, which aggregate without a watermark because late records
+must still be counted.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +25,14 @@ from threadpulse.operators import messages, serving
 from threadpulse.operators.sentiment import FixedSentimentModel
 from threadpulse.plans.collection import QUARANTINED, VALID, collected_documents
 from threadpulse.plans.topics import store_rows
+from threadpulse.sources.batches import write_batch
+from threadpulse.sources.store import append_documents
+from threadpulse.sources.topics import KafkaTopic
 
 
 @dataclass
 class Trigger:
-    """How a stream runs: ``available_now`` drains what has arrived then stops; else a fixed interval."""
+    """How a stream runs: ``available_now`` drains what has arrived then stops; else a fixed interval, or at once."""
 
     available_now: bool = True
     processing_time: str | None = None
@@ -33,18 +40,23 @@ class Trigger:
     def options(self) -> dict:
         if self.processing_time:
             return {"processingTime": self.processing_time}
-        return {"availableNow": True} if self.available_now else {}
+        return {"availableNow": True} if self.available_now else {"processingTime": "0 seconds"}
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, name: str,
-               partition_by: list[str] | None = None, fmt: str = "parquet") -> StreamingQuery:
-    writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    opts = trigger.options()
-    if opts:
-        writer = writer.trigger(**opts)
-    return writer.queryName(name).start(path)
+def _batch_by_batch(records: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str, trigger: Trigger,
+                    name: str) -> list[StreamingQuery]:
+    """Call ``write`` with each micro-batch and its name, which a replay repeats and no other stream uses."""
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def write_named(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write(batch, f"{stream}-{batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger.options())
+    return [writer.foreachBatch(write_named).queryName(name).start()]
 
 
 def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,17 +72,16 @@ def lines_stream(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.text(path)
 
 
-def relay_envelopes(lines: DataFrame, sink: str, rejects: str, checkpoint_root: str,
+def relay_envelopes(lines: DataFrame, sink: str | KafkaTopic, rejects: str | KafkaTopic, checkpoint_root: str,
                     trigger: Trigger = Trigger()) -> list[StreamingQuery]:
     """Relay JSON-object lines without transport fields; other lines go to rejects."""
-    relayed = lines.select(envelopes.drop_top_level_keys(F.col("value")).alias("value")).where(
-        F.col("value").isNotNull()
-    )
-    bad = lines.where(~envelopes.is_json_object(F.col("value")))
-    return [
-        _file_sink(relayed, sink, f"{checkpoint_root}/relay", trigger, "relay_envelopes"),
-        _file_sink(bad, rejects, f"{checkpoint_root}/relay_rejects", trigger, "relay_rejects"),
-    ]
+
+    def write(batch: DataFrame, name: str) -> None:
+        relayed = batch.select(envelopes.drop_top_level_keys(F.col("value")).alias("value"))
+        write_batch(relayed.where(F.col("value").isNotNull()), sink, name)
+        write_batch(batch.where(~envelopes.is_json_object(F.col("value"))), rejects, name)
+
+    return _batch_by_batch(lines, write, f"{checkpoint_root}/relay", trigger, "relay_envelopes")
 
 
 def scored_messages(records: DataFrame, model: FixedSentimentModel) -> DataFrame:
@@ -84,66 +95,54 @@ def scored_messages(records: DataFrame, model: FixedSentimentModel) -> DataFrame
     return verdicts.withColumn("value", value)
 
 
-def score(records: DataFrame, model: FixedSentimentModel, sink: str, rejects: str, checkpoint_root: str,
-          trigger: Trigger = Trigger()) -> list[StreamingQuery]:
+def score(records: DataFrame, model: FixedSentimentModel, sink: str | KafkaTopic, rejects: str | KafkaTopic,
+          checkpoint_root: str, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
     """Score raw records continuously; undecodable or textless records go to rejects.
 
-    The sink keeps the record position beside the published flat JSON
-    ``value``; ``publish_scored`` sends only the value to a Kafka topic.
+    A folder keeps the record position beside the published flat JSON
+    ``value``; a topic gets only the value.
     """
-    out = scored_messages(records, model)
-    bad = messages.rejected(records)
-    return [
-        _file_sink(out, sink, f"{checkpoint_root}/score", trigger, "score_stream"),
-        _file_sink(bad, rejects, f"{checkpoint_root}/score_rejects", trigger, "score_rejects"),
-    ]
-
 
-def publish_scored(records: DataFrame, model: FixedSentimentModel, brokers: str, topic: str,
-                   checkpoint: str) -> StreamingQuery:
-    """Publish scored messages as flat JSON values (no key) to a Kafka topic."""
-    from threadpulse.sources.topics import write_topic
+    def write(batch: DataFrame, name: str) -> None:
+        write_batch(scored_messages(batch, model), sink, name)
+        write_batch(messages.rejected(batch), rejects, name)
 
-    return write_topic(scored_messages(records, model), brokers, topic, checkpoint)
+    return _batch_by_batch(records, write, f"{checkpoint_root}/score", trigger, "score_stream")
 
 
-def index(records: DataFrame, store: str, rejects: str, checkpoint_root: str,
+def index(records: DataFrame, store: str, rejects: str | KafkaTopic, checkpoint_root: str,
           trigger: Trigger = Trigger()) -> list[StreamingQuery]:
-    """Append scored-topic records to the date-partitioned store; non-objects and ``{}`` go to rejects."""
-    rows = serving.scored_to_store(records)
-    bad = serving.scored_rejects(records)
-    return [
-        _file_sink(rows, store, f"{checkpoint_root}/index", trigger, "index_stream", partition_by=["document_date"]),
-        _file_sink(bad, rejects, f"{checkpoint_root}/index_rejects", trigger, "index_rejects"),
-    ]
+    """Append scored-topic records to the store's current version; non-objects and ``{}`` go to rejects."""
+
+    def write(batch: DataFrame, name: str) -> None:
+        append_documents(serving.scored_to_store(batch), store, name)
+        write_batch(serving.scored_rejects(batch), rejects, name)
+
+    return _batch_by_batch(records, write, f"{checkpoint_root}/index", trigger, "index_stream")
 
 
-def score_and_index(records: DataFrame, model: FixedSentimentModel, store: str, rejects: str,
+def score_and_index(records: DataFrame, model: FixedSentimentModel, store: str, rejects: str | KafkaTopic,
                     checkpoint_root: str, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
     """Raw topic straight to the store: decode, score, name polarity, parse time, write by date."""
-    rows = store_rows(records, model)
-    bad = messages.rejected(records)
-    return [
-        _file_sink(rows, store, f"{checkpoint_root}/store", trigger, "score_and_index",
-                   partition_by=["document_date"]),
-        _file_sink(bad, rejects, f"{checkpoint_root}/store_rejects", trigger, "score_and_index_rejects"),
-    ]
 
+    def write(batch: DataFrame, name: str) -> None:
+        append_documents(store_rows(batch, model), store, name)
+        write_batch(messages.rejected(batch), rejects, name)
 
-def collect(threads: DataFrame, target_lists: DataFrame, landing: str, quarantine: str, checkpoint_root: str,
-            trigger: Trigger = Trigger()) -> list[StreamingQuery]:
-    """Collect thread files as they arrive: valid envelopes to ``landing``, invalid ones to ``quarantine``.
+    return _batch_by_batch(records, write, f"{checkpoint_root}/store", trigger, "score_and_index")
 
-    The watch lists are a static table joined to the stream (left semi join,
-    no state).
-    """
-    docs = collected_documents(threads, target_lists)
-    valid = docs.where(F.col("status") == VALID).select("document_type", "document_id", "parent_document_id", "value")
-    invalid = docs.where(F.col("status") == QUARANTINED).drop("status")
-    return [
-        _file_sink(valid, landing, f"{checkpoint_root}/collect", trigger, "collect_threads"),
-        _file_sink(invalid, quarantine, f"{checkpoint_root}/collect_quarantine", trigger, "collect_quarantine"),
-    ]
+
+def collect(threads: DataFrame, target_lists: DataFrame, landing: str | KafkaTopic, quarantine: str | KafkaTopic,
+            checkpoint_root: str, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
+    """Collect thread files as they arrive: valid envelopes to ``landing``, invalid ones to ``quarantine``."""
+
+    def write(batch: DataFrame, name: str) -> None:
+        docs = collected_documents(batch, target_lists)
+        valid = docs.where(F.col("status") == VALID)
+        write_batch(valid.select("document_type", "document_id", "parent_document_id", "value"), landing, name)
+        write_batch(docs.where(F.col("status") == QUARANTINED).drop("status"), quarantine, name)
+
+    return _batch_by_batch(threads, write, f"{checkpoint_root}/collect", trigger, "collect_threads")
 
 
 def _changelog_writer(path: str):
@@ -225,7 +224,6 @@ __all__ = [
     "lines_stream",
     "relay_envelopes",
     "score",
-    "publish_scored",
     "index",
     "score_and_index",
     "collect",
