@@ -13,14 +13,14 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_scoring_is_a_projection_without_shuffle_or_python(spark):
+def test_scoring_runs_without_python_and_sends_no_text_with_the_tokens(spark):
     path = data_dir("sf0.01")
-    model = topics.fixed_model(spark, path)
-    scored = topics.scored_documents(read_table(spark, path, "raw_messages"), model)
+    scored = topics.scored_documents(read_table(spark, path, "raw_messages"), topics.fixed_model(spark, path))
     text = plan(scored)
-    assert "Exchange" not in text
-    assert "EvalPython" not in text and "ArrowEvalPython" not in text
-    assert text.count("from_json(") == 1
+    assert "EvalPython" not in text and "InArrow" not in text and "InPandas" not in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    tokens = scored._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [_text")[1]
+    assert "Project [_text" in tokens
 
 
 def test_message_is_parsed_once_even_when_filtered(spark):
