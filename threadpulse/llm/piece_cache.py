@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-MAX_WORDS = 500_000  # then the table starts anew; this bounds memory, not results
+MAX_WORDS = 250_000  # then the table starts anew; this bounds memory, not results
 
 
 class WordIds:

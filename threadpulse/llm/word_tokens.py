@@ -1,7 +1,7 @@
 """Encoding documents with a word-based BPE tokenizer through tables of distinct words.
 
 The library encodes slowly and texts repeat their words. So texts are gathered
-into segments of about 8 MB and split into words. Each distinct word of a segment
+into segments of about 2 MB and split into words. Each distinct word of a segment
 is encoded once, or taken from the words that the worker met before, and the ids
 are joined back to the documents by the words' positions. Nothing is shuffled.
 
@@ -23,7 +23,7 @@ from threadpulse.llm.piece_cache import WordIds
 from threadpulse.llm.tables import texts
 from threadpulse.llm.text_blocks import blocks
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 2 << 20
 
 
 @lru_cache(maxsize=2)
