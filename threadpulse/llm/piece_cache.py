@@ -7,18 +7,18 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-MAX_WORDS = 250_000  # then the table starts anew; this bounds memory, not results
+MAX_WORDS = 500_000  # then the table starts anew; this bounds memory, not results
 
 
 class WordIds:
     """Looks up the ids of words; a word that is not in the table is encoded first."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self._encode, self._known = encode, {}
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_words: int = MAX_WORDS):
+        self._encode, self._max_words, self._known = encode, max_words, {}
 
     def __call__(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word as a list of 32-bit integers."""
-        if len(self._known) > MAX_WORDS:
+        if len(self._known) > self._max_words:
             self._known.clear()
         keys, known = words.to_pylist(), self._known
         new = [w for w in dict.fromkeys(keys) if w not in known]

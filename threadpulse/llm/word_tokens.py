@@ -24,6 +24,7 @@ from threadpulse.llm.tables import texts
 from threadpulse.llm.text_blocks import blocks
 
 SEGMENT_BYTES = 2 << 20
+KNOWN_WORDS = 250_000  # of each worker's table
 
 
 @lru_cache(maxsize=2)
@@ -38,7 +39,10 @@ def _tokenizer(path: str) -> Tokenizer:
 
 @lru_cache(maxsize=2)
 def _word_ids(path: str) -> WordIds:
-    return WordIds(lambda words: [e.ids for e in _tokenizer(path).encode_batch_fast(words, add_special_tokens=False)])
+    def encode(words: list[str]) -> list[list[int]]:
+        return [e.ids for e in _tokenizer(path).encode_batch_fast(words, add_special_tokens=False)]
+
+    return WordIds(encode, KNOWN_WORDS)
 
 
 @lru_cache(maxsize=2)
