@@ -7,54 +7,62 @@ texts are cut there, and their ids are those of the parts in order.
 
 from __future__ import annotations
 
-import base64
 import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
+from tokenizers import Tokenizer
 
 from threadpulse.llm.piece_cache import WordIds
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 _UNEVEN = re.compile(r" \s|" + re.escape(END_OF_TEXT))
 
 
 @lru_cache(maxsize=2)
-def _encoding(rank_file: str) -> tiktoken.Encoding:
-    with open(rank_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={END_OF_TEXT: len(ranks)})
+def _tokenizer(path: str) -> Tokenizer:
+    loaded = Tokenizer.from_file(path)
+    loaded.no_truncation()
+    loaded.no_padding()
+    return loaded
 
 
 @lru_cache(maxsize=2)
-def _word_ids(rank_file: str) -> WordIds:
-    encode = _encoding(rank_file).encode_ordinary
-    return WordIds(lambda words: [encode(" " + w) for w in words])
+def _word_ids(path: str) -> WordIds:
+    tokenizer = _tokenizer(path)
+    end = tokenizer.token_to_id(END_OF_TEXT)
 
+    def encode(words: list[str]) -> list[np.ndarray]:
+        # One call for all words is faster. No token reaches across the end-of-text token between them.
+        # Words that hold it themselves stand in texts that are encoded as a whole, and need no ids here.
+        joined = END_OF_TEXT.join("" if END_OF_TEXT in w else " " + w for w in words)
+        ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        cuts = [-1, *np.flatnonzero(ids == end).tolist(), len(ids)]
+        return [ids[a + 1:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
-def encode_texts(rank_file: str, column: pa.Array) -> list[bytes]:
+    return WordIds(encode)
+
+
+def encode_texts(tokenizer_file: str, column: pa.Array) -> list[bytes]:
     """Little-endian 32-bit ids of each text.
 
     The string of the end-of-text token is that token. Texts that hold it, or
     white space after a space, are encoded as a whole.
     """
-    encoding = _encoding(rank_file)
+    tokenizer = _tokenizer(tokenizer_file)
     words = pc.split_pattern(column, " ")
     starts = words.offsets.to_numpy() - words.offsets[0].as_py()
     coded = words.flatten().dictionary_encode()
-    taken = _word_ids(rank_file)(coded.dictionary).take(coded.indices)
+    taken = _word_ids(tokenizer_file)(coded.dictionary).take(coded.indices)
     offsets, ids = taken.offsets.to_numpy(), taken.flatten().to_numpy()
     out = []
     for i, text in enumerate(column.to_pylist()):
         if _UNEVEN.search(text):
-            out.append(np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes())
+            out.append(np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes())
         else:
-            first = encoding.encode_ordinary(text.partition(" ")[0])
+            first = tokenizer.encode(text.partition(" ")[0], add_special_tokens=False).ids
             rest = ids[offsets[starts[i] + 1]:offsets[starts[i + 1]]]
             out.append(np.array(first, "<u4").tobytes() + rest.tobytes())
     return out

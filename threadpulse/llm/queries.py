@@ -88,5 +88,5 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents to token files, and list what a reader finds in them."""
     path = f"{new_run_dir(spark, 'token-files')}/tokens"
     token_files.write_token_files(
-        read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"), path)
+        read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), path)
     return token_files.read_token_files(spark, path)

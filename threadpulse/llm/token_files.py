@@ -39,15 +39,15 @@ _CHUNKS = ("part int, chunk long, doc_ids array<long>, offsets array<long>, n_to
            "frames binary, dictionary_hash string")
 
 
-def _encode(rank_file: str, block: pa.RecordBatch) -> list[bytes]:
-    return [ids + _END for ids in encode_texts(rank_file, block.column("text"))]
+def _encode(tokenizer_file: str, block: pa.RecordBatch) -> list[bytes]:
+    return [ids + _END for ids in encode_texts(tokenizer_file, block.column("text"))]
 
 
 def _in_one_row(numbers) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(numbers)], pa.array(numbers, pa.int64()))
 
 
-def train_dictionary(docs: DataFrame, rank_file: str, sample_docs: int = SAMPLE_DOCS) -> bytes:
+def train_dictionary(docs: DataFrame, tokenizer_file: str, sample_docs: int = SAMPLE_DOCS) -> bytes:
     """A zstandard dictionary for the ids of documents, from a sample of at most ``sample_docs`` of them.
 
     The hash of their ids picks the sample. A sample too small to train from
@@ -57,7 +57,7 @@ def train_dictionary(docs: DataFrame, rank_file: str, sample_docs: int = SAMPLE_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             # Dictionaries gain little from what stands far inside a document.
-            yield pa.RecordBatch.from_pydict({"ids": [ids[:16 << 10] for ids in _encode(rank_file, block)]})
+            yield pa.RecordBatch.from_pydict({"ids": [ids[:16 << 10] for ids in _encode(tokenizer_file, block)]})
 
     picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs).distinct()
     sample = texts(docs).join(picked, "doc_id").mapInArrow(encode, "ids binary")
@@ -72,14 +72,14 @@ def dictionary_hash(dictionary: bytes) -> str:
     return hashlib.sha256(dictionary).hexdigest()
 
 
-def write_token_files(docs: DataFrame, rank_file: str, path: str) -> None:
+def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     """Encode every document and write it to a new folder ``path``, in ascending order of ``doc_id``.
 
     Null texts count as empty ones, which have the end id alone. A row without
     an id comes first; rows with the same id stand in the order of their texts.
     """
     spark = docs.sparkSession
-    dictionary = train_dictionary(docs, rank_file)
+    dictionary = train_dictionary(docs, tokenizer_file)
     name = dictionary_hash(dictionary)
     spark.createDataFrame([(name, dictionary)], "hash string, dictionary binary").coalesce(1).write.parquet(
         f"{path}/dictionary")
@@ -88,7 +88,7 @@ def write_token_files(docs: DataFrame, rank_file: str, path: str) -> None:
         part = TaskContext.get().partitionId()
         compressor = zstandard.ZstdCompressor(3, dict_data=zstandard.ZstdCompressionDict(dictionary))
         for chunk, block in enumerate(blocks(batches, block_bytes=CHUNK_BYTES)):
-            encoded = _encode(rank_file, block)
+            encoded = _encode(tokenizer_file, block)
             frames = [compressor.compress(ids) for ids in encoded]
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "chunk": pa.array([chunk], pa.int64()),
