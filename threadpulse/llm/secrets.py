@@ -3,6 +3,7 @@
 Two models of character transitions, one of random strings and one of ordinary
 identifiers, are trained from labelled samples. A long token is taken for a
 secret if random strings explain it better by a clear log-likelihood ratio.
+Within other long tokens, such as paths, every stretch of 20 characters is judged alike.
 Everything runs as DataFrame operations. Positions are code points.
 """
 
@@ -118,6 +119,46 @@ def _spans(text: Column, pattern: tuple[str, int, int], order: int, kind: str) -
     return F.when(text.rlike(regex), F.aggregate(parts, start, step)["found"]).otherwise(none)
 
 
+def _random_spans(tokens: Column, ratios: list[float], threshold: float) -> Column:
+    """Spans of the tokens that look random as a whole, and of the random parts of all others.
+
+    A part consists of overlapping windows that look random, and reaches to the
+    next separators, so that no end of a secret stays outside.
+    """
+    table, width = F.array(*[F.lit(r) for r in ratios]), RANDOM_TOKEN[2]
+
+    def is_random(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0.0), lambda total, ratio: total + ratio) / F.size(part) >= threshold
+
+    def windows(s: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(s["ratios"]) + 1 - width)
+        return F.when(~is_random(s["ratios"]), F.filter(
+            starts, lambda i: is_random(F.slice(s["ratios"], i + 1, width - 1))))
+
+    def parts(s: Column) -> Column:
+        at, token = s["windows"], s["span"]["token"]
+        first = F.filter(at, lambda i, k: (k == 0) | (F.get(at, k - 1) < i - width))
+        last = F.filter(at, lambda i, k: (k == F.size(at) - 1) | (F.get(at, k + 1) > i + width))
+        return F.transform(F.arrays_zip(first.alias("first"), last.alias("last")), lambda part: to_span(
+            s["span"], part["first"] - word_length(F.reverse(F.substr(token, F.lit(1), part["first"]))),
+            part["last"] + width + word_length(F.substr(token, part["last"] + width + 1))))
+
+    def word_length(text: Column) -> Column:
+        return F.length(F.regexp_extract(text, "^[A-Za-z0-9]*", 0))
+
+    def to_span(span: Column, start: Column, end: Column) -> Column:
+        return F.struct((span["start"] + start).alias("start"), span["order"].alias("order"),
+                        (span["start"] + end).alias("end"), span["kind"].alias("kind"),
+                        F.substr(span["token"], start + 1, end - start).alias("token"))
+
+    # Each step reads the one before it through its variable, so nothing is computed twice.
+    scored = F.transform(tokens, lambda span: F.struct(span.alias("span"), F.transform(
+        _pairs(span["token"]), lambda pair: F.element_at(table, pair + 1)).alias("ratios")))
+    judged = F.transform(scored, lambda s: F.struct(s["span"].alias("span"), windows(s).alias("windows")))
+    return F.flatten(F.transform(judged, lambda s: F.when(s["windows"].isNull(), F.array(s["span"]))
+                                 .otherwise(F.array_distinct(parts(s)))))
+
+
 def _listed(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(F.array_sort(spans), lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
@@ -130,17 +171,12 @@ def _with_spans(docs: DataFrame, ratios: list[float], threshold: float) -> DataF
         {kind: _spans(text, pattern, i, kind) for i, (kind, pattern) in enumerate(KINDS.items())}
         | {"tokens": _spans(text, RANDOM_TOKEN, len(KINDS), "random")})
     rows = rows.withColumn("base", F.concat(*KINDS))
-    table = F.array(*[F.lit(r) for r in ratios])
-
-    def is_random(span: Column) -> Column:
-        pairs = _pairs(span["token"])
-        total = F.aggregate(pairs, F.lit(0.0), lambda s, pair: s + F.element_at(table, pair + 1))
-        return total / (F.length(span["token"]) - 1) >= threshold
 
     def apart(span: Column) -> Column:
         return ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
 
-    return rows.withColumn("found", F.concat("base", F.filter("tokens", lambda s: apart(s) & is_random(s))))
+    random = _random_spans(F.col("tokens"), ratios, threshold)
+    return rows.withColumn("found", F.concat("base", F.filter(random, apart)))
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) -> DataFrame:
