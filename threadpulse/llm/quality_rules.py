@@ -54,8 +54,7 @@ def _line_counts(words: Words) -> tuple[np.ndarray, np.ndarray]:
     ends = words.offsets[ends]
     after = np.searchsorted(breaks, starts)
     ends = np.minimum(ends, np.append(breaks, len(words.data))[after])
-    filled = np.concatenate(([0], np.cumsum(words.inside)))
-    full = filled[ends] > filled[starts]
+    full = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
     starts, ends = starts[full], ends[full]
     text = np.searchsorted(words.offsets, starts, side="right") - 1
     _, leads = _repeats(words.within(text, words.span_hash(starts, ends)))

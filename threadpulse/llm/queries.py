@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.llm import (
-    decontamination, near_duplicates, quality_grades, quality_rules, secrets, sharding, token_files, toxicity,
-    url_filter, word_tokens)
+    decontamination, near_duplicates, phrases, quality_grades, quality_rules, ranked_search, secrets, sharding,
+    similar_sets, token_files, toxicity, url_filter, word_tokens)
 from threadpulse.sources.files import read_table
 from threadpulse.sources.workspace import new_run_dir
 
@@ -90,3 +90,19 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(
         read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), path)
     return token_files.read_token_files(spark, path)
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return phrases.mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def similar_shingle_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of texts that share 90% of their three-word shingles."""
+    return similar_sets.similar_set_groups(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return ranked_search.search_documents(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

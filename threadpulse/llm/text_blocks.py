@@ -2,8 +2,8 @@
 
 Tasks receive Arrow batches. Each batch is cut into blocks of a few megabytes,
 and all words of a block are found and hashed in numpy at once, so no Python
-loop runs per word. A word is a maximal run of characters other than space,
-tab, line feed, vertical tab, form feed and carriage return.
+loop runs per word. Unless told otherwise, a word is a maximal run of characters
+other than space, tab, line feed, vertical tab, form feed and carriage return.
 """
 
 from __future__ import annotations
@@ -19,12 +19,24 @@ EMPTY = np.empty(0, dtype=np.uint64)
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_STRIDE = 1 << 20  # bytes that are coded at once, which bounds the tables of powers
+_KEPT_BYTES = 4 * _STRIDE  # larger blocks code their bytes anew for each kind of span, to save memory
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, size=256, dtype=np.uint64)
 
 
+def byte_table(*members: int | range) -> np.ndarray:
+    """Which of the 256 byte values are among the given ones."""
+    table = np.zeros(256, dtype=bool)
+    for member in members:
+        table[list(member) if isinstance(member, range) else member] = True
+    return table
+
+
+SPACE = byte_table(0x20, range(0x09, 0x0E))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes (a bijection)."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -32,44 +44,75 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up = np.full(size, _BASE, dtype=np.uint64)
-    down = np.full(size, _INVERSE, dtype=np.uint64)
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    up = np.full(_STRIDE, _BASE, dtype=np.uint64)
+    down = np.full(_STRIDE, _INVERSE, dtype=np.uint64)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
 class Words:
-    """The words of a block of texts: byte spans, owning text and 64-bit hash of each."""
+    """The words of a block of texts: byte spans, owning text and 64-bit hash of each.
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool):
+    ``outside`` says which byte values stand between words.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool, outside: np.ndarray = SPACE):
         self.data, self.offsets = data, offsets
         self.n_texts = len(offsets) - 1
-        inside = ~_SPACE[data]
-        edge = np.zeros(len(data) + 1, dtype=bool)
-        edge[offsets] = True
-        before = np.concatenate(([False], inside[:-1]))
-        after = np.concatenate((inside[1:], [False]))
-        self.starts = np.flatnonzero(inside & (~before | edge[:-1]))
-        self.ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
+        self.inside = inside = ~outside[data]
+        firsts, lasts = offsets[offsets < len(data)], offsets[offsets > 0] - 1
+        edge = inside.copy()
+        edge[1:] &= ~inside[:-1]
+        edge[firsts] = inside[firsts]
+        self.starts = np.flatnonzero(edge)
+        edge = inside.copy()
+        edge[:-1] &= ~inside[1:]
+        edge[lasts] = inside[lasts]
+        self.ends = np.flatnonzero(edge) + 1
+        del edge
         self.text = np.searchsorted(offsets, self.starts, side="right") - 1
         self.counts = np.bincount(self.text, minlength=self.n_texts)
         self.first = np.concatenate(([0], np.cumsum(self.counts)))
-        self.inside = inside
-        up, self._down = _powers(1 << max(22, int(len(data)).bit_length()))
-        codes = _CODES[_LOWER[data] if lower else data]
-        self._total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * up[: len(data)], dtype=np.uint64)))
+        self._codes = _CODES[_LOWER] if lower else _CODES
+        self._total = np.concatenate([t for _, t in self._totals()]) if len(data) <= _KEPT_BYTES else None
         self.hash = self.span_hash(self.starts, self.ends)
 
+    def _totals(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Per stride, its first position, and at each position the sum of the coded bytes before it."""
+        before, scale, (up, _) = 0, 1, _powers()
+        for start in range(0, len(self.data) + 1, _STRIDE):
+            coded = self._codes[self.data[start:start + _STRIDE]]
+            coded *= up[:len(coded)]
+            total = np.zeros(len(coded) + 1, np.uint64)
+            np.cumsum(coded, out=total[1:])
+            total *= np.uint64(scale)
+            total += np.uint64(before)
+            before, scale = int(total[-1]), scale * pow(_BASE, _STRIDE, 1 << 64) % (1 << 64)
+            yield start, total[:_STRIDE]
+
+    def _total_at(self, positions: np.ndarray) -> np.ndarray:
+        if self._total is not None:
+            return self._total[positions]
+        out, order = np.empty(len(positions), np.uint64), np.argsort(positions, kind="stable")
+        ordered = positions[order]
+        for start, total in self._totals():
+            low, high = np.searchsorted(ordered, (start, start + _STRIDE))
+            out[order[low:high]] = total[ordered[low:high] - start]
+        return out
+
     def span_hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of byte spans; equal bytes give equal hashes wherever they stand."""
-        return mix((self._total[ends] - self._total[starts]) * self._down[starts])
+        strides = np.array([pow(_INVERSE, k, 1 << 64) for k in range(0, len(self.data) + 1, _STRIDE)], np.uint64)
+        _, down = _powers()
+        sums = self._total_at(ends) - self._total_at(starts)
+        return mix(sums * down[starts % _STRIDE] * strides[starts // _STRIDE])
 
     def per_text(self, marked: np.ndarray) -> np.ndarray:
         """How many of the marked bytes each text has."""
-        total = np.concatenate(([0], np.cumsum(marked)))
-        return np.diff(total[self.offsets])
+        bounds = self.offsets.tolist()
+        return np.array([np.count_nonzero(marked[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)], np.int64)
 
     def within(self, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Hashes that are equal only within one text."""
@@ -125,8 +168,8 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
             at = end
 
 
-def words_of(block: pa.RecordBatch, text: str = "text", lower: bool = False) -> Words:
-    return Words(*text_buffer(block.column(text)), lower)
+def words_of(block: pa.RecordBatch, text: str = "text", lower: bool = False, outside: np.ndarray = SPACE) -> Words:
+    return Words(*text_buffer(block.column(text)), lower, outside)
 
 
 def per_block(make: Callable[[pa.RecordBatch], pa.RecordBatch], text: str = "text"):
