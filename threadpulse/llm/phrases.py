@@ -35,8 +35,8 @@ _BREAKS = byte_table(*b".,;:!?", range(0x0A, 0x0E))
 _OUTSIDE = _BREAKS | byte_table(0x20, 0x09)
 # codes: the group of each occurrence, as a place in ids; joined: whether the next occurrence directly follows.
 _OCCURRENCES = "block long, codes array<int>, joined array<boolean>, ids array<long>, counts array<long>"
-_WORDS = f"{_OCCURRENCES}, words array<string>, langs array<string>"
-_GROUPS = f"{_OCCURRENCES}, lefts array<long>, rights array<long>"
+_WORDS = "words array<string>, langs array<string>"
+_GROUPS = "lefts array<long>, rights array<long>"
 
 
 def _one_row(items, kind: pa.DataType | None = None) -> pa.ListArray:
@@ -74,40 +74,44 @@ def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(taken)]).cast(pa.string())
 
 
-def _longer_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each block's frequent occurrences with those that follow them."""
-    for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-        codes, joined, ids, kept = (
-            row.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("codes", "joined", "ids", "kept"))
-        frequent = np.zeros(len(ids), bool)
-        frequent[kept] = True
-        frequent = frequent[codes]
-        extended = np.append(joined[:-1] & frequent[:-1] & frequent[1:], False)
-        at = np.flatnonzero(extended)
-        pairs, codes, counts = np.unique(
-            codes[at].astype(np.int64) * len(ids) + codes[at + 1], return_inverse=True, return_counts=True)
-        left, right = ids[pairs // len(ids)], ids[pairs % len(ids)]
-        group = mix(mix(left.view(np.uint64)) + right.view(np.uint64))
-        yield pa.RecordBatch.from_pydict({
-            "block": row.column("block"), "codes": _one_row(codes, pa.int32()), "joined": _one_row(extended[at + 1]),
-            "ids": _one_row(group.view(np.int64)), "counts": _one_row(counts, pa.int64()),
-            "lefts": _one_row(left), "rights": _one_row(right)})
-
-
-def _frequent(occurrences: DataFrame, least: int, about: dict[str, str], name: str) -> tuple[DataFrame, DataFrame]:
-    """The groups that occur ``least`` times or more, and per block the places of its frequent groups.
-
-    ``about`` names what else is known of a group, and the column that lists it.
-    """
-    columns = {"id": "ids", "n": "counts", **about}
-    fields = F.arrays_zip(*[F.col(c).alias(k) for k, c in columns.items()])
-    found = occurrences.select("block", F.posexplode(fields).alias("code", "g")).select(
-        "block", "code", *[F.col(f"g.{k}").alias(k) for k in columns])
-    counted = found.groupBy("id", *about).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    frequent = saved(counted, f"frequent-{name}")
-    kept = (found.select("block", "code", "id").join(frequent.select("id"), "id", "left_semi")
-            .groupBy("block").agg(F.collect_list("code").alias("kept")))
-    return frequent, kept
+def _longer_occurrences(about: tuple[str, str]):
+    """Join each block's frequent occurrences with those that follow them, and tell once what each frequent group is."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            codes, joined = (row.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("codes", "joined"))
+            kept = row.column("kept").flatten()
+            code, group, total, told = (kept.field(c) for c in ("code", "id", "total", "told"))
+            ids = np.zeros(len(row.column(about[0]).flatten()), np.uint64)
+            frequent = np.zeros(len(ids), bool)
+            ids[code.to_numpy()], frequent[code.to_numpy()] = group.to_numpy().view(np.uint64), True
+            frequent = frequent[codes]
+            extended = np.append(joined[:-1] & frequent[:-1] & frequent[1:], False)
+            at = np.flatnonzero(extended)
+            pairs, longer, counts = np.unique(
+                codes[at].astype(np.int64) * len(ids) + codes[at + 1], return_inverse=True, return_counts=True)
+            left, right = ids[pairs // len(ids)], ids[pairs % len(ids)]
+            known = [group.filter(told), total.filter(told),
+                     *[row.column(c).flatten().take(code.filter(told)) for c in about]]
+            yield pa.RecordBatch.from_pydict({
+                "block": row.column("block"), "codes": _one_row(longer, pa.int32()), "joined": _one_row(extended[at + 1]),
+                "ids": _one_row(mix(mix(left) + right).view(np.int64)), "counts": _one_row(counts, pa.int64()),
+                "lefts": _one_row(left.view(np.int64)), "rights": _one_row(right.view(np.int64)),
+                "known": _one_row(known[0]), "totals": _one_row(known[1]),
+                "first_of": _one_row(known[2]), "second_of": _one_row(known[3])})
+
+    return join
+
+
+def _frequent(occurrences: DataFrame, least: int) -> DataFrame:
+    """Per block, its groups that occur ``least`` times or more in all; one block of each group is to tell about it."""
+    found = (occurrences.select("block", F.posexplode(F.arrays_zip("ids", "counts")).alias("code", "g"))
+             .select("block", "code", F.col("g.ids").alias("id"), F.col("g.counts").alias("n")).repartition("id"))
+    # Both sides of the join read the rows of this one shuffle.
+    counted = (found.groupBy("id").agg(F.sum("n").alias("total"), F.min("block").alias("first_block"))
+               .where(F.col("total") >= least))
+    place = F.struct("code", "id", "total", (F.col("block") == F.col("first_block")).alias("told"))
+    return found.join(counted.hint("shuffle_hash"), "id").groupBy("block").agg(F.collect_list(place).alias("kept"))
 
 
 def _with_parts(groups: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -144,19 +148,27 @@ def mine_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, best: int = BE
     one of their own, ``und``. Repeated rows count each time.
     """
     rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
-    occurrences = saved(rows.mapInArrow(_word_occurrences, _WORDS), "word-occurrences")
+    occurrences = saved(rows.mapInArrow(_word_occurrences, f"{_OCCURRENCES}, {_WORDS}"), "word-occurrences")
     pair = F.explode(F.arrays_zip(F.col("langs").alias("lang"), F.col("counts").alias("n"))).alias("w")
     totals = occurrences.select(pair).groupBy(F.col("w.lang").alias("lang")).agg(F.sum("w.n").alias("n_words"))
-    words, kept = _frequent(occurrences, least_count, {"lang": "langs", "phrase": "words"}, "words")
-    shorter = words.select("id", "lang", "n", "phrase", F.col("phrase").alias("last"),
-                           F.array("n").alias("heads"), F.array("n").alias("tails"))
-    levels = []
-    for size in range(2, LONGEST + 1):
-        occurrences = saved(occurrences.select("block", "codes", "joined", "ids").join(kept, "block")
-                            .mapInArrow(_longer_occurrences, _GROUPS), f"occurrences-{size}")
-        groups, kept = _frequent(occurrences, least_count, {"left": "lefts", "right": "rights"}, f"groups-{size}")
-        shorter = saved(_with_parts(groups, shorter), f"phrases-{size}")
-        levels.append(shorter)
+    levels, about, kind = [], ("words", "langs"), "string"
+    for size in range(1, LONGEST + 1):
+        schema = (f"{_OCCURRENCES}, {_GROUPS}, known array<long>, totals array<long>, "
+                  f"first_of array<{kind}>, second_of array<{kind}>")
+        occurrences = saved(occurrences.select("block", "codes", "joined", *about)
+                            .join(_frequent(occurrences, least_count), "block")
+                            .mapInArrow(_longer_occurrences(about), schema), f"occurrences-{size + 1}")
+        known = (occurrences.select(F.explode(F.arrays_zip("known", "totals", "first_of", "second_of")).alias("g"))
+                 .select(F.col("g.known").alias("id"), F.col("g.totals").alias("n"), "g.first_of", "g.second_of"))
+        if size == 1:
+            levels.append(known.select(
+                "id", F.col("second_of").alias("lang"), "n", F.col("first_of").alias("phrase"),
+                F.col("first_of").alias("last"), F.array("n").alias("heads"), F.array("n").alias("tails")))
+        else:
+            groups = known.withColumnsRenamed({"first_of": "left", "second_of": "right"})
+            levels.append(saved(_with_parts(groups, levels[-1]), f"phrases-{size}"))
+        about, kind = ("lefts", "rights"), "bigint"
+    levels = levels[1:]
     candidates = None
     for size, level in enumerate(levels, 2):
         if size < LONGEST:
