@@ -12,6 +12,7 @@ from threadpulse.functions.labels import name_polarity
 from threadpulse.functions.times import parse_strict_time, utc_hour
 from threadpulse.operators import serving
 from threadpulse.plans import topics
+from threadpulse.sources.marks import read_marked
 from threadpulse.sources.topics import kafka_sink_options, kafka_source_options
 from threadpulse.streaming import jobs, tables
 
@@ -66,15 +67,15 @@ def test_restart_continues_without_repeats_and_survives_bad_messages(spark):
     second = records.where(~early)
     first.write.parquet(landing, mode="append")
     jobs.await_all(jobs.score(jobs.topic_stream(spark, landing), model, sink, rejects, ckpt))
-    after_first = spark.read.parquet(sink).count()
+    after_first = read_marked(spark, sink).count()
     second.write.parquet(landing, mode="append")
     jobs.await_all(jobs.score(jobs.topic_stream(spark, landing), model, sink, rejects, ckpt))
-    out = spark.read.parquet(sink)
+    out = read_marked(spark, sink)
     batch = topics.scored_documents(records, model)
     assert Counter((r["partition"], r["offset"]) for r in out.collect()) == Counter(
         (r["partition"], r["offset"]) for r in batch.collect())
     assert after_first == topics.scored_documents(records.where(early), model).count()
-    assert spark.read.parquet(rejects).where("partition = 9").count() == 4
+    assert read_marked(spark, rejects).where("partition = 9").count() == 4
 
 
 def test_relay_rejects_lines_that_are_not_objects(spark):
@@ -86,9 +87,9 @@ def test_relay_rejects_lines_that_are_not_objects(spark):
     jobs.await_all(jobs.relay_envelopes(jobs.lines_stream(spark, landing), f"{run}/out", f"{run}/rejects", f"{run}/c"))
     import json
 
-    relayed = sorted(json.dumps(json.loads(r["value"]), sort_keys=True) for r in spark.read.parquet(f"{run}/out").collect())
+    relayed = sorted(json.dumps(json.loads(r["value"]), sort_keys=True) for r in read_marked(spark, f"{run}/out").collect())
     assert relayed == sorted([json.dumps({"data": {"a": 1}}), json.dumps({"data": None})])
-    assert spark.read.parquet(f"{run}/rejects").count() == 2
+    assert read_marked(spark, f"{run}/rejects").count() == 2
 
 
 def test_kafka_options():
@@ -116,7 +117,8 @@ def test_live_counts_resume_from_checkpoint(spark):
 
 def test_generic_stream_reader_and_writer_round_trip(spark):
     from threadpulse.sources.files import read_threads
-    from threadpulse.sources.topics import read_stream, write_stream
+    from threadpulse.sources.marks import read_marked
+from threadpulse.sources.topics import read_stream, write_stream
 
     run = tempfile.mkdtemp(prefix="generic-")
     path = data_dir("sf0.001")
@@ -141,7 +143,7 @@ def test_streams_score_with_a_vocabulary_of_any_size(spark, tmp_path):
     jobs.await_all(jobs.score(jobs.topic_stream(spark, f"{tmp_path}/raw"), model, f"{tmp_path}/scored",
                               f"{tmp_path}/rejects", f"{tmp_path}/checkpoint"))
     columns = [*schemas.SCORER_FIELDS, "polarity"]
-    assert spark_rows(spark.read.parquet(f"{tmp_path}/scored").select(*columns)) == spark_rows(
+    assert spark_rows(read_marked(spark, f"{tmp_path}/scored").select(*columns)) == spark_rows(
         topics.score_documents(spark, path).select(*columns))
 
 

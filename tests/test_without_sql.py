@@ -208,9 +208,9 @@ def test_backfill_rerun_replaces_rather_than_adds(spark):
     second = topics.backfill_serving_table(spark, path, f"{run}/store", f"{run}/rejects")
     assert bf_counter(second) == once
     rejected = topics.reject_report(spark, path).agg(F.sum("records")).first()[0] or 0
-    from threadpulse.sources.versions import read_current
+    from threadpulse.sources.marks import read_marked
 
-    assert read_current(spark, f"{run}/rejects").count() == rejected
+    assert read_marked(spark, f"{run}/rejects").count() == rejected
 
 
 def bf_counter(df):

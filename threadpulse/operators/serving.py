@@ -1,6 +1,6 @@
 """Scored messages to store rows, and maintenance of the store.
 
-Per-record conversions are projections. ``upsert_documents`` and the
+Per-record conversions are projections. ``latest_updates`` and the
 deduplication operators group by document id or by whole rows.
 """
 
@@ -56,25 +56,16 @@ def scored_rejects(records: DataFrame) -> DataFrame:
     return checked.where(bad).drop("_m")
 
 
-def upsert_documents(store: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge updates into the store by document id.
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """Per document id the store row with the greatest (timestamp, partition, offset); null ids have none.
 
-    Per document id the update with the greatest (timestamp, partition,
-    offset) wins; it replaces every stored row with that id. Stored rows whose
-    id has no update (null ids included) stay as they are, duplicates kept.
-    ``max`` over a struct picks the winner with partial aggregation, so a
-    document updated many times is reduced map-side. Re-running the merge
-    with the same updates changes nothing.
+    ``max`` over a struct picks it with partial aggregation, so a document
+    updated many times is reduced map-side.
     """
-    winners = (
-        updates.where(F.col("document_id").isNotNull())
-        .groupBy("document_id")
-        .agg(F.max(F.struct("timestamp", "partition", "offset", *[c for c in schemas.SERVING_COLUMNS if c != "document_id"])).alias("w"))
-        .select("document_id", *[F.col("w." + c).alias(c) for c in schemas.SERVING_COLUMNS if c != "document_id"])
-        .select(*schemas.SERVING_COLUMNS)
-    )
-    kept = store.join(winners.select("document_id"), "document_id", "left_anti").select(*schemas.SERVING_COLUMNS)
-    return kept.unionByName(winners)
+    rest = [c for c in schemas.SERVING_COLUMNS if c != "document_id"]
+    latest = F.max(F.struct("timestamp", "partition", "offset", *rest)).alias("w")
+    return (updates.where(F.col("document_id").isNotNull()).groupBy("document_id").agg(latest)
+            .select("document_id", *[F.col("w." + c).alias(c) for c in rest]).select(*schemas.SERVING_COLUMNS))
 
 
 def deduplicate_documents(store: DataFrame) -> DataFrame:
@@ -83,16 +74,14 @@ def deduplicate_documents(store: DataFrame) -> DataFrame:
 
 
 def duplicate_documents_report(store: DataFrame) -> DataFrame:
-    """Document ids stored more than once: copies, distinct rows, distinct polarities."""
-    row = F.struct(*schemas.SERVING_COLUMNS)
-    return (
-        store.where(F.col("document_id").isNotNull())
-        .groupBy("document_id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(row).alias("distinct_rows"),
-            F.count_distinct("polarity").alias("polarities"),
-        )
-        .where(F.col("copies") >= 2)
-        .withColumn("conflicting", F.col("polarities") > 1)
-    )
+    """Document ids stored more than once: copies, distinct rows, distinct polarities.
+
+    Ids are counted first, so only rows of repeated ids are compared as a whole.
+    """
+    repeated = (store.where(F.col("document_id").isNotNull()).groupBy("document_id")
+                .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2))
+    rows = store.join(repeated.select("document_id"), "document_id", "left_semi")
+    compared = rows.groupBy("document_id").agg(
+        F.count_distinct(F.struct(*schemas.SERVING_COLUMNS)).alias("distinct_rows"),
+        F.count_distinct("polarity").alias("polarities"))
+    return repeated.join(compared, "document_id").withColumn("conflicting", F.col("polarities") > 1)

@@ -13,18 +13,18 @@ from threadpulse.operators.analytics import delay_by_day, delay_quantiles
 from threadpulse.operators.sentiment import FixedSentimentModel, load_fixed_model
 from threadpulse.plans.model_sql import FIXED_MODEL_SCORING, NAMED_POLARITY, RAW_DECODED, SCORED_DECODED, STRICT_TIME
 from threadpulse.sources.files import read_table
-from threadpulse.sources.store import read_documents, replace_documents
-from threadpulse.sources.versions import write_version
+from threadpulse.sources.marks import current_state, write_marked
+from threadpulse.sources.store import append_documents, merge_documents, read_documents, replace_documents
 from threadpulse.sources.workspace import new_run_dir
 
 
 def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed raw topic, spread over all cores when it is a single split."""
+    """The landed raw topic."""
     return read_table(spark, tables_dir, "raw_messages")
 
 
 def scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed scored topic, spread like the raw topic."""
+    """The landed scored topic."""
     return read_table(spark, tables_dir, "scored_messages")
 
 
@@ -149,10 +149,10 @@ def rejected_records(records: DataFrame) -> DataFrame:
 def rebuild_store(records: DataFrame, model: FixedSentimentModel, store_path: str, rejects_path: str) -> None:
     """Replace the store at ``store_path`` with all raw records scored; rejects go to ``rejects_path``.
 
-    Both are published as new versions, so a rerun over the same records
-    leaves the same current tables and nothing earlier is deleted.
+    A rerun over the same records leaves the same current tables, and nothing
+    earlier is deleted.
     """
-    write_version(rejected_records(records), rejects_path)
+    write_marked(rejected_records(records), rejects_path, removed=current_state(records.sparkSession, rejects_path).parts)
     replace_documents(store_rows(records, model), store_path)
 
 
@@ -166,11 +166,16 @@ def backfill_serving_table(spark, tables_dir, store_path: str | None = None, rej
 
 
 def upsert_serving_documents(spark, tables_dir, output: str | None = None) -> DataFrame:
-    """Merge conformed scored messages into the store by document id; write and read back."""
-    updates = serving.scored_to_store(scored(spark, tables_dir), keep=("timestamp", "partition", "offset"))
-    merged = serving.upsert_documents(read_table(spark, tables_dir, "indexed_documents"), updates)
+    """Merge conformed scored messages into the store by document id; write and read back.
+
+    The store at ``output`` begins with the indexed documents unless it holds some. Only days with
+    rescored documents are written anew.
+    """
     output = output or new_run_dir(spark, "upserted-store")
-    replace_documents(merged, output)
+    append_documents(read_table(spark, tables_dir, "indexed_documents"), output, "indexed-documents")
+    latest = serving.latest_updates(
+        serving.scored_to_store(scored(spark, tables_dir), keep=("timestamp", "partition", "offset")))
+    merge_documents(latest, latest.select("document_id"), output)
     return read_documents(spark, output)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from threadpulse import schemas
 from threadpulse.operators.sentiment import load_fixed_model
 from threadpulse.sources.files import read_table
+from threadpulse.sources.marks import read_marked
 from threadpulse.sources.store import read_documents
 from threadpulse.sources.workspace import new_run_dir
 from threadpulse.streaming import jobs
@@ -32,7 +33,7 @@ def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "score-stream")
     records = jobs.topic_stream(spark, table_files(tables_dir, "raw_messages"))
     jobs.await_all(jobs.score(records, _model(spark, tables_dir), f"{run}/scored", f"{run}/rejects", f"{run}/_checkpoints"))
-    out = spark.read.parquet(f"{run}/scored")
+    out = read_marked(spark, f"{run}/scored")
     return out.select(*schemas.SCORER_FIELDS, "polarity")
 
 
@@ -79,6 +80,8 @@ def _latest_or_empty(spark: SparkSession, changelog: str, keys: list[str], schem
     names = [f.split()[0] for f in schema.split(",")]
     try:
         out = jobs.latest_counts(spark, changelog, keys)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
     return out.select(*[F.col(n) for n in names])
