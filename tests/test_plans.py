@@ -27,7 +27,17 @@ def test_message_is_parsed_once_even_when_filtered(spark):
     path = data_dir("sf0.01")
     decoded = messages.decode_documents(read_table(spark, path, "raw_messages"), schemas.SCORER_FIELDS)
     filtered = decoded.where(F.col("document_text").isNotNull() & (F.col("document_type") == "comment"))
-    assert plan(filtered).count("from_json(") == 1
+    # One parse decodes the fields, the other only looks for the object's end.
+    assert plan(filtered).count("from_json(ArrayType") == plan(filtered).count("from_json(StructField(v,StructType()") == 1
+    assert plan(filtered).count("from_json(") == 2
+
+
+def test_scoring_reads_and_parses_each_record_once(spark, monkeypatch):
+    path, written = data_dir("sf0.01"), []
+    monkeypatch.setattr(topics, "written", lambda df, name: written.append(plan(df)) or df.sparkSession.createDataFrame([], df.schema))
+    text = plan(topics.scored_documents(read_table(spark, path, "raw_messages"), topics.fixed_model(spark, path)))
+    assert "from_json(" not in text and "raw_messages" not in text
+    assert [w.count("from_json(ArrayType") for w in written] == [w.count("FileScan") for w in written] == [1]
 
 
 def test_time_range_filter_reaches_the_scan(spark):

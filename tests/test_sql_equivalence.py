@@ -52,6 +52,8 @@ CASES = {
     "parse_targets": (collection.parse_targets, collection.PARSE_TARGETS_SQL),
     "missing_targets": (collection.missing_targets, collection.MISSING_TARGETS_SQL),
     "thread_sizes": (collection.thread_sizes, collection.THREAD_SIZES_SQL),
+    "post_engagement": (collection.post_engagement, collection.POST_ENGAGEMENT_SQL),
+    "model_vocabulary_coverage": (topics.model_vocabulary_coverage, topics.MODEL_VOCABULARY_COVERAGE_SQL),
     "score_collected_threads": (collection.score_collected_threads, collection.SCORE_COLLECTED_THREADS_SQL),
     "cast_label": (modeling.cast_label, modeling.CAST_LABEL_SQL),
     "tokenize": (modeling.tokenize, modeling.TOKENIZE_SQL),

@@ -1,8 +1,8 @@
 """JSON envelopes of the raw and scored topics.
 
-Decoding uses ``from_json`` with an explicit schema (one parse per record);
-generic re-encoding of arbitrary objects uses the VARIANT type so nested keys
-and JSON nulls survive untouched.
+Decoding uses ``from_json`` with an explicit schema; generic re-encoding of
+arbitrary objects uses the VARIANT type so nested keys and JSON nulls survive
+untouched. Only whole objects count: text before or behind one makes it malformed.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from threadpulse import schemas
 
 TRANSPORT_FIELDS = ("host", "port", "@timestamp", "@version")
 
-_OBJECT_START = r"^[ \t\r\n]*\{"
+_ANY_OBJECT = T.MapType(T.StringType(), T.VariantType())
 
 
 def utf8_text(value: Column) -> Column:
@@ -24,15 +24,18 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def _only_object(text: Column, schema) -> Column:
+def _only_object(text: Column, kind: T.DataType) -> Column:
     """The text decoded as one JSON object; null if it is anything else.
 
-    Read as the only element of an array, text behind an object or a second
-    object is an error, which the parser overlooks otherwise.
+    The parser overlooks text behind a value. So the object is read as the only
+    element of an array, where a second value or other text is an error, and the
+    text must also be whole as the value of a key, where a stray ``]`` is one.
     """
-    decoded = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    options = {"allowSingleQuotes": "false"}
+    decoded = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind), options)
+    whole = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v struct<>", options)["v"].isNotNull()
     # An array of one names the result, so that the text is parsed once.
-    return F.get(F.transform(F.array(decoded), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0)))), F.lit(0))
+    return F.get(F.transform(F.array(decoded), lambda a: F.when((F.size(a) == 1) & whole, F.get(a, F.lit(0)))), F.lit(0))
 
 
 def decode_envelope(value: Column, data_schema=schemas.ENVELOPE_DATA) -> Column:
@@ -46,25 +49,9 @@ def decode_envelope(value: Column, data_schema=schemas.ENVELOPE_DATA) -> Column:
     return _only_object(utf8_text(value), envelope).getField("data")
 
 
-CORRUPT = "_corrupt_record"
-
-
-def decode_flat(value: Column, schema=schemas.SCORED_MESSAGE) -> Column:
-    """A flat JSON value decoded with ``schema`` plus a corrupt-record field.
-
-    The struct is null for a null or empty value; for text that is not a JSON
-    object (malformed, truncated, an array or a scalar) its ``_corrupt_record``
-    field holds the text. Test with ``is_decoded_object``.
-    """
-    from pyspark.sql import types as T
-
-    full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(utf8_text(value), full, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-
-
-def is_decoded_object(decoded: Column) -> Column:
-    """True when a ``decode_flat`` result came from a JSON object."""
-    return F.coalesce(decoded.isNotNull() & decoded.getField(CORRUPT).isNull(), F.lit(False))
+def decode_flat(value: Column, schema: T.StructType = schemas.SCORED_MESSAGE) -> Column:
+    """A flat JSON value decoded with ``schema``; null unless it is one JSON object in UTF-8."""
+    return _only_object(utf8_text(value), schema)
 
 
 def evaluate_once(df, keep, **exprs):
@@ -79,22 +66,18 @@ def evaluate_once(df, keep, **exprs):
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as JSON and is an object."""
-    return F.coalesce(
-        F.regexp_like(text, F.lit(_OBJECT_START)) & F.try_parse_json(text).isNotNull(),
-        F.lit(False),
-    )
+    """True when the text is one JSON object and nothing else."""
+    return _only_object(text, T.StructType([])).isNotNull()
 
 
 def drop_top_level_keys(text: Column, keys=TRANSPORT_FIELDS) -> Column:
     """Re-encode a JSON object without the given top-level keys.
 
-    Everything else is kept, including nested keys of the same names and JSON
-    nulls. Null when the text is not a JSON object.
+    Everything else is kept, including repeated keys, nested keys of the same
+    names and JSON nulls. Null when the text is not one JSON object.
     """
-    as_map = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
-    kept = F.map_filter(as_map, lambda k, v: ~k.isin(list(keys)))
-    return F.when(F.regexp_like(text, F.lit(_OBJECT_START)), F.to_json(kept))
+    kept = F.map_filter(_only_object(text, _ANY_OBJECT), lambda k, v: ~k.isin(list(keys)))
+    return F.to_json(kept)
 
 
 def encode_envelope(data: Column) -> Column:

@@ -58,15 +58,28 @@ def drop_transport_fields(records: DataFrame, fields=envelopes.TRANSPORT_FIELDS,
     return out.where(F.col("value").isNotNull())
 
 
+def _reason(data) -> F.Column:
+    return F.when(data.isNull(), F.lit(UNDECODABLE)).when(data.getField("document_text").isNull(), F.lit(NO_TEXT))
+
+
 def reject_reason(value_col: str = "value"):
     """Why the scorer rejects a record: undecodable envelope, missing text, or null if accepted."""
     from pyspark.sql import types as T
 
     schema = T.StructType([schemas.ENVELOPE_DATA["document_text"]])
-    data = envelopes.decode_envelope(F.col(value_col), schema)
-    return F.when(data.isNull(), F.lit(UNDECODABLE)).when(
-        data.getField("document_text").isNull(), F.lit(NO_TEXT)
-    )
+    return _reason(envelopes.decode_envelope(F.col(value_col), schema))
+
+
+def decode_and_judge(records: DataFrame) -> DataFrame:
+    """Records with the seven scorer fields and their ``reason``; only rejected ones keep their ``value``."""
+    from pyspark.sql import types as T
+
+    schema = T.StructType([schemas.ENVELOPE_DATA[f] for f in schemas.SCORER_FIELDS])
+    decoded = envelopes.evaluate_once(records, records.columns, _data=envelopes.decode_envelope(F.col("value"), schema))
+    judged = decoded.withColumn("reason", _reason(F.col("_data")))
+    kept = F.when(F.col("reason").isNotNull(), F.col("value"))
+    return judged.withColumn("value", kept).select(
+        *records.columns, *[F.col("_data").getField(f).alias(f) for f in schemas.SCORER_FIELDS], "reason")
 
 
 def with_reject_reason(records: DataFrame) -> DataFrame:

@@ -32,11 +32,14 @@ from threadpulse.functions.text import model_terms
 EMBEDDING_WIDTH = 100
 
 
-def _with_token_mean(df: DataFrame, text_col: str, words: DataFrame, mean: Column, name: str) -> DataFrame:
-    """Add ``name``: ``mean`` aggregated over a text's tokens joined to ``words``; null without tokens."""
+def with_token_aggregate(df: DataFrame, text_col: str, words: DataFrame, over: Column, name: str) -> DataFrame:
+    """Add ``name``: ``over`` aggregated over a text's tokens joined to ``words``; null without tokens.
+
+    ``df`` is read twice, for the tokens and for the rows themselves. Where that repeats much work, write it first.
+    """
     rows = df.withColumn("_digest", F.unhex(F.sha2(F.col(text_col), 256)))
     tokens = rows.select(F.col("_digest").alias("_text"), F.explode(model_terms(F.col(text_col))).alias("word"))
-    means = tokens.join(words, "word", "left").groupBy("_text").agg(mean.alias(name))
+    means = tokens.join(words, "word", "left").groupBy("_text").agg(over.alias(name))
     return rows.join(means, F.col("_digest") == F.col("_text"), "left").select(*df.columns, name)
 
 
@@ -64,7 +67,7 @@ class FixedSentimentModel:
         Rows with null text are dropped here; callers route them to rejects first.
         """
         mean = F.avg(F.coalesce("score", F.lit(0.0)))
-        means = _with_token_mean(df.where(F.col(text_col).isNotNull()), text_col, self.word_scores(), mean, "_mean")
+        means = with_token_aggregate(df.where(F.col(text_col).isNotNull()), text_col, self.word_scores(), mean, "_mean")
         margin = F.lit(float(self.intercept)) + F.coalesce("_mean", F.lit(0.0))
         scored = means.withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).drop("_mean")
         positive = F.col("probability") > F.lit(float(self.threshold))
@@ -100,5 +103,23 @@ def embed_texts(df: DataFrame, vectors: DataFrame, text_col: str = "text", width
     zeros = F.array_repeat(F.lit(0.0), width)
     words = vectors.where(F.col("word").isNotNull()).select("word", F.col("vector").cast("array<double>").alias("vector"))
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.coalesce("vector", zeros))))
-    means = _with_token_mean(df, text_col, words, mean, "features")
+    means = with_token_aggregate(df, text_col, words, mean, "features")
     return means.withColumn("features", F.coalesce("features", zeros))
+
+
+def vocabulary_coverage(df: DataFrame, word_vectors: DataFrame, key: str, text_col: str = "document_text") -> DataFrame:
+    """Per ``key``, how many tokens of the texts have a word vector, and ``blind_documents`` where none has.
+
+    A blind document is labelled by the model's intercept alone. Texts must not be null.
+    """
+    words = word_vectors.select("word", F.lit(1).alias("known"))
+    count = F.struct(F.count(F.lit(1)).alias("tokens"), F.count("known").alias("known"))
+    counted = with_token_aggregate(df, text_col, words, count, "_count")
+    # Equal texts are counted together there, so a row's part follows from its own number of tokens.
+    own = counted.withColumn("_tokens", F.size(model_terms(F.col(text_col))).cast("bigint"))
+    tokens, known = F.col("_tokens"), F.coalesce(F.expr("_tokens * _count.known div _count.tokens"), F.lit(0))
+    totals = own.groupBy(key).agg(
+        F.count(F.lit(1)).alias("documents"), F.sum(tokens).alias("tokens"), F.sum(known).alias("known_tokens"),
+        F.count_if(known == 0).cast("bigint").alias("blind_documents"))
+    share = F.when(F.col("tokens") > 0, F.col("known_tokens") / F.col("tokens"))
+    return totals.select(key, "documents", "tokens", "known_tokens", share.alias("known_share"), "blind_documents")

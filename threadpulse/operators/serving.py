@@ -20,7 +20,7 @@ STRING_FIELDS = ["document_type", "document_id", "parent_document_id", "user_id"
 def decode_scored(records: DataFrame, keep=("partition", "offset")) -> DataFrame:
     """Flat scored messages decoded to strings; records whose value is not a JSON object are left out."""
     decoded = envelopes.evaluate_once(records, keep, _m=envelopes.decode_flat(F.col("value"), schemas.SCORED_MESSAGE))
-    objects = decoded.where(envelopes.is_decoded_object(F.col("_m")))
+    objects = decoded.where(F.col("_m").isNotNull())
     return objects.select(*keep, *[F.col("_m").getField(f).alias(f) for f in schemas.SCORED_MESSAGE.fieldNames()])
 
 
@@ -52,7 +52,7 @@ def scored_rejects(records: DataFrame) -> DataFrame:
     checked = envelopes.evaluate_once(
         records, records.columns, _m=envelopes.decode_flat(F.col("value"), schemas.SCORED_MESSAGE)
     )
-    bad = ~envelopes.is_decoded_object(F.col("_m")) | F.coalesce(is_empty_object(records), F.lit(False))
+    bad = F.col("_m").isNull() | F.coalesce(is_empty_object(records), F.lit(False))
     return checked.where(bad).drop("_m")
 
 

@@ -197,3 +197,51 @@ def thread_sizes(threads: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("kind") == "reply", F.col("item_id"))).alias("replies"),
         F.count_distinct(F.col("person")).alias("commenters"),
     )
+
+
+def changed_documents(docs: DataFrame, complete: DataFrame, store: DataFrame) -> DataFrame:
+    """Ids by which the store differs from exported documents: ``document_id`` and ``change``.
+
+    ``docs`` are validated documents. A document is ``added`` if a valid copy is exported and no row stored,
+    and ``changed`` if no stored row has the text of a valid copy. It is ``removed`` if it is stored below a
+    post of ``complete`` (post_id), whose comments were exported in full, and no copy of it is exported.
+    Repeats make no difference, and rows without an id are passed over.
+    """
+    exported = docs.where(F.col("document_id").isNotNull())
+    ids = exported.select("document_id").distinct()
+    valid = exported.where(F.size("errors") == 0).select(
+        "document_id", "document_text", F.lit(True).alias("valid"), F.lit(False).alias("stored"))
+    held = store.select("document_id", "document_text").join(ids, "document_id", "left_semi").select(
+        "document_id", "document_text", F.lit(False).alias("valid"), F.lit(True).alias("stored"))
+    texts = valid.union(held).groupBy("document_id", "document_text").agg(
+        F.max("valid").alias("valid"), F.max("stored").alias("stored"))
+    compared = texts.groupBy("document_id").agg(
+        F.max("valid").alias("valid"), F.max("stored").alias("stored"),
+        F.max(F.col("valid") & F.col("stored")).alias("same"))
+    change = F.when(F.col("stored"), F.lit("changed")).otherwise(F.lit("added"))
+    fresh = compared.where("valid and not same").select("document_id", change.alias("change"))
+    below = store.join(complete.select(F.col("post_id").alias("parent_document_id")), "parent_document_id", "left_semi")
+    removed = (below.where(F.col("document_id").isNotNull()).select("document_id").distinct()
+               .join(ids, "document_id", "left_anti").withColumn("change", F.lit("removed")))
+    return fresh.union(removed)
+
+
+def distinct_comments(threads: DataFrame) -> DataFrame:
+    """Top-level comments with text: ``post_id``, ``comment_id`` and ``comment_text``, each once over all exports."""
+    comments = threads.where(F.col("post_id").isNotNull()).select("post_id", F.inline("comments_full"))
+    return comments.where(F.col("comment_text").isNotNull()).select("post_id", "comment_id", "comment_text").distinct()
+
+
+def share_count(shares: Column) -> Column:
+    """``1234`` or ``1,2K`` (thousands) as a number; null for anything else."""
+    whole, tenths = (F.regexp_extract(shares, r"^([0-9]+)(?:,([0-9]))?K\z", k) for k in (1, 2))
+    thousands = whole.try_cast("bigint") * 1000 + F.coalesce(tenths.try_cast("bigint"), F.lit(0)) * 100
+    return F.when(F.regexp_like(shares, F.lit(r"^[0-9]+\z")), shares.try_cast("bigint")).otherwise(thousands)
+
+
+def post_response(threads: DataFrame) -> DataFrame:
+    """Per post the greatest sum of reactions and number of shares of its exports; nulls are ignored."""
+    reactions = F.aggregate(F.map_values("reactions"), F.lit(0).cast("bigint"), lambda total, n: total + F.coalesce(n, F.lit(0)))
+    exports = threads.where(F.col("post_id").isNotNull()).select(
+        "post_id", reactions.alias("reactions"), share_count(F.col("shares")).alias("shares"))
+    return exports.groupBy("post_id").agg(F.max("reactions").alias("reactions"), F.max("shares").alias("shares"))

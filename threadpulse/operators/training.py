@@ -81,6 +81,50 @@ def fit_word_vectors(training: DataFrame, **params) -> DataFrame:
     return Pipeline(stages=stages).fit(training.select("text")).stages[2].getVectors()
 
 
+def with_fold(rows: DataFrame, folds: int = 5, text_col: str = "text") -> DataFrame:
+    """Add ``fold``, 1 to ``folds``: a rerun deals alike, and all rows of one text share a fold.
+
+    Distinct texts are put into many small buckets by their hash, and each fold takes a run of
+    buckets with its share of the texts.
+    """
+    bucket = F.pmod(F.xxhash64(text_col), F.lit(200 * folds))
+    sizes = dict(rows.select(text_col).distinct().groupBy(bucket.alias("bucket")).count().collect())
+    total, before, fold_of = sum(sizes.values()), 0, {}
+    for number in sorted(sizes):
+        fold_of[number] = before * folds // total + 1
+        before += sizes[number]
+    dealt = F.lit(folds)
+    for fold in range(folds - 1, 0, -1):
+        last = max((n for n, f in fold_of.items() if f <= fold), default=-1)
+        dealt = F.when(bucket <= last, F.lit(fold)).otherwise(dealt)
+    return rows.withColumn("fold", dealt)
+
+
+def cross_validate(rows: DataFrame, folds: int = 5, **params) -> DataFrame:
+    """Accuracy on unseen texts: for each fold a new model learns from the others and predicts its rows.
+
+    ``rows`` are usable training rows. A fold without rows, or whose other folds are empty, has no accuracy.
+    """
+    spark, results = rows.sparkSession, []
+    dealt = with_fold(rows, folds).persist()
+    try:
+        sizes = {r["fold"]: r for r in dealt.groupBy("fold").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(LABEL).alias("positives")).collect()}
+        total = sum(r["rows"] for r in sizes.values())
+        for fold in range(1, folds + 1):
+            test, positives = (sizes[fold]["rows"], sizes[fold]["positives"]) if fold in sizes else (0, 0)
+            correct = 0
+            if test and total > test:
+                model = fit_sentiment(dealt.where(F.col("fold") != fold), **params)
+                predicted = model.transform(dealt.where(F.col("fold") == fold))
+                correct = predicted.where(F.col("prediction") == F.col(LABEL)).count()
+            results.append((fold, total - test, test, positives, correct, correct / test if total > test > 0 else None))
+    finally:
+        dealt.unpersist()
+    return spark.createDataFrame(results, "fold int, training_rows long, test_rows long, positives long, correct long, "
+                                          "accuracy double")
+
+
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
     """Save a fitted pipeline; an existing model at ``path`` is replaced only when asked."""
     writer = model.write()

@@ -13,7 +13,9 @@ from threadpulse.operators.roots import resolve_roots
 from threadpulse.operators.sentiment import FixedSentimentModel, load_fixed_model
 from threadpulse.plans.model_sql import FIXED_MODEL_SCORING, LENIENT_TIME
 from threadpulse.sources.files import read_table, table_path
-from threadpulse.sources.workspace import new_run_dir
+from threadpulse.sources.marks import write_marked
+from threadpulse.sources.store import merge_documents, read_documents
+from threadpulse.sources.workspace import new_run_dir, written
 
 VALID = "valid"
 QUARANTINED = "quarantined"
@@ -141,13 +143,10 @@ def collect_threads(spark, tables_dir, output: str | None = None) -> DataFrame:
     return written.where(F.col("status") == VALID).drop("status")
 
 
-def score_threads(threads: DataFrame, target_lists: DataFrame, model: FixedSentimentModel) -> DataFrame:
-    """Valid selected documents scored with the fixed model, as store rows."""
-    docs = ops.validate_documents(ops.flatten_threads(ops.select_targets(threads, target_lists)))
-    valid = docs.where(F.size("errors") == 0)
-    verdicts = model.score(valid)
+def scored_rows(valid: DataFrame, model: FixedSentimentModel) -> DataFrame:
+    """Valid documents scored with the model, as store rows."""
     time = truncate_to_second(F.col("document_time"))
-    return verdicts.select(
+    return model.score(valid).select(
         "document_type",
         "document_id",
         "parent_document_id",
@@ -160,6 +159,45 @@ def score_threads(threads: DataFrame, target_lists: DataFrame, model: FixedSenti
     )
 
 
+def score_threads(threads: DataFrame, target_lists: DataFrame, model: FixedSentimentModel) -> DataFrame:
+    """Valid selected documents scored with the fixed model, as store rows."""
+    docs = ops.validate_documents(ops.flatten_threads(ops.select_targets(threads, target_lists)))
+    return scored_rows(docs.where(F.size("errors") == 0), model)
+
+
+def sync_threads(threads: DataFrame, target_lists: DataFrame, model: FixedSentimentModel, store_path: str,
+                 quarantine: str) -> DataFrame:
+    """Bring the store up to date with exports of watched posts; returns the ids that changed, and how.
+
+    New documents are added, edited ones replaced and deleted comments removed (see
+    ``ops.changed_documents``). Only days with a changed document are written anew. Invalid documents go to
+    ``quarantine`` with their errors. A second run over the same exports changes nothing.
+    """
+    spark, watched = threads.sparkSession, ops.select_targets(threads, target_lists)
+    docs = written(ops.validate_documents(ops.flatten_threads(watched)), "exported-documents")
+    write_marked(docs.where(F.size("errors") > 0), quarantine)
+    complete = watched.where(F.col("comments_full").isNotNull()).select("post_id")
+    changes = written(ops.changed_documents(docs, complete, read_documents(spark, store_path)), "changed-documents")
+    if not changes.isEmpty():
+        fresh = docs.where(F.size("errors") == 0).join(changes, "document_id", "left_semi")
+        rest = [c for c in fresh.columns if c not in ("document_id", "reactions", "errors")]
+        one = fresh.groupBy("document_id").agg(F.max(F.struct(*rest)).alias("d")).select("document_id", "d.*")
+        merge_documents(scored_rows(written(one, "fresh-documents"), model), changes.select("document_id"), store_path)
+    return changes
+
+
+def post_engagement(spark, tables_dir) -> DataFrame:
+    """Each post's reactions and shares beside how many of its comments are positive and negative."""
+    threads = threads_table(spark, tables_dir)
+    model = load_fixed_model(read_table(spark, tables_dir, "word_vectors"), read_table(spark, tables_dir, "classifier"))
+    comments = model.score(written(ops.distinct_comments(threads), "distinct-comments"), "comment_text")
+    counts = comments.groupBy("post_id").agg(
+        F.count(F.lit(1)).alias("comments"), F.count_if(F.col("polarity") == 1.0).cast("bigint").alias("positive"),
+        F.count_if(F.col("polarity") == 0.0).cast("bigint").alias("negative"))
+    none = {"comments": 0, "positive": 0, "negative": 0}
+    return ops.post_response(threads).join(counts, "post_id", "left").fillna(none)
+
+
 def score_collected_threads(spark, tables_dir) -> DataFrame:
     """Watched, valid thread documents scored with the fixed model as store rows."""
     model = load_fixed_model(read_table(spark, tables_dir, "word_vectors"), read_table(spark, tables_dir, "classifier"))
@@ -271,3 +309,25 @@ SELECT document_type, document_id, parent_document_id, user_id, username, docume
        CAST(to_timestamp(floor(epoch_us(document_time) / 1000000)) AS DATE) AS document_date
 FROM keyed k JOIN scored s ON s.rid = k.rid
 """
+
+POST_ENGAGEMENT_SQL = """
+WITH exports AS (
+    SELECT post_id, CAST(CASE WHEN reactions IS NOT NULL THEN coalesce(list_sum(map_values(reactions)), 0) END AS BIGINT)
+             AS reactions,
+           CASE WHEN regexp_full_match(shares, '[0-9]+') THEN CAST(shares AS BIGINT)
+                WHEN regexp_full_match(shares, '[0-9]+(,[0-9])?K')
+                THEN CAST(CAST(replace(replace(shares, 'K', ''), ',', '.') AS DECIMAL(18, 1)) * 1000 AS BIGINT) END AS shares
+    FROM threads WHERE post_id IS NOT NULL),
+  comments AS (
+    SELECT DISTINCT post_id, c.comment_id AS comment_id, c.comment_text AS text
+    FROM (SELECT post_id, unnest(comments_full) AS c FROM threads WHERE post_id IS NOT NULL) WHERE c.comment_text IS NOT NULL),
+  numbered AS (SELECT *, row_number() OVER () AS rid FROM comments),
+  docs AS (SELECT rid, text FROM numbered),""" + FIXED_MODEL_SCORING + """,
+  counts AS (
+    SELECT post_id, count(*) AS comments, count(*) FILTER (WHERE polarity = 1.0) AS positive,
+           count(*) FILTER (WHERE polarity = 0.0) AS negative
+    FROM numbered JOIN scored USING (rid) GROUP BY post_id)
+SELECT post_id, max(reactions) AS reactions, max(shares) AS shares, coalesce(any_value(comments), 0) AS comments,
+       coalesce(any_value(positive), 0) AS positive, coalesce(any_value(negative), 0) AS negative
+FROM exports LEFT JOIN counts USING (post_id) GROUP BY post_id
+"""

@@ -131,6 +131,11 @@ def training_accuracy(spark, tables_dir, seed: int = 42) -> DataFrame:
     return training.accuracy(model.transform(rows))
 
 
+def cross_validate_sentiment_model(spark, tables_dir, seed: int = 42) -> DataFrame:
+    """How well the trained model labels texts it has not seen, by five-fold cross-validation."""
+    return training.cross_validate(training.training_rows(labeled(spark, tables_dir)), seed=seed)
+
+
 def score_documents_trained(spark, tables_dir, seed: int = 42) -> DataFrame:
     """Raw-topic documents scored with a model trained on the labelled file."""
     from threadpulse.plans.topics import scored_documents

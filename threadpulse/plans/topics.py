@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from threadpulse import schemas
 from threadpulse.functions.labels import name_polarity
-from threadpulse.functions.times import parse_strict_time
+from threadpulse.functions.times import parse_strict_time, utc_date
 from threadpulse.operators import messages, serving
 from threadpulse.operators.analytics import delay_by_day, delay_quantiles
-from threadpulse.operators.sentiment import FixedSentimentModel, load_fixed_model
-from threadpulse.plans.model_sql import FIXED_MODEL_SCORING, NAMED_POLARITY, RAW_DECODED, SCORED_DECODED, STRICT_TIME
+from threadpulse.operators.sentiment import FixedSentimentModel, load_fixed_model, vocabulary_coverage
+from threadpulse.plans.model_sql import FIXED_MODEL_SCORING, MODEL_TERMS, NAMED_POLARITY, RAW_DECODED, SCORED_DECODED, STRICT_TIME
 from threadpulse.sources.files import read_table
 from threadpulse.sources.marks import current_state, write_marked
 from threadpulse.sources.store import append_documents, merge_documents, read_documents, replace_documents
-from threadpulse.sources.workspace import new_run_dir
+from threadpulse.sources.workspace import new_run_dir, written
 
 
 def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def ingest_delay_by_day(spark, tables_dir) -> DataFrame:
 
 def scored_documents(records: DataFrame, model: FixedSentimentModel) -> DataFrame:
     """Records with text, decoded to the seven fields and scored 1.0/0.0 (position kept)."""
-    decoded = messages.decode_documents(records, schemas.SCORER_FIELDS)
+    decoded = written(messages.decode_documents(records, schemas.SCORER_FIELDS), "decoded-documents")
     return model.score(decoded).select("partition", "offset", *schemas.SCORER_FIELDS, "polarity")
 
 
@@ -127,7 +127,7 @@ def post_comment_polarity(spark, tables_dir) -> DataFrame:
     decoded = messages.decode_documents(raw(spark, tables_dir), ["document_type", "parent_document_id", "document_text"],
                                         keep=())
     comments = decoded.where((F.col("document_type") == "comment") & F.col("parent_document_id").isNotNull())
-    verdicts = fixed_model(spark, tables_dir).score(comments)
+    verdicts = fixed_model(spark, tables_dir).score(written(comments, "decoded-comments"))
     return verdicts.groupBy("parent_document_id").agg(
         F.count_if(F.col("polarity") == 1.0).cast("bigint").alias("positive"),
         F.count_if(F.col("polarity") == 0.0).cast("bigint").alias("negative"),
@@ -141,19 +141,17 @@ def store_rows(records: DataFrame, model: FixedSentimentModel) -> DataFrame:
     return serving.conform_serving(verdicts)
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """Raw records the scorer rejects, with the reason."""
-    return messages.rejected(records)
-
-
 def rebuild_store(records: DataFrame, model: FixedSentimentModel, store_path: str, rejects_path: str) -> None:
     """Replace the store at ``store_path`` with all raw records scored; rejects go to ``rejects_path``.
 
-    A rerun over the same records leaves the same current tables, and nothing
-    earlier is deleted.
+    Each record is read and decoded once. A rerun over the same records leaves
+    the same current tables, and nothing earlier is deleted.
     """
-    write_marked(rejected_records(records), rejects_path, removed=current_state(records.sparkSession, rejects_path).parts)
-    replace_documents(store_rows(records, model), store_path)
+    judged = written(messages.decode_and_judge(records), "judged-records")
+    rejects = judged.where(F.col("reason").isNotNull()).select(*records.columns, "reason")
+    write_marked(rejects, rejects_path, removed=current_state(records.sparkSession, rejects_path).parts)
+    verdicts = model.score(judged.where(F.col("reason").isNull()).select(*schemas.SCORER_FIELDS))
+    replace_documents(serving.conform_serving(verdicts), store_path)
 
 
 def backfill_serving_table(spark, tables_dir, store_path: str | None = None, rejects_path: str | None = None) -> DataFrame:
@@ -179,6 +177,13 @@ def upsert_serving_documents(spark, tables_dir, output: str | None = None) -> Da
     return read_documents(spark, output)
 
 
+def model_vocabulary_coverage(spark, tables_dir) -> DataFrame:
+    """Per arrival day, how many tokens the fixed model knows, and documents without a known one."""
+    decoded = messages.decode_documents(raw(spark, tables_dir), ["document_text"], keep=("timestamp",))
+    texts = decoded.where(F.col("document_text").isNotNull()).select(utc_date(F.col("timestamp")).alias("day"), "document_text")
+    return vocabulary_coverage(written(texts, "texts-by-day"), read_table(spark, tables_dir, "word_vectors"), "day")
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL (DuckDB dialect), used to check the jobs above.
 
@@ -265,3 +270,15 @@ SELECT document_type, document_id, parent_document_id, user_id, username, docume
        CAST(t AS DATE) AS document_date
 FROM rows
 """
+
+MODEL_VOCABULARY_COVERAGE_SQL = """
+WITH""" + RAW_DECODED + """,
+  docs AS (SELECT CAST(r."timestamp" AS DATE) AS day, """ + MODEL_TERMS.replace("{text}", "document_text") + """ AS terms
+           FROM decoded JOIN raw_messages r USING ("partition", "offset") WHERE document_text IS NOT NULL),
+  known AS (SELECT list(word) AS words FROM word_vectors),
+  counts AS (SELECT day, len(terms) AS tokens, len(list_filter(terms, lambda t: list_contains(words, t))) AS known
+             FROM docs, known)
+SELECT day, count(*) AS documents, sum(tokens)::BIGINT AS tokens, sum(known)::BIGINT AS known_tokens,
+       sum(known) / nullif(sum(tokens), 0) AS known_share, count(*) FILTER (WHERE known = 0) AS blind_documents
+FROM counts GROUP BY day
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.sources.marks import write_marked
-from threadpulse.sources.topics import KafkaTopic
+from threadpulse.sources.topics import KafkaTopic, LandedTopic
 
 RECORD_MARK = "record"
 
@@ -39,10 +39,12 @@ def drop_replayed(records: DataFrame) -> DataFrame:
     return once.unionByName(marked.where("_mark is null")).drop("_mark")
 
 
-def write_batch(df: DataFrame, target: str | KafkaTopic, batch: str, partition_by: list[str] | None = None) -> None:
+def write_batch(df: DataFrame, target: str | KafkaTopic | LandedTopic, batch: str, partition_by: list[str] | None = None) -> None:
     """Write one batch to a folder unless it is complete there, or its ``value`` column to a topic."""
     if isinstance(target, KafkaTopic):
         (broker_records(df, target.topic, batch).write.format("kafka")
          .options(**target.options(), includeHeaders="true").save())
+    elif isinstance(target, LandedTopic):
+        write_marked(broker_records(df, target.topic, batch), target.folder, name=batch)
     else:
         write_marked(df, target, partition_by, batch)

@@ -71,16 +71,16 @@ def write_marked(df: DataFrame, table: str, partition_by: list[str] | None = Non
     write has replaced one of the removed parts in the meantime; the table is then as that one left it.
     """
     spark, name = df.sparkSession, name or uuid.uuid4().hex
-    if name in current_state(spark, table).names:
+    before = current_state(spark, table)
+    if name in before.names:
         return None
     attempt = f"write={uuid.uuid4().hex}"
     df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(f"{table}/_data/{attempt}")
     written = spark.read.schema(df.schema).parquet(f"{table}/_data/{attempt}")
     added = sorted(_folders(written, f"_data/{attempt}/"))
-    number = current_state(spark, table).number + 1
-    mark = spark.createDataFrame([(number, name, added, sorted(removed))], MARK)
+    mark = spark.createDataFrame([(before.number + 1, name, added, sorted(removed))], MARK)
     mark.coalesce(1).write.mode("errorifexists").json(f"{table}/_marks/{uuid.uuid4().hex}")
-    if name not in current_state(spark, table).names:
+    if removed and name not in current_state(spark, table).names:
         raise RuntimeError(f"another write has replaced parts of {table}; read it again and repeat this one")
     return name
 

@@ -27,6 +27,14 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.topic}
 
 
+@dataclass(frozen=True)
+class LandedTopic:
+    """A topic's records kept in a folder, as they would be handed to a broker."""
+
+    folder: str
+    topic: str
+
+
 def kafka_source_options(brokers: str, topics: str, max_offsets_per_trigger: int | None = None) -> dict:
     """Subscribe from the earliest offset and tolerate lost or deleted offsets."""
     opts = {

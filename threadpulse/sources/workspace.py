@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -35,3 +35,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder path under the shared folder for one run of a job."""
     base = shared_dir(spark)
     return f"{base.rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write rows to the shared folder and read them back, for plans that use them more than once.
+
+    The work behind them is done once, also if executors are lost later on.
+    """
+    path = f"{new_run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -24,10 +24,12 @@ from threadpulse.functions.times import parse_strict_time, utc_hour
 from threadpulse.operators import messages, serving
 from threadpulse.operators.sentiment import FixedSentimentModel
 from threadpulse.plans.collection import QUARANTINED, VALID, collected_documents
-from threadpulse.plans.topics import store_rows
 from threadpulse.sources.batches import write_batch
 from threadpulse.sources.store import append_documents
-from threadpulse.sources.topics import KafkaTopic
+from threadpulse.sources.topics import KafkaTopic, LandedTopic
+
+
+Target = str | KafkaTopic | LandedTopic
 
 
 @dataclass
@@ -72,14 +74,14 @@ def lines_stream(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.text(path)
 
 
-def relay_envelopes(lines: DataFrame, sink: str | KafkaTopic, rejects: str | KafkaTopic, checkpoint_root: str,
+def relay_envelopes(lines: DataFrame, sink: Target, rejects: Target, checkpoint_root: str,
                     trigger: Trigger = Trigger()) -> list[StreamingQuery]:
     """Relay JSON-object lines without transport fields; other lines go to rejects."""
 
     def write(batch: DataFrame, name: str) -> None:
-        relayed = batch.select(envelopes.drop_top_level_keys(F.col("value")).alias("value"))
-        write_batch(relayed.where(F.col("value").isNotNull()), sink, name)
-        write_batch(batch.where(~envelopes.is_json_object(F.col("value"))), rejects, name)
+        lines = envelopes.evaluate_once(batch, ["value"], relayed=envelopes.drop_top_level_keys(F.col("value")))
+        write_batch(lines.where(F.col("relayed").isNotNull()).select(F.col("relayed").alias("value")), sink, name)
+        write_batch(lines.where(F.col("relayed").isNull()).select("value"), rejects, name)
 
     return _batch_by_batch(lines, write, f"{checkpoint_root}/relay", trigger, "relay_envelopes")
 
@@ -95,7 +97,7 @@ def scored_messages(records: DataFrame, model: FixedSentimentModel) -> DataFrame
     return verdicts.withColumn("value", value)
 
 
-def score(records: DataFrame, model: FixedSentimentModel, sink: str | KafkaTopic, rejects: str | KafkaTopic,
+def score(records: DataFrame, model: FixedSentimentModel, sink: Target, rejects: Target,
           checkpoint_root: str, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
     """Score raw records continuously; undecodable or textless records go to rejects.
 
@@ -110,7 +112,7 @@ def score(records: DataFrame, model: FixedSentimentModel, sink: str | KafkaTopic
     return _batch_by_batch(records, write, f"{checkpoint_root}/score", trigger, "score_stream")
 
 
-def index(records: DataFrame, store: str, rejects: str | KafkaTopic, checkpoint_root: str,
+def index(records: DataFrame, store: str, rejects: Target, checkpoint_root: str,
           trigger: Trigger = Trigger()) -> list[StreamingQuery]:
     """Append scored-topic records to the store's current version; non-objects and ``{}`` go to rejects."""
 
@@ -121,18 +123,23 @@ def index(records: DataFrame, store: str, rejects: str | KafkaTopic, checkpoint_
     return _batch_by_batch(records, write, f"{checkpoint_root}/index", trigger, "index_stream")
 
 
-def score_and_index(records: DataFrame, model: FixedSentimentModel, store: str, rejects: str | KafkaTopic,
+def score_and_index(records: DataFrame, model: FixedSentimentModel, store: str, rejects: Target,
                     checkpoint_root: str, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
     """Raw topic straight to the store: decode, score, name polarity, parse time, write by date."""
 
     def write(batch: DataFrame, name: str) -> None:
-        append_documents(store_rows(batch, model), store, name)
-        write_batch(messages.rejected(batch), rejects, name)
+        judged = messages.decode_and_judge(batch).persist()
+        try:
+            accepted = judged.where(F.col("reason").isNull()).select(*schemas.SCORER_FIELDS)
+            append_documents(serving.conform_serving(model.score(accepted)), store, name)
+            write_batch(judged.where(F.col("reason").isNotNull()).select(*batch.columns, "reason"), rejects, name)
+        finally:
+            judged.unpersist()
 
     return _batch_by_batch(records, write, f"{checkpoint_root}/store", trigger, "score_and_index")
 
 
-def collect(threads: DataFrame, target_lists: DataFrame, landing: str | KafkaTopic, quarantine: str | KafkaTopic,
+def collect(threads: DataFrame, target_lists: DataFrame, landing: Target, quarantine: Target,
             checkpoint_root: str, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
     """Collect thread files as they arrive: valid envelopes to ``landing``, invalid ones to ``quarantine``."""
 
@@ -145,6 +152,19 @@ def collect(threads: DataFrame, target_lists: DataFrame, landing: str | KafkaTop
     return _batch_by_batch(threads, write, f"{checkpoint_root}/collect", trigger, "collect_threads")
 
 
+def publish_raw_topic(threads: DataFrame, lines: DataFrame, target_lists: DataFrame, topic: KafkaTopic | LandedTopic,
+                      quarantine: Target, rejects: Target, checkpoint_root: str,
+                      trigger: Trigger = Trigger()) -> list[StreamingQuery]:
+    """Feed the raw topic from two sides: collected thread documents, and relayed envelope lines.
+
+    Each feed has a checkpoint of its own and resumes from it. Its records carry a mark, so that those of a
+    batch that is published again after a failure are recognised (see ``sources.batches``). Invalid documents
+    go to ``quarantine`` and lines that are no JSON objects to ``rejects``.
+    """
+    return (collect(threads, target_lists, topic, quarantine, checkpoint_root, trigger)
+            + relay_envelopes(lines, topic, rejects, checkpoint_root, trigger))
+
+
 def _changelog_writer(path: str):
     """foreachBatch body: write the keys a micro-batch updated to ``path/batch_id=N/attempt=<id>``.
 
@@ -227,6 +247,7 @@ __all__ = [
     "index",
     "score_and_index",
     "collect",
+    "publish_raw_topic",
     "live_post_polarity_counts",
     "live_polarity_timeline",
     "latest_counts",
