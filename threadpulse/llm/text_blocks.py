@@ -166,6 +166,7 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + block_bytes, side="right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+    pa.default_memory_pool().release_unused()  # workers stay alive between tasks
 
 
 def words_of(block: pa.RecordBatch, text: str = "text", lower: bool = False, outside: np.ndarray = SPACE) -> Words:

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadpulse.llm.byte_tokens import encode_texts
+from threadpulse.llm.piece_cache import PieceIds, load_tokenizer
 from threadpulse.llm.tables import texts
 from threadpulse.llm.text_blocks import blocks
 
@@ -39,8 +39,11 @@ _CHUNKS = ("part int, chunk long, doc_ids array<long>, offsets array<long>, n_to
            "frames binary, dictionary_hash string")
 
 
-def _encode(tokenizer_file: str, block: pa.RecordBatch) -> list[bytes]:
-    return [ids + _END for ids in encode_texts(tokenizer_file, block.column("text"))]
+def _encode(known: PieceIds, block: pa.RecordBatch) -> list[bytes]:
+    """Little-endian 32-bit ids of each document, with the end id."""
+    ids, bounds = known.encode(block.column("text"))
+    data, at = memoryview(ids.astype("<u4").tobytes()), (4 * bounds).tolist()
+    return [bytes(data[a:b]) + _END for a, b in zip(at, at[1:], strict=False)]
 
 
 def _in_one_row(numbers) -> pa.ListArray:
@@ -55,9 +58,10 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str, sample_docs: int = SA
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = PieceIds(load_tokenizer(tokenizer_file))
         for block in blocks(batches):
             # Dictionaries gain little from what stands far inside a document.
-            yield pa.RecordBatch.from_pydict({"ids": [ids[:16 << 10] for ids in _encode(tokenizer_file, block)]})
+            yield pa.RecordBatch.from_pydict({"ids": [ids[:16 << 10] for ids in _encode(known, block)]})
 
     picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs).distinct()
     sample = texts(docs).join(picked, "doc_id").mapInArrow(encode, "ids binary")
@@ -85,10 +89,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
         f"{path}/dictionary")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
+        part, known = TaskContext.get().partitionId(), PieceIds(load_tokenizer(tokenizer_file))
         compressor = zstandard.ZstdCompressor(3, dict_data=zstandard.ZstdCompressionDict(dictionary))
         for chunk, block in enumerate(blocks(batches, block_bytes=CHUNK_BYTES)):
-            encoded = _encode(tokenizer_file, block)
+            encoded = _encode(known, block)
             frames = [compressor.compress(ids) for ids in encoded]
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "chunk": pa.array([chunk], pa.int64()),

@@ -1,9 +1,8 @@
-"""Encoding documents with a word-based BPE tokenizer through tables of distinct words.
+"""Encoding documents with a word-based BPE tokenizer through a table of distinct pieces of text.
 
-The library encodes slowly and texts repeat their words. So texts are gathered
-into segments of about 2 MB and split into words. Each distinct word of a segment
-is encoded once, or taken from the words that the worker met before, and the ids
-are joined back to the documents by the words' positions. Nothing is shuffled.
+The library encodes slowly and texts repeat their words. So texts are gathered into segments of about
+2 MB and cut into pieces of a word or less. Each distinct piece is encoded once by a task, and the ids
+are joined back to the documents by the pieces' positions. Nothing is shuffled.
 
 Decoding joins each id with its piece in the tokenizer's vocabulary.
 """
@@ -13,39 +12,27 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from threadpulse.llm.piece_cache import WordIds
+from threadpulse.llm.piece_cache import PieceIds, load_tokenizer
 from threadpulse.llm.tables import texts
 from threadpulse.llm.text_blocks import blocks
 
-SEGMENT_BYTES = 2 << 20
-KNOWN_WORDS = 250_000  # of each worker's table
 
-
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _tokenizer(path: str) -> Tokenizer:
-    loaded = Tokenizer.from_file(path)
-    loaded.no_truncation()
-    loaded.no_padding()
+    loaded = load_tokenizer(path)
     if loaded.decoder is not None:
         raise ValueError("only tokenizers without a decoder of their own are supported")
     return loaded
 
 
-@lru_cache(maxsize=2)
-def _word_ids(path: str) -> WordIds:
-    def encode(words: list[str]) -> list[list[int]]:
-        return [e.ids for e in _tokenizer(path).encode_batch_fast(words, add_special_tokens=False)]
-
-    return WordIds(encode, KNOWN_WORDS)
-
-
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _pieces(path: str) -> pa.Array:
     """The piece of each id, in the order of ids; the vocabulary file bounds their number."""
     vocabulary = _tokenizer(path).get_vocab(with_added_tokens=True)
@@ -61,19 +48,6 @@ def _decode(path: str, ids: pa.ListArray) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(offsets, _pieces(path).take(ids.flatten())), " ")
 
 
-def _encode(path: str, texts: pa.Array) -> pa.ListArray:
-    """The ids of each text.
-
-    Words are cut at ASCII white space only. The tokenizer drops all white
-    space, and no token reaches across it.
-    """
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    taken = _word_ids(path)(coded.dictionary).take(coded.indices)
-    starts = words.offsets.to_numpy() - words.offsets[0].as_py()
-    return pa.ListArray.from_arrays(pa.array(taken.offsets.to_numpy()[starts]), taken.flatten())
-
-
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """One row per document: ``doc_id``, its token ``ids`` and their ``decoded`` text.
 
@@ -82,8 +56,10 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, block_bytes=SEGMENT_BYTES):
-            ids = _encode(tokenizer_file, block.column("text"))
+        known = PieceIds(_tokenizer(tokenizer_file))
+        for block in blocks(batches):
+            found, bounds = known.encode(block.column("text"))
+            ids = pa.ListArray.from_arrays(bounds.astype(np.int32), found)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": block.column("doc_id"), "ids": ids, "decoded": _decode(tokenizer_file, ids)})
 
