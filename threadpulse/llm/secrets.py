@@ -9,6 +9,7 @@ Everything runs as DataFrame operations. Positions are code points.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ RANDOM_TOKEN = (r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
 
 SYMBOLS = 95  # printable ASCII from the space on
 MASK = "[secret]"
+REACH = 200  # how far a random part may extend to a separator
 THRESHOLD = 0.5  # least mean log-likelihood ratio of a transition, in nats
 
 # Ordinary names from program text, the counterpart of random strings.
@@ -46,14 +48,17 @@ desarrolladores responsabilidad aproximadamente internacionales establecimiento
 particulierement developpement gouvernement administrativement professionnellement etablissements
 src/main/resources/templates usr/local/share/documentation home/projects/website/images
 article/category/technology/latest news/international/politics/elections products/kitchen/accessories
-""".split()
+abcdefghijklmnopqrstuvwxyz 0123456789012345678901234567890 9876543210 1111111111 2222222222 7777777777
+article/2024/03/15/story archive/1998/12/31/index 2023-01-01-2023-12-31 2021-06-30 1999-12-31 20240229
+""".split() + [symbol * 60 for symbol in "=-_+/0"]
 
 
 def labelled_strings(spark: SparkSession, random_strings: int = 600) -> DataFrame:
     """The built-in training sample: ``token`` and ``random`` (true for made-up random strings).
 
     Random strings are digests of numbers in base 64 and in hexadecimal.
-    Ordinary identifiers also count in capitals and in small letters.
+    Ordinary identifiers also count in capitals and in small letters, and so do
+    long decimal numbers.
     """
     digest = F.sha2(F.col("id").cast("string"), 256)
     made = spark.range(random_strings).select(
@@ -62,16 +67,17 @@ def labelled_strings(spark: SparkSession, random_strings: int = 600) -> DataFram
     names = spark.createDataFrame([(name,) for name in ORDINARY_IDENTIFIERS], "name string")
     ordinary = names.select(F.explode(F.array("name", F.upper("name"), F.lower("name"))).alias("token"),
                             F.lit(False).alias("random"))
-    return made.union(ordinary)
+    numbers = spark.range(random_strings // 4).select(
+        F.regexp_replace(F.sha2(F.col("id").cast("string"), 256), "[a-f]", "").alias("token"), F.lit(False).alias("random"))
+    return made.union(ordinary).union(numbers)
 
 
 def _pairs(token: Column) -> Column:
     """Numbers of a token's neighbouring character pairs (0 to 9024); other characters count as spaces."""
-
-    def code(at: Column) -> Column:
-        return F.pmod(F.greatest(F.ascii(F.substr(token, at, F.lit(1))) - 32, F.lit(0)), F.lit(SYMBOLS))
-
-    return F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda i: code(i) * SYMBOLS + code(i + 1))
+    codes = F.transform(F.split(token, "", F.length(token)), lambda c: F.pmod(F.greatest(F.ascii(c) - 32, F.lit(0)), F.lit(SYMBOLS)))
+    # An array of one names the codes, so that the token is taken apart once.
+    return F.transform(F.array(codes), lambda all_: F.transform(
+        F.slice(all_, 1, F.size(all_) - 1), lambda code, i: code * SYMBOLS + F.get(all_, i + 1)))[0]
 
 
 def train_transition_ratios(samples: DataFrame) -> list[float]:
@@ -140,8 +146,11 @@ def _random_spans(tokens: Column, ratios: list[float], threshold: float) -> Colu
         first = F.filter(at, lambda i, k: (k == 0) | (F.get(at, k - 1) < i - width))
         last = F.filter(at, lambda i, k: (k == F.size(at) - 1) | (F.get(at, k + 1) > i + width))
         return F.transform(F.arrays_zip(first.alias("first"), last.alias("last")), lambda part: to_span(
-            s["span"], part["first"] - word_length(F.reverse(F.substr(token, F.lit(1), part["first"]))),
-            part["last"] + width + word_length(F.substr(token, part["last"] + width + 1))))
+            s["span"], part["first"] - word_length(F.reverse(before(token, part["first"]))),
+            part["last"] + width + word_length(F.substr(token, part["last"] + width + 1, F.lit(REACH)))))
+
+    def before(token: Column, at: Column) -> Column:
+        return F.substr(token, F.greatest(at - REACH, F.lit(0)) + 1, F.least(at, F.lit(REACH)))
 
     def word_length(text: Column) -> Column:
         return F.length(F.regexp_extract(text, "^[A-Za-z0-9]*", 0))
@@ -164,19 +173,35 @@ def _listed(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
 
 
+def _replaced(text: Column, spans: Column, filler: Callable[[Column, Column], Column]) -> Column:
+    """The text with each span replaced; ``filler`` gets what is replaced so far (``at``, ``out``) and the span."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(state: Column, span: Column) -> Column:
+        before = F.substr(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.concat(state["out"], before, filler(state, span)).alias("out"))
+
+    return F.when(F.size(spans) > 0, F.aggregate(
+        F.array_sort(spans), start, step, lambda state: F.concat(state["out"], F.substr(text, state["at"] + 1)))
+    ).otherwise(text)
+
+
+def _blanks(state: Column, span: Column) -> Column:
+    return F.repeat(F.lit(" "), F.greatest(span["end"] - F.greatest(state["at"], span["start"]), F.lit(0)))
+
+
 def _with_spans(docs: DataFrame, ratios: list[float], threshold: float) -> DataFrame:
-    """Documents with a column per kind, ``base`` for the fixed patterns' spans, and ``found`` for all."""
+    """Documents with a column per kind, ``base`` for the fixed patterns' spans, and ``found`` for all.
+
+    Tokens are looked for beside the fixed patterns' spans, so a key that touches one is judged by itself.
+    """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.withColumns(
-        {kind: _spans(text, pattern, i, kind) for i, (kind, pattern) in enumerate(KINDS.items())}
-        | {"tokens": _spans(text, RANDOM_TOKEN, len(KINDS), "random")})
+    rows = docs.withColumns({kind: _spans(text, pattern, i, kind) for i, (kind, pattern) in enumerate(KINDS.items())})
     rows = rows.withColumn("base", F.concat(*KINDS))
-
-    def apart(span: Column) -> Column:
-        return ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-
-    random = _random_spans(F.col("tokens"), ratios, threshold)
-    return rows.withColumn("found", F.concat("base", F.filter(random, apart)))
+    rows = rows.withColumn("rest", _replaced(text, F.col("base"), _blanks))
+    rows = rows.withColumn("tokens", _spans(F.col("rest"), RANDOM_TOKEN, len(KINDS), "random"))
+    return rows.withColumn("found", F.concat("base", _random_spans(F.col("tokens"), ratios, threshold)))
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) -> DataFrame:
@@ -185,8 +210,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = THRESH
     Columns: ``doc_id``, ``n_assign``, ``n_access``, ``n_hex`` and
     ``base_sha256`` (of the fixed patterns' spans), ``spans`` (all of them) and
     ``found``, the spans as structs. ``spans`` lists ``kind:start:end`` by start.
-    Tokens that only the Markov models find are of the kind ``random``; those
-    that overlap another span are left out. Null and empty texts have none.
+    Tokens that only the Markov models find are of the kind ``random``. Null and empty texts have none.
     """
     rows = _with_spans(docs.select("doc_id", "text"), ratios, threshold)
     return rows.select(
@@ -201,19 +225,11 @@ def mask_secrets(docs: DataFrame, ratios: list[float], threshold: float = THRESH
     """
     inner = docs.select(F.struct("*").alias("row"), "text")
     rows = _with_spans(inner, ratios, threshold)
-    text = F.col("text")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(state: Column, span: Column) -> Column:
-        apart = span["start"] >= state["at"]
-        before = F.substr(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        first = apart | (state["at"] == 0)
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(first, F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"]).alias("out"))
+    def mark(state: Column, span: Column) -> Column:
+        return F.when((span["start"] >= state["at"]) | (state["at"] == 0), F.lit(mask)).otherwise(F.lit(""))
 
-    masked = F.aggregate(F.array_sort("found"), start, step,
-                         lambda state: F.concat(state["out"], F.substr(text, state["at"] + 1)))
-    masked = F.when(F.size("found") > 0, masked).otherwise(text)
+    masked = F.when(F.size("found") > 0, _replaced(F.col("text"), F.col("found"), mark)).otherwise(F.col("text"))
     rows = rows.select("row", masked.alias("masked"))
     new = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
     return rows.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
