@@ -106,13 +106,14 @@ def _longer_occurrences(about: tuple[str, str]):
 def _frequent(occurrences: DataFrame, least: int) -> DataFrame:
     """Per block, its groups that occur ``least`` times or more in all; one block of each group is to tell about it."""
     found = (occurrences.select("block", F.posexplode(F.arrays_zip("ids", "counts")).alias("code", "g"))
-             .select("block", "code", F.col("g.ids").alias("id"), F.col("g.counts").alias("n")).repartition("id"))
-    # Both sides of the join read the rows of this one shuffle, as both use all of their columns.
+             .select("block", "code", F.col("g.ids").alias("id"), F.col("g.counts").alias("n"))
+             .where("block is not null").repartition("id"))
+    # Both sides of the join read the rows of this one shuffle, as they use the same columns and filters.
     counted = (found.groupBy("id").agg(F.sum("n").alias("total"), F.min("block").alias("first_block"),
                                        F.min_by("code", "block").alias("first_code"))
                .where(F.col("total") >= least))
     told = (F.col("block") == F.col("first_block")) & (F.col("code") == F.col("first_code"))
-    place = F.struct("code", "id", "n", "total", told.alias("told"))
+    place = F.struct("code", "id", "n", F.when(told, F.col("total")).alias("total"), told.alias("told"))
     return found.join(counted.hint("shuffle_hash"), "id").groupBy("block").agg(F.collect_list(place).alias("kept"))
 
 
