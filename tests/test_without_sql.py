@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as bf
+from compare import spark_rows
 from conftest import data_dir
 from threadpulse.plans import collection, dashboard, topics
 
@@ -182,20 +183,20 @@ def test_ingest_delay_quantiles_ranks(spark):
         assert abs(rank - q * n) <= 0.01 * n + 1, q
 
 
-def test_upsert_serving_documents(spark):
+def test_upsert_serving_documents(spark, tmp_path):
     path = data_dir("sf0.01")
     conformed = topics.serving.scored_to_store(topics.scored(spark, path), keep=("timestamp", "partition", "offset"))
     updates = conformed.where("document_id IS NOT NULL").toPandas()
     winners = updates.sort_values(["timestamp", "partition", "offset"]).groupby("document_id").tail(1)
     store = pd.read_parquet(f"{path}/indexed_documents.parquet")
     kept = store[~store.document_id.isin(set(winners.document_id))]
-    got = topics.upsert_serving_documents(spark, path)
+    got = topics.upsert_serving_documents(spark, path, f"{tmp_path}/store")
     assert got.count() == len(kept) + len(winners)
     per_id = got.groupBy("document_id").count().where("document_id IS NOT NULL AND count > 1")
     repeated_kept = kept[kept.document_id.notna()].document_id.value_counts()
     assert {r["document_id"] for r in per_id.collect()} == set(repeated_kept[repeated_kept > 1].index)
-    again = topics.serving.upsert_documents(got, conformed)
-    assert again.count() == got.count()
+    again = topics.upsert_serving_documents(spark, path, f"{tmp_path}/store")
+    assert spark_rows(again) == spark_rows(got)
 
 
 def test_backfill_rerun_replaces_rather_than_adds(spark):
