@@ -134,13 +134,6 @@ def post_comment_polarity(spark, tables_dir) -> DataFrame:
     )
 
 
-def store_rows(records: DataFrame, model: FixedSentimentModel) -> DataFrame:
-    """Raw records with text to store rows: fixed-model polarity, strict UTC time and date."""
-    decoded = messages.decode_documents(records, schemas.SCORER_FIELDS, keep=())
-    verdicts = model.score(decoded).select(*schemas.SCORER_FIELDS, "polarity")
-    return serving.conform_serving(verdicts)
-
-
 def rebuild_store(records: DataFrame, model: FixedSentimentModel, store_path: str, rejects_path: str) -> None:
     """Replace the store at ``store_path`` with all raw records scored; rejects go to ``rejects_path``.
 
