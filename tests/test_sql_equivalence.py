@@ -29,6 +29,7 @@ CASES = {
     "thread_polarity_rollup": (dashboard.thread_polarity_rollup, dashboard.THREAD_POLARITY_ROLLUP_SQL),
     "user_polarity_trend": (dashboard.user_polarity_trend, dashboard.USER_POLARITY_TREND_SQL),
     "reply_depth_distribution": (dashboard.reply_depth_distribution, dashboard.REPLY_DEPTH_DISTRIBUTION_SQL),
+    "find_negative_waves": (dashboard.find_negative_waves, dashboard.FIND_NEGATIVE_WAVES_SQL),
     "read_raw_topic": (topics.read_raw_topic, topics.READ_RAW_TOPIC_SQL),
     "flatten_envelope": (topics.flatten_envelope, topics.FLATTEN_ENVELOPE_SQL),
     "reject_report": (topics.reject_report, topics.REJECT_REPORT_SQL),

@@ -229,3 +229,36 @@ def approx_top_items(items: DataFrame, column: str, k: int) -> DataFrame:
                .groupBy(F.pmod(F.xxhash64(column), F.lit(SKETCH_BUCKETS)).alias("bucket")).agg(top))
     return (buckets.select(F.inline("top")).select(F.col("item").alias(column), F.col("count").alias("estimate"))
             .orderBy(F.desc("estimate"), F.asc(column)).limit(k))
+
+
+def negative_waves(store: DataFrame, gap_minutes: int = 60, least: int = 5) -> DataFrame:
+    """Runs of negative comments on a post that follow each other within ``gap_minutes``.
+
+    Per wave of ``least`` or more: its first and last negative comment (``wave_start``, ``wave_end``), how many
+    there are (``negative``), all comments in that time (``comments``) and the authors of the negative ones
+    (``people``). Equal rows count once; comments without a post or a time are left out.
+
+    Negative comments within one slot as long as the gap always share a wave. So only one row per post and
+    slot is put in order, and a post that draws most comments is spread over its slots.
+    """
+    gap = gap_minutes * 60_000_000
+    comments = (store.where("parent_document_id is not null and document_time is not null").distinct()
+                .select("parent_document_id", F.floor(F.unix_micros("document_time") / gap).alias("slot"), "document_time",
+                        "user_id", F.coalesce(F.col("polarity") == NEGATIVE, F.lit(False)).alias("is_negative")))
+    time = F.when(F.col("is_negative"), F.col("document_time"))
+    slots = (comments.groupBy("parent_document_id", "slot")
+             .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count(time).alias("negative"))
+             .where("negative > 0"))
+    in_order = Window.partitionBy("parent_document_id").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    wave = Window.partitionBy("parent_document_id", "wave")
+    waves = (slots.withColumn("starts", F.coalesce(pause > gap, F.lit(True)).cast("int"))
+             .withColumn("wave", F.sum("starts").over(in_order))
+             .select("parent_document_id", "slot", F.min("first").over(wave).alias("wave_start"),
+                     F.max("last").over(wave).alias("wave_end"), F.sum("negative").over(wave).alias("negative"))
+             .where(F.col("negative") >= least))
+    return (comments.join(waves, ["parent_document_id", "slot"])
+            .where(F.col("document_time").between(F.col("wave_start"), F.col("wave_end")))
+            .groupBy("parent_document_id", "wave_start", "wave_end", "negative")
+            .agg(F.count(F.lit(1)).alias("comments"),
+                 F.count_distinct(F.when(F.col("is_negative"), F.col("user_id"))).alias("people")))

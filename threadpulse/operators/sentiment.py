@@ -74,6 +74,18 @@ class FixedSentimentModel:
         return scored.withColumn("polarity", F.when(positive, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
+def least_certain(df: DataFrame, model: FixedSentimentModel, most: int, text_col: str = "document_text") -> DataFrame:
+    """The ``most`` texts whose ``probability`` lies nearest to the model's threshold, on either side.
+
+    Texts must not be null. Those without a known token are left out, as the model says nothing about them.
+    """
+    mean = F.struct(F.avg(F.coalesce("score", F.lit(0.0))).alias("score"), F.count("score").alias("known"))
+    known = with_token_aggregate(df, text_col, model.word_scores(), mean, "_mean").where("_mean.known > 0")
+    margin = F.lit(float(model.intercept)) + F.col("_mean.score")
+    judged = known.withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).drop("_mean")
+    return judged.orderBy(F.abs(F.col("probability") - F.lit(float(model.threshold))), text_col).limit(most)
+
+
 def load_fixed_model(word_vectors: DataFrame, classifier: DataFrame, model_id: str | None = None) -> FixedSentimentModel:
     """Read the classifier row; exactly one must match."""
     chosen = classifier if model_id is None else classifier.where(F.col("model_id") == model_id)

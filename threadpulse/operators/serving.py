@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from threadpulse import schemas
 from threadpulse.functions import envelopes
 from threadpulse.functions.labels import name_polarity
+from threadpulse.functions.pseudonyms import Pseudonyms, without_links_and_people
 from threadpulse.functions.times import parse_strict_time, utc_date
 
 STRING_FIELDS = ["document_type", "document_id", "parent_document_id", "user_id", "username", "document_text"]
@@ -85,3 +86,15 @@ def duplicate_documents_report(store: DataFrame) -> DataFrame:
         F.count_distinct(F.struct(*schemas.SERVING_COLUMNS)).alias("distinct_rows"),
         F.count_distinct("polarity").alias("polarities"))
     return repeated.join(compared, "document_id").withColumn("conflicting", F.col("polarities") > 1)
+
+
+def pseudonymous(store: DataFrame, secret: str) -> DataFrame:
+    """Store rows with pseudonyms for ids, no user names, and texts without links and mentions.
+
+    All ids share one mapping, so comments still lead to their post and each person's rows stay together.
+    """
+    names = Pseudonyms(store.sparkSession, secret)
+    ids = {name: names.of(F.col(name)) for name in ("document_id", "parent_document_id", "user_id")}
+    return store.withColumns({
+        **ids, "username": F.lit(None).cast("string"), "document_text": without_links_and_people(F.col("document_text")),
+    }).select(*schemas.SERVING_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from threadpulse.functions.text import index_terms
 from threadpulse.operators import analytics, serving
 from threadpulse.operators.sentiment import load_fixed_model
 from threadpulse.plans.model_sql import FIXED_MODEL_SCORING
+from threadpulse.sources import search_engine
 from threadpulse.sources.files import read_table
 from threadpulse.sources.store import read_documents, replace_documents
 from threadpulse.sources.workspace import new_run_dir
@@ -181,6 +183,32 @@ def reply_depth_distribution(spark, tables_dir) -> DataFrame:
     return placed.groupBy("root_document_id", "depth").agg(F.count(F.lit(1)).alias("documents"))
 
 
+def find_negative_waves(spark, tables_dir) -> DataFrame:
+    """Waves of negative comments per post: when, how many, and how many people took part."""
+    return analytics.negative_waves(store(spark, tables_dir)).select(
+        "parent_document_id", "wave_start", "wave_end", "negative", "comments", "people")
+
+
+def load_search_engine(spark, tables_dir, server: str | None = None, index: str = "documents") -> DataFrame:
+    """The store as documents for the search engine, loaded into ``index`` if a ``server`` is given."""
+    documents = search_engine.search_documents(store(spark, tables_dir))
+    if server:
+        search_engine.load_documents(documents, server, index)
+    return documents
+
+
+def pseudonymize_store(spark, tables_dir, secret: str | None = None, output: str | None = None) -> DataFrame:
+    """A copy of the store for researchers, without ids, names, links or mentions; written by date, read back.
+
+    The secret is the argument, or the setting ``spark.threadpulse.pseudonym.secret``. Without either it is
+    a random one that nobody keeps, so a later copy cannot be matched with this one.
+    """
+    secret = secret or spark.conf.get("spark.threadpulse.pseudonym.secret", None) or secrets.token_hex(32)
+    output = output or new_run_dir(spark, "pseudonymous-store")
+    replace_documents(serving.pseudonymous(store(spark, tables_dir), secret), output)
+    return read_documents(spark, output)
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL (DuckDB dialect, tables as views of the same
 # names, session time zone UTC), used to check the jobs above.
@@ -374,3 +402,22 @@ WITH RECURSIVE
 SELECT root AS root_document_id, CAST(depth AS INTEGER) AS depth, count(*) AS documents
 FROM indexed_documents d JOIN tree USING (document_id) GROUP BY root, depth
 """
+
+FIND_NEGATIVE_WAVES_SQL = """
+WITH comments AS (
+    SELECT DISTINCT * FROM indexed_documents WHERE parent_document_id IS NOT NULL AND document_time IS NOT NULL),
+marked AS (
+    SELECT parent_document_id, document_time, user_id,
+        coalesce(document_time - lag(document_time) OVER w > INTERVAL 60 MINUTE, true) AS starts
+    FROM comments WHERE polarity = 'negative' WINDOW w AS (PARTITION BY parent_document_id ORDER BY document_time)),
+numbered AS (
+    SELECT *, sum(starts::INT) OVER (PARTITION BY parent_document_id ORDER BY document_time) AS wave FROM marked),
+waves AS (
+    SELECT parent_document_id, min(document_time) AS wave_start, max(document_time) AS wave_end,
+        count(*) AS negative, count(DISTINCT user_id) AS people
+    FROM numbered GROUP BY parent_document_id, wave HAVING count(*) >= 5)
+SELECT w.parent_document_id, wave_start, wave_end, negative, count(*) AS comments, people
+FROM waves w JOIN comments c ON c.parent_document_id = w.parent_document_id
+    AND c.document_time BETWEEN wave_start AND wave_end
+GROUP BY ALL
+"""

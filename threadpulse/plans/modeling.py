@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.functions.text import model_terms, model_tokens
 from threadpulse.operators import training
+from threadpulse.operators.promotion import promote_if_better
 from threadpulse.operators.sentiment import embed_texts, load_fixed_model
 from threadpulse.plans.model_sql import CAST_LABEL, FIXED_MODEL_SCORING, MODEL_TERMS
 from threadpulse.sources.files import read_labeled_csv, read_table
@@ -136,6 +137,16 @@ def cross_validate_sentiment_model(spark, tables_dir, seed: int = 42) -> DataFra
     return training.cross_validate(training.training_rows(labeled(spark, tables_dir)), seed=seed)
 
 
+def promote_retrained_model(spark, tables_dir, registry: str | None = None, seed: int = 42) -> DataFrame:
+    """Retrain on the labelled file, and use the new model from now on if it labels unseen texts better.
+
+    The ``registry`` folder names the model in use; before any promotion that is the fixed one.
+    """
+    model = load_fixed_model(read_table(spark, tables_dir, "word_vectors"), read_table(spark, tables_dir, "classifier"))
+    rows = training.training_rows(labeled(spark, tables_dir))
+    return promote_if_better(rows, registry or new_run_dir(spark, "models"), model, seed=seed)
+
+
 def score_documents_trained(spark, tables_dir, seed: int = 42) -> DataFrame:
     """Raw-topic documents scored with a model trained on the labelled file."""
     from threadpulse.plans.topics import scored_documents

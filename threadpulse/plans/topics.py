@@ -10,11 +10,11 @@ from threadpulse.functions.labels import name_polarity
 from threadpulse.functions.times import parse_strict_time, utc_date
 from threadpulse.operators import messages, serving
 from threadpulse.operators.analytics import delay_by_day, delay_quantiles
-from threadpulse.operators.sentiment import FixedSentimentModel, load_fixed_model, vocabulary_coverage
+from threadpulse.operators.sentiment import FixedSentimentModel, least_certain, load_fixed_model, vocabulary_coverage
 from threadpulse.plans.model_sql import FIXED_MODEL_SCORING, MODEL_TERMS, NAMED_POLARITY, RAW_DECODED, SCORED_DECODED, STRICT_TIME
 from threadpulse.sources.files import read_table
 from threadpulse.sources.marks import current_state, write_marked
-from threadpulse.sources.store import append_documents, merge_documents, read_documents, replace_documents
+from threadpulse.sources.store import append_documents, merge_documents, read_documents, reconcile_documents, replace_documents
 from threadpulse.sources.workspace import new_run_dir, written
 
 
@@ -177,6 +177,24 @@ def model_vocabulary_coverage(spark, tables_dir) -> DataFrame:
     return vocabulary_coverage(written(texts, "texts-by-day"), read_table(spark, tables_dir, "word_vectors"), "day")
 
 
+def select_texts_to_label(spark, tables_dir, most: int = 1000) -> DataFrame:
+    """The incoming texts that people should label next: new ones whose polarity the fixed model is least sure of."""
+    decoded = messages.decode_documents(raw(spark, tables_dir), ["document_text"], keep=())
+    texts = (decoded.where(F.col("document_text").isNotNull()).groupBy("document_text")
+             .agg(F.count(F.lit(1)).alias("records")))
+    labelled = read_table(spark, tables_dir, "labeled_texts").select(F.col("text").alias("document_text"))
+    new = written(texts.join(labelled, "document_text", "left_anti"), "unlabelled-texts")
+    return least_certain(new, fixed_model(spark, tables_dir), most).select("document_text", "probability", "records")
+
+
+def repair_store(records: DataFrame, store_path: str) -> DataFrame:
+    """Make the store hold each row as often as the scored topic yields it; per changed day the copies added and removed.
+
+    Rows that no record yields stay, since a topic forgets old records.
+    """
+    return reconcile_documents(serving.scored_to_store(records), store_path)
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL (DuckDB dialect), used to check the jobs above.
 
@@ -275,3 +293,13 @@ SELECT day, count(*) AS documents, sum(tokens)::BIGINT AS tokens, sum(known)::BI
        sum(known) / nullif(sum(tokens), 0) AS known_share, count(*) FILTER (WHERE known = 0) AS blind_documents
 FROM counts GROUP BY day
 """
+
+SELECT_TEXTS_TO_LABEL_SQL = "WITH" + RAW_DECODED + """,
+  docs AS (SELECT document_text AS rid, document_text AS text, count(*) AS records FROM decoded
+           WHERE document_text IS NOT NULL
+             AND document_text NOT IN (SELECT text FROM labeled_texts WHERE text IS NOT NULL)
+           GROUP BY document_text),""" + FIXED_MODEL_SCORING + """
+SELECT text AS document_text, probability, records
+FROM docs JOIN scored USING (rid) JOIN (SELECT DISTINCT rid FROM hits) USING (rid), classifier c
+ORDER BY abs(probability - c.threshold), document_text LIMIT 1000
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from threadpulse import schemas
 from threadpulse.sources.marks import current_state, read_marked, read_parts, write_marked
+from threadpulse.sources.workspace import written
 
 FILE_BYTES = 128 << 20
 _PARTITION_BY = ["document_date"]
@@ -128,3 +129,29 @@ def erase_users(spark: SparkSession, path: str, user_ids: list[str], cleaned: st
         raise ValueError(f"{cleaned} is a store already")
     erased = F.coalesce(F.col("user_id").isin(user_ids), F.lit(False))
     write_marked(by_date(read_documents(spark, path).where(~erased)), cleaned, _PARTITION_BY)
+
+
+def reconcile_documents(expected: DataFrame, path: str) -> DataFrame:
+    """Store every row of ``expected`` as often as it occurs there; per changed day the copies added and removed.
+
+    Rows are compared over all columns, nulls equal. Stored rows that ``expected`` does not hold at all stay
+    as they are. Only days that lose a copy are written anew, and a second run changes nothing.
+    """
+    spark, columns = expected.sparkSession, schemas.SERVING_COLUMNS
+    sides = (read_documents(spark, path).select(*columns, F.lit(1).alias("held"), F.lit(0).alias("due"))
+             .unionAll(expected.select(*columns, F.lit(0), F.lit(1))))
+    counted = sides.groupBy(*columns).agg(F.sum("held").alias("held"), F.sum("due").alias("due"))
+    changes = written(counted.where("due > 0 and due != held").select(*columns, F.expr("due - held").alias("copies")),
+                      "store-changes")
+    days = changes.groupBy("document_date").agg(
+        F.sum(F.greatest("copies", F.lit(0))).alias("added"), F.sum(F.greatest(-F.col("copies"), F.lit(0))).alias("removed"))
+    shrinking = {day["document_date"] for day in days.where("removed > 0").collect()}
+    if not changes.isEmpty():
+        stored = _files_by_day(spark, path).collect() if shrinking else []
+        hit = {part for day in stored if day["document_date"] in shrinking for part in day["parts"]}
+        # What the days to rewrite hold, plus and minus the changes, is what they hold from now on.
+        rest = read_parts(spark, path, hit, schemas.SERVING).select(*columns, F.lit(1).cast("long").alias("copies"))
+        due = rest.unionAll(changes).groupBy(*columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
+        rows = due.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+        write_marked(by_date(rows), path, _PARTITION_BY, removed=hit)
+    return days
