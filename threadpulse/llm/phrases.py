@@ -2,18 +2,21 @@
 
 1. Texts are cut into pieces at punctuation and line ends. The occurrences of all words form a relation
    in the order of the text, written by blocks of a few megabytes of text. A piece lies in one block.
-2. Each block counts its own groups of words. Spark adds the counts up and keeps the frequent groups.
+2. Each block counts its own groups of words. Their numbers are cut into ranges; Spark brings the counts of
+   a range together, where they are added up and the frequent groups are found.
 3. A semi-join takes the frequent groups back to the blocks that hold them, which drop all other
    occurrences. What is left is merge-joined with itself by piece and adjacent position: two groups that
    overlap in all but one word each make a group that is a word longer. Step 2 follows for these.
 
 A group is known by a 64-bit number made from the numbers of the two shorter groups in it, and those of
-words differ by language. So all counts are per language.
+words differ by language. So all counts are per language. Groups of a block are made again from its
+relation whenever they are needed, as that is quicker than to write them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +25,80 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.llm.tables import saved
-from threadpulse.llm.text_blocks import blocks, byte_table, mix, text_buffer, words_of
+from threadpulse.llm.text_blocks import blocks, byte_table, mix, words_of
 
 LEAST_COUNT = 30
 LONGEST = 4
 BEST = 2_000
 COVERED_PERCENT = 80
 NO_LANGUAGE = "und"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
+RANGE_OCCURRENCES = 2 << 20
 
 _BREAKS = byte_table(*b".,;:!?", range(0x0A, 0x0E))
 _OUTSIDE = _BREAKS | byte_table(0x20, 0x09)
-# codes: the group of each occurrence, as a place in ids; joined: whether the next occurrence directly follows.
-_OCCURRENCES = "block long, codes array<int>, joined array<boolean>, ids array<long>, counts array<long>"
-_WORDS = "words array<string>, langs array<string>"
-_GROUPS = "lefts array<long>, rights array<long>"
+# codes: the group of each occurrence, as a place in the block's groups, which are in the order of their numbers.
+# joined: a bit for each occurrence, whether the next one directly follows.
+_OCCURRENCES = "block long, size long, codes binary, joined binary"
+_WORDS = "words string, word_langs binary, langs array<string>, lang_words array<long>"
+_COUNTS = "range long, block long, start long, ids binary, counts binary"
+_FREQUENT = "block long, codes binary, totals binary"
 
 
-def _one_row(items, kind: pa.DataType | None = None) -> pa.ListArray:
-    return pa.ListArray.from_arrays([0, len(items)], items if isinstance(items, pa.Array) else pa.array(items, kind))
+class Groups(NamedTuple):
+    """The groups of words in a block: their numbers in order, and the group of each occurrence."""
+
+    ids: np.ndarray
+    codes: np.ndarray
+    joined: np.ndarray
+    about: Callable[[np.ndarray], tuple[pa.Array, pa.Array]]  # what some groups are made of
+
+
+def _packed(codes: np.ndarray) -> bytes:
+    """Numbers below 2^32 in as few bytes each as the largest one needs."""
+    width = (int(codes.max(initial=1)).bit_length() + 7) // 8
+    return np.ascontiguousarray(codes, "<u4").view(np.uint8).reshape(-1, 4)[:, :width].tobytes()
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    codes = np.zeros((size, 4), np.uint8)
+    if size:
+        codes[:, :len(data) // size] = np.frombuffer(data, np.uint8).reshape(size, -1)
+    return codes.reshape(-1).view("<u4")
+
+
+def _cut_bytes(numbers: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of runs of numbers, from each cut to the next."""
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [
+        None, pa.py_buffer((cuts * numbers.itemsize).astype(np.int64)), pa.py_buffer(np.ascontiguousarray(numbers))]).cast(pa.binary())
+
+
+def _joined_bytes(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all rows of a binary column, and how many each row has."""
+    column = column.cast(pa.large_binary())
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    if not len(column):
+        return np.empty(0, kind), np.empty(0, np.int64)
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
+    return np.frombuffer(data.tobytes(), kind), np.diff(offsets) // np.dtype(kind).itemsize
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Single rows; a list of structs stays in Arrow."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1)
+            yield {name: row.column(name).flatten() if name == "kept" else row.column(name)[0].as_py()
+                   for name in batch.schema.names}
+
+
+def _word_ids(words: np.ndarray, word_langs: np.ndarray, langs: pa.Array) -> np.ndarray:
+    named = words_of(pa.RecordBatch.from_arrays([langs], ["text"]), outside=byte_table())
+    seeds = np.zeros(len(langs), np.uint64)
+    seeds[named.text] = named.hash
+    return mix(words ^ mix(seeds[word_langs]))
 
 
 def _word_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,20 +106,19 @@ def _word_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for number, block in enumerate(blocks(batches, block_bytes=BLOCK_BYTES)):
         words = words_of(block, lower=True, outside=_OUTSIDE)
         langs = block.column("lang").dictionary_encode()
-        seeds = words_of(pa.RecordBatch.from_arrays([langs.dictionary], ["text"]), outside=byte_table())
-        seed = np.zeros(len(langs.dictionary), np.uint64)
-        seed[seeds.text] = seeds.hash
         lang = langs.indices.to_numpy()[words.text]
         piece = np.searchsorted(np.flatnonzero(_BREAKS[words.data]), words.starts)
         joined = (piece[1:] == piece[:-1]) & (words.text[1:] == words.text[:-1])
-        ids, first, codes, counts = np.unique(
-            mix(words.hash ^ mix(seed[lang])), return_index=True, return_inverse=True, return_counts=True)
-        yield pa.RecordBatch.from_pydict({
-            "block": pa.array([(part << 32) + number], pa.int64()),
-            "codes": _one_row(codes, pa.int32()), "joined": _one_row(np.append(joined, [False] * (len(codes) > 0))),
-            "ids": _one_row(ids.view(np.int64)), "counts": _one_row(counts, pa.int64()),
-            "words": _one_row(_spans(words.data, words.starts[first], words.ends[first])),
-            "langs": _one_row(langs.dictionary.take(pa.array(lang[first])))})
+        _, first, codes = np.unique(_word_ids(words.hash, lang, langs.dictionary), return_index=True, return_inverse=True)
+        distinct = _spans(words.data, words.starts[first], words.ends[first])
+        yield pa.RecordBatch.from_pylist([{
+            "block": (part << 32) + number, "size": len(codes), "codes": _packed(codes),
+            "joined": np.packbits(joined).tobytes(), "words": " ".join(distinct.to_pylist()),
+            "word_langs": _packed(lang[first]), "langs": langs.dictionary.to_pylist(),
+            "lang_words": np.bincount(lang, minlength=len(langs.dictionary)).tolist()}], schema=pa.schema([
+                ("block", pa.int64()), ("size", pa.int64()), ("codes", pa.binary()), ("joined", pa.binary()),
+                ("words", pa.string()), ("word_langs", pa.binary()), ("langs", pa.list_(pa.string())),
+                ("lang_words", pa.list_(pa.int64()))]))
 
 
 def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -74,47 +131,115 @@ def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(taken)]).cast(pa.string())
 
 
-def _longer_occurrences(about: tuple[str, str]):
-    """Join each block's frequent occurrences with those that follow them, and tell once what each frequent group is."""
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            codes, joined = (row.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("codes", "joined"))
-            kept = row.column("kept").flatten()
-            code, group, total, told = (kept.field(c) for c in ("code", "id", "total", "told"))
-            ids = np.zeros(len(row.column(about[0]).flatten()), np.uint64)
-            frequent = np.zeros(len(ids), bool)
-            ids[code.to_numpy()], frequent[code.to_numpy()] = group.to_numpy().view(np.uint64), True
-            frequent = frequent[codes]
-            extended = np.append(joined[:-1] & frequent[:-1] & frequent[1:], False)
-            at = np.flatnonzero(extended)
-            pairs, longer, counts = np.unique(
-                codes[at].astype(np.int64) * len(ids) + codes[at + 1], return_inverse=True, return_counts=True)
-            left, right = ids[pairs // len(ids)], ids[pairs % len(ids)]
-            known = [group.filter(told), total.filter(told),
-                     *[row.column(c).flatten().take(code.filter(told)) for c in about]]
+def _joined(row: dict) -> np.ndarray:
+    joined = np.zeros(row["size"], bool)
+    joined[:-1] = np.unpackbits(np.frombuffer(row["joined"], np.uint8), count=max(row["size"] - 1, 0))
+    return joined
+
+
+def _single_words(row: dict) -> Groups:
+    words = words_of(pa.RecordBatch.from_arrays([pa.array([row["words"]])], ["text"]), outside=byte_table(0x20))
+    langs, lang = pa.array(row["langs"], pa.string()), _unpacked(row["word_langs"], len(words.hash))
+
+    def about(some: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        return _spans(words.data, words.starts[some], words.ends[some]), langs.take(pa.array(lang[some]))
+
+    return Groups(_word_ids(words.hash, lang, langs), _unpacked(row["codes"], row["size"]), _joined(row), about)
+
+
+def _longer_groups(row: dict) -> Groups:
+    """Merge-join the occurrences in a block with those that directly follow them."""
+    ids, codes = np.frombuffer(row["ids"], np.uint64), _unpacked(row["codes"], row["size"])
+    at = np.flatnonzero(_joined(row))
+    left, right = ids[codes[at]], ids[codes[at + 1]]
+    longer, first, codes = np.unique(mix(mix(left) + right), return_index=True, return_inverse=True)
+    joined = np.zeros(len(at), bool)
+    joined[:-1] = at[1:] == at[:-1] + 1
+    return Groups(longer, codes, joined, lambda some: tuple(pa.array(side[first[some]].view(np.int64)) for side in (left, right)))
+
+
+def _counts_by_range(groups_of: Callable[[dict], Groups], ranges: int):
+    """Each block's counts of its groups, in runs that lie in one range of numbers."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            groups = groups_of(row)
+            counts = np.bincount(groups.codes, minlength=len(groups.ids)).astype(np.int32)
+            found, starts = np.unique(
+                (groups.ids >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), return_index=True)
+            cuts = np.append(starts, len(groups.ids))
             yield pa.RecordBatch.from_pydict({
-                "block": row.column("block"), "codes": _one_row(longer, pa.int32()), "joined": _one_row(extended[at + 1]),
-                "ids": _one_row(mix(mix(left) + right).view(np.int64)), "counts": _one_row(counts, pa.int64()),
-                "lefts": _one_row(left.view(np.int64)), "rights": _one_row(right.view(np.int64)),
-                "known": _one_row(known[0]), "totals": _one_row(known[1]),
-                "first_of": _one_row(known[2]), "second_of": _one_row(known[3])})
+                "range": pa.array(found.astype(np.int64)), "block": pa.array(np.full(len(found), row["block"], np.int64)),
+                "start": pa.array(starts.astype(np.int64)),
+                "ids": _cut_bytes(groups.ids, cuts), "counts": _cut_bytes(counts, cuts)})
+
+    return count
+
+
+def _frequent_in_range(least: int):
+    """Add up the counts of a range; per block its groups that occur ``least`` times or more in all.
+
+    The first block that holds a group gets its total, the others get 0. So one block tells about it.
+    """
+
+    def add(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")  # the same block tells if the task is repeated
+        (ids, sizes), (counts, _) = _joined_bytes(table["ids"], np.uint64), _joined_bytes(table["counts"], np.int32)
+        ends = np.cumsum(sizes)
+        codes = np.arange(len(ids)) + np.repeat(table["start"].to_numpy() - ends + sizes, sizes)
+        order = np.argsort(ids, kind="stable")
+        in_order = ids[order]
+        first = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
+        sums = np.add.reduceat(counts[order].astype(np.int64), first)
+        kept, totals = np.zeros(len(ids), bool), np.zeros(len(ids), np.int64)
+        kept[order] = np.repeat(sums >= least, np.diff(np.append(first, len(ids))))
+        totals[order[first]] = sums
+        cuts = np.append(0, np.cumsum(kept)[ends - 1])
+        out = pa.table({"block": table["block"], "codes": _cut_bytes(codes[kept].astype(np.int32), cuts),
+                        "totals": _cut_bytes(totals[kept], cuts)})
+        return out.filter(pa.array(np.diff(cuts) > 0))
+
+    return add
+
+
+def _frequent_occurrences(groups_of: Callable[[dict], Groups]):
+    """Keep a block's occurrences of frequent groups, and tell what each group is that this block tells about."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            groups = groups_of(row)
+            codes, totals = (_joined_bytes(row["kept"].field(name), kind)[0]
+                             for name, kind in (("codes", np.int32), ("totals", np.int64)))
+            frequent = np.zeros(len(groups.ids), bool)
+            frequent[codes] = True
+            told = codes[totals > 0]
+            at = np.flatnonzero(frequent[groups.codes])
+            joined = groups.joined[at[:-1]] & (at[1:] == at[:-1] + 1)
+            first_of, second_of = groups.about(told)
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array([row["block"]], pa.int64()), "size": pa.array([len(at)], pa.int64()),
+                "codes": pa.array([_packed((np.cumsum(frequent) - 1)[groups.codes[at]])]),
+                "joined": pa.array([np.packbits(joined).tobytes()]), "ids": pa.array([groups.ids[frequent].tobytes()]),
+                "known": _one_row(pa.array(groups.ids[told].view(np.int64))), "totals": _one_row(pa.array(totals[totals > 0])),
+                "first_of": _one_row(first_of), "second_of": _one_row(second_of)})
+
+    return keep
+
 
-    return join
+def _one_row(items: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(items)], items)
 
 
-def _frequent(occurrences: DataFrame, least: int) -> DataFrame:
-    """Per block, its groups that occur ``least`` times or more in all; one block of each group is to tell about it."""
-    found = (occurrences.select("block", F.posexplode(F.arrays_zip("ids", "counts")).alias("code", "g"))
-             .select("block", "code", F.col("g.ids").alias("id"), F.col("g.counts").alias("n"))
-             .where("block is not null").repartition("id"))
-    # Both sides of the join read the rows of this one shuffle, as they use the same columns and filters.
-    counted = (found.groupBy("id").agg(F.sum("n").alias("total"), F.min("block").alias("first_block"),
-                                       F.min_by("code", "block").alias("first_code"))
-               .where(F.col("total") >= least))
-    told = (F.col("block") == F.col("first_block")) & (F.col("code") == F.col("first_code"))
-    place = F.struct("code", "id", "n", F.when(told, F.col("total")).alias("total"), told.alias("told"))
-    return found.join(counted.hint("shuffle_hash"), "id").groupBy("block").agg(F.collect_list(place).alias("kept"))
+def _frequent_groups(occurrences: DataFrame, groups_of: Callable[[dict], Groups], kind: str, least: int) -> DataFrame:
+    """From a relation of occurrences to that of the frequent groups in it, with what is to be told about them."""
+    relation = occurrences.drop("lang_words", "known", "totals", "first_of", "second_of")
+    ranges = (occurrences.agg(F.sum("size")).first()[0] or 0) // RANGE_OCCURRENCES + 1
+    frequent = (relation.mapInArrow(_counts_by_range(groups_of, ranges), _COUNTS)
+                .groupBy("range").applyInArrow(_frequent_in_range(least), _FREQUENT)
+                .groupBy("block").agg(F.collect_list(F.struct("codes", "totals")).alias("kept")))
+    schema = (f"{_OCCURRENCES}, ids binary, known array<long>, totals array<long>, "
+              f"first_of array<{kind}>, second_of array<{kind}>")
+    return relation.join(frequent, "block").mapInArrow(_frequent_occurrences(groups_of), schema)
 
 
 def _with_parts(groups: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -152,15 +277,11 @@ def mine_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, best: int = BE
     """
     rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
     occurrences = saved(rows.mapInArrow(_word_occurrences, f"{_OCCURRENCES}, {_WORDS}"), "word-occurrences")
-    pair = F.explode(F.arrays_zip(F.col("langs").alias("lang"), F.col("counts").alias("n"))).alias("w")
-    totals = occurrences.select(pair).groupBy(F.col("w.lang").alias("lang")).agg(F.sum("w.n").alias("n_words"))
-    levels, about, kind = [], ("words", "langs"), "string"
+    per_lang = F.explode(F.arrays_zip("langs", "lang_words")).alias("w")
+    totals = occurrences.select(per_lang).groupBy(F.col("w.langs").alias("lang")).agg(F.sum("w.lang_words").alias("n_words"))
+    levels, groups_of, kind = [], _single_words, "string"
     for size in range(1, LONGEST + 1):
-        schema = (f"{_OCCURRENCES}, {_GROUPS}, known array<long>, totals array<long>, "
-                  f"first_of array<{kind}>, second_of array<{kind}>")
-        occurrences = saved(occurrences.select("block", "codes", "joined", *about)
-                            .join(_frequent(occurrences, least_count), "block")
-                            .mapInArrow(_longer_occurrences(about), schema), f"occurrences-{size + 1}")
+        occurrences = saved(_frequent_groups(occurrences, groups_of, kind, least_count), f"occurrences-{size}")
         known = (occurrences.select(F.explode(F.arrays_zip("known", "totals", "first_of", "second_of")).alias("g"))
                  .select(F.col("g.known").alias("id"), F.col("g.totals").alias("n"), "g.first_of", "g.second_of"))
         if size == 1:
@@ -170,7 +291,7 @@ def mine_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, best: int = BE
         else:
             groups = known.withColumnsRenamed({"first_of": "left", "second_of": "right"})
             levels.append(saved(_with_parts(groups, levels[-1]), f"phrases-{size}"))
-        about, kind = ("lefts", "rights"), "bigint"
+        groups_of, kind = _longer_groups, "bigint"
     levels = levels[1:]
     candidates = None
     for size, level in enumerate(levels, 2):
