@@ -37,10 +37,10 @@ RANGE_OCCURRENCES = 2 << 20
 
 _BREAKS = byte_table(*b".,;:!?", range(0x0A, 0x0E))
 _OUTSIDE = _BREAKS | byte_table(0x20, 0x09)
-# codes: the group of each occurrence, as a place in the block's groups, which are in the order of their numbers.
+# codes: the group of each occurrence, as a place among the block's groups, the most frequent first.
 # joined: a bit for each occurrence, whether the next one directly follows.
 _OCCURRENCES = "block long, size long, codes binary, joined binary"
-_WORDS = "words string, word_langs binary, langs array<string>, lang_words array<long>"
+_WORDS = "words binary, words_size long, word_langs binary, langs array<string>, lang_words array<long>"
 _COUNTS = "range long, block long, start long, ids binary, counts binary"
 _FREQUENT = "block long, codes binary, totals binary"
 
@@ -55,16 +55,26 @@ class Groups(NamedTuple):
 
 
 def _packed(codes: np.ndarray) -> bytes:
-    """Numbers below 2^32 in as few bytes each as the largest one needs."""
-    width = (int(codes.max(initial=1)).bit_length() + 7) // 8
-    return np.ascontiguousarray(codes, "<u4").view(np.uint8).reshape(-1, 4)[:, :width].tobytes()
+    """Whole numbers in little room: their lowest bytes, then the next ones and so on, compressed."""
+    planes = np.ascontiguousarray(np.ascontiguousarray(codes, "<u4").view(np.uint8).reshape(-1, 4).T)
+    return pa.compress(pa.py_buffer(planes), codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, size: int) -> np.ndarray:
-    codes = np.zeros((size, 4), np.uint8)
-    if size:
-        codes[:, :len(data) // size] = np.frombuffer(data, np.uint8).reshape(size, -1)
-    return codes.reshape(-1).view("<u4")
+    planes = np.frombuffer(pa.decompress(data, 4 * size, codec="zstd"), np.uint8) if size else np.empty(0, np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, size).T).reshape(-1).view("<u4")
+
+
+def _common_first(codes: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The groups in the order of their frequency, and the codes by that order, which compress better."""
+    order = np.argsort(-np.bincount(codes, minlength=groups), kind="stable")
+    return order, _places(order)[codes]
+
+
+def _places(order: np.ndarray) -> np.ndarray:
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return places
 
 
 def _cut_bytes(numbers: np.ndarray, cuts: np.ndarray) -> pa.Array:
@@ -110,14 +120,17 @@ def _word_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         piece = np.searchsorted(np.flatnonzero(_BREAKS[words.data]), words.starts)
         joined = (piece[1:] == piece[:-1]) & (words.text[1:] == words.text[:-1])
         _, first, codes = np.unique(_word_ids(words.hash, lang, langs.dictionary), return_index=True, return_inverse=True)
-        distinct = _spans(words.data, words.starts[first], words.ends[first])
+        order, codes = _common_first(codes, len(first))
+        first = first[order]
+        distinct = " ".join(_spans(words.data, words.starts[first], words.ends[first]).to_pylist()).encode()
         yield pa.RecordBatch.from_pylist([{
             "block": (part << 32) + number, "size": len(codes), "codes": _packed(codes),
-            "joined": np.packbits(joined).tobytes(), "words": " ".join(distinct.to_pylist()),
+            "joined": np.packbits(joined).tobytes(), "words_size": len(distinct),
+            "words": pa.compress(distinct, codec="zstd", asbytes=True),
             "word_langs": _packed(lang[first]), "langs": langs.dictionary.to_pylist(),
             "lang_words": np.bincount(lang, minlength=len(langs.dictionary)).tolist()}], schema=pa.schema([
                 ("block", pa.int64()), ("size", pa.int64()), ("codes", pa.binary()), ("joined", pa.binary()),
-                ("words", pa.string()), ("word_langs", pa.binary()), ("langs", pa.list_(pa.string())),
+                ("words", pa.binary()), ("words_size", pa.int64()), ("word_langs", pa.binary()), ("langs", pa.list_(pa.string())),
                 ("lang_words", pa.list_(pa.int64()))]))
 
 
@@ -138,13 +151,18 @@ def _joined(row: dict) -> np.ndarray:
 
 
 def _single_words(row: dict) -> Groups:
-    words = words_of(pa.RecordBatch.from_arrays([pa.array([row["words"]])], ["text"]), outside=byte_table(0x20))
+    text = pa.decompress(row["words"], row["words_size"], codec="zstd", asbytes=True) if row["words_size"] else b""
+    words = words_of(pa.RecordBatch.from_arrays([pa.array([text]).cast(pa.string())], ["text"]), outside=byte_table(0x20))
     langs, lang = pa.array(row["langs"], pa.string()), _unpacked(row["word_langs"], len(words.hash))
 
+    ids = _word_ids(words.hash, lang, langs)
+    order = np.argsort(ids)
+
     def about(some: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        some = order[some]
         return _spans(words.data, words.starts[some], words.ends[some]), langs.take(pa.array(lang[some]))
 
-    return Groups(_word_ids(words.hash, lang, langs), _unpacked(row["codes"], row["size"]), _joined(row), about)
+    return Groups(ids[order], _places(order)[_unpacked(row["codes"], row["size"])], _joined(row), about)
 
 
 def _longer_groups(row: dict) -> Groups:
@@ -216,10 +234,11 @@ def _frequent_occurrences(groups_of: Callable[[dict], Groups]):
             at = np.flatnonzero(frequent[groups.codes])
             joined = groups.joined[at[:-1]] & (at[1:] == at[:-1] + 1)
             first_of, second_of = groups.about(told)
+            order, codes = _common_first((np.cumsum(frequent) - 1)[groups.codes[at]], np.count_nonzero(frequent))
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([row["block"]], pa.int64()), "size": pa.array([len(at)], pa.int64()),
-                "codes": pa.array([_packed((np.cumsum(frequent) - 1)[groups.codes[at]])]),
-                "joined": pa.array([np.packbits(joined).tobytes()]), "ids": pa.array([groups.ids[frequent].tobytes()]),
+                "codes": pa.array([_packed(codes)]),
+                "joined": pa.array([np.packbits(joined).tobytes()]), "ids": pa.array([groups.ids[frequent][order].tobytes()]),
                 "known": _one_row(pa.array(groups.ids[told].view(np.int64))), "totals": _one_row(pa.array(totals[totals > 0])),
                 "first_of": _one_row(first_of), "second_of": _one_row(second_of)})
 
