@@ -2,7 +2,9 @@
 
 import random
 import re
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +83,19 @@ def test_similar_sets_equal_brute_force(spark, monkeypatch, unit):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_sets.similar_set_groups(docs).collect()}
     assert found == {i: (len(s), least[i]) for i, s in enumerate(sets)}
     assert similar_sets.similar_set_groups(docs.where(F.lit(False))).count() == 0
+
+
+def test_many_copies_are_linked_by_their_differences():
+    """A longer set among thousands of edited copies, which are then not measured against it."""
+    rng = np.random.default_rng(3)
+    common, edits = np.arange(400) * 10, np.minimum(rng.integers(0, 60, 3000), 30)
+    sets = [np.arange(3000, 9000, 10)]
+    for count in edits.tolist():
+        sets.append(common.copy())
+        sets[-1][rng.choice(400, count, replace=False)] += rng.integers(1, 10, count)
+    started = time.process_time()
+    pairs = list(similar_sets.linking_pairs([np.sort(s).astype(np.uint64) for s in sets]))
+    assert time.process_time() - started < 12
+    linked = {i for pair in pairs for i in pair}
+    assert len(pairs) == len(linked) - 1
+    assert linked.issuperset((np.flatnonzero(edits <= 10) + 1).tolist()) and 0 not in linked

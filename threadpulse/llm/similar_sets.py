@@ -5,9 +5,9 @@ The join skips what relations between sets make needless:
 1. Equal sets collapse into one. The others are cut into blocks at fixed positions of the hash range, one more
    than the shingles that two linked sets of their size may differ in. So linked sets have an equal block, and
    the index lists sets by whole blocks: entries with other blocks at that position are never read.
-2. Sets that share a list form groups. Within a group, one set's overlaps are computed in full, and each other
-   set is kept as its difference from that one. The overlap of any two then follows from their short differences
-   alone, and sets close to the first are linked without looking at all.
+2. Sets that share a list form groups. Within a group, the shingles that most copies of a text hold are its core,
+   and each copy is kept as its difference from that. The overlap of any two then follows from their short
+   differences alone, and sets close to the core are linked without looking at all.
 3. A set that is already connected with another is not compared with it again.
 
 Groups are compared in units of bounded size, and every two parts of a large group meet in one unit.
@@ -28,6 +28,7 @@ from threadpulse.llm.text_blocks import blocks, mix, words_of
 
 SHINGLE_WORDS = 3
 UNIT_SHINGLES = 1_500_000  # about how many shingles of a group are compared with as many others at once
+FEW_HOLDERS = 32  # sets are compared by their whole contents if so few share a shingle on average
 
 # Two sets of a and b shingles overlap by 90% exactly if 19 times the shingles in one of them only is at most a + b.
 _DIFFERENCE = 19
@@ -74,28 +75,47 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "keys": pa.ListArray.from_arrays(np.array(ends, np.int32), keys.view(np.int64))})
 
 
-def linking_pairs(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Linked pairs of sets that connect all sets with a chain of links."""
-    first = max(sets, key=len)
-    rest = [np.setxor1d(first, s, assume_unique=True) for s in sets]
-    sizes, far = np.array([len(s) for s in sets]), np.array([len(r) for r in rest])
-    # Which sets have a shingle in their difference: members[start[t]:start[t + 1]].
-    _, token = np.unique(np.concatenate(rest), return_inverse=True)
-    members = np.repeat(np.arange(len(sets)), far)[np.argsort(token, kind="stable")]
-    start = np.concatenate(([0], np.cumsum(np.bincount(token))))
-    bounds = np.concatenate(([0], np.cumsum(far)))
-    group = np.arange(len(sets))
+def _common_core(token: np.ndarray, owner: np.ndarray, sizes: np.ndarray, held_by: np.ndarray) -> np.ndarray:
+    """Which tokens most sets around the best connected one hold."""
+    centre = np.argmax(np.bincount(owner, held_by[token], minlength=len(sizes)))
+    core = np.zeros(len(held_by), bool)
+    core[token[owner == centre]] = True
+    shared = np.bincount(owner[core[token]], minlength=len(sizes))
+    near = 2 * shared > np.maximum(sizes, sizes[centre])
+    return 2 * np.bincount(token[near[owner]], minlength=len(held_by)) > near.sum()
+
+
+def _apart_from(core: np.ndarray, token: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens that are either in a set or in the core, but not in both, and the sets they belong to."""
+    common, members = np.flatnonzero(core), core[token]
+    lacks = np.ones((n, len(common)), bool)
+    lacks[owner[members], np.searchsorted(common, token[members])] = False
+    sets, at = np.nonzero(lacks)
+    return np.concatenate((token[~members], common[at])), np.concatenate((owner[~members], sets))
+
+
+def _links(token: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that connect all linked sets, given each set's tokens or its difference from a common core."""
+    far = np.bincount(owner, minlength=len(sizes))
+    # Which sets have a token: members[start[t]:start[t + 1]].
+    _, token = np.unique(token, return_inverse=True)
+    held_by = np.bincount(token)
+    members = owner[np.argsort(token, kind="stable")]
+    start = np.concatenate(([0], np.cumsum(held_by)))
+    own = np.bincount(owner[held_by[token] == 1], minlength=len(sizes))  # no other set has these
+    token, bounds = token[np.argsort(owner, kind="stable")], np.concatenate(([0], np.cumsum(far)))
+    group = np.arange(len(sizes))
     for i in np.argsort(far, kind="stable").tolist():
         allowed = sizes + sizes[i]
-        open_ = (group != group[i]) & (_DIFFERENCE * np.abs(far - far[i]) <= allowed)
+        open_ = (group != group[i]) & (_DIFFERENCE * np.maximum(np.abs(far - far[i]), own + own[i]) <= allowed)
         if not open_.any():
             continue
         linked = open_ & (_DIFFERENCE * (far + far[i]) <= allowed)
         if not linked[open_].all():
-            own = token[bounds[i]:bounds[i + 1]]
-            lengths = start[own + 1] - start[own]
-            at = np.arange(lengths.sum()) + np.repeat(start[own] - np.cumsum(lengths) + lengths, lengths)
-            shared = np.bincount(members[at], minlength=len(sets))
+            tokens = token[bounds[i]:bounds[i + 1]]
+            lengths = start[tokens + 1] - start[tokens]
+            at = np.arange(lengths.sum()) + np.repeat(start[tokens] - np.cumsum(lengths) + lengths, lengths)
+            shared = np.bincount(members[at], minlength=len(sizes))
             linked = open_ & (_DIFFERENCE * (far + far[i] - 2 * shared) <= allowed)
         partners = np.flatnonzero(linked)
         _, one = np.unique(group[partners], return_index=True)
@@ -103,6 +123,46 @@ def linking_pairs(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
         group[np.isin(group, group[partners])] = group[i]
 
 
+def linking_pairs(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Linked pairs of sets that connect all sets with a chain of links.
+
+    Copies of one text are compared by what sets them apart from its common core. These differences have few
+    tokens in common, so the work hardly depends on how many copies there are. Sets whose distances from the
+    core lie too far apart for a link are compared separately, around cores of their own.
+    """
+    left, sizes = np.arange(len(sets)), np.array([len(s) for s in sets])
+    _, token = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(left, sizes)
+
+    def keep(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        rows = chosen[owner]
+        return left[chosen], sizes[chosen], token[rows], (np.cumsum(chosen) - 1)[owner[rows]]
+
+    while len(left) > 1:
+        held_by = np.bincount(token)
+        own = np.bincount(owner[held_by[token] == 1], minlength=len(left))
+        possible = _DIFFERENCE * own <= sizes + sizes * 10 // 9  # a partner has at most 10/9 of the size
+        if not possible.all():
+            left, sizes, token, owner = keep(possible)
+            continue
+        if held_by[token].mean() <= FEW_HOLDERS:
+            yield from ((left[i], left[j]) for i, j in _links(token, owner, sizes))
+            return
+        core = _common_core(token, owner, sizes, held_by)
+        far = sizes + core.sum() - 2 * np.bincount(owner[core[token]], minlength=len(left))
+        # Linked sets overlap in these ranges around their distances; the first run of overlaps holds the copies.
+        order = np.argsort(_DIFFERENCE * far - sizes, kind="stable")
+        reach = np.maximum.accumulate((_DIFFERENCE * far + sizes)[order])
+        gaps = np.flatnonzero((_DIFFERENCE * far - sizes)[order][1:] > reach[:-1])
+        chosen = np.zeros(len(left), bool)
+        chosen[order[:gaps[0] + 1] if len(gaps) else order] = True
+        names, lengths, tokens, owners = keep(chosen)
+        if far[chosen].sum() <= lengths.sum():  # or else the differences would take more room than the sets
+            tokens, owners = _apart_from(core, tokens, owners, len(names))
+        yield from ((names[i], names[j]) for i, j in _links(tokens, owners, lengths))
+        left, sizes, token, owner = keep(~chosen)
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within each unit; the rows of a unit follow one another."""
     unit, docs, sets = None, [], []
