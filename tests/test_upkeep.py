@@ -1,6 +1,7 @@
 """Keeping the store in step with exports, feeding the raw topic, and validating the trained model."""
 
 import json
+import threading
 from collections import Counter
 
 import pytest
@@ -129,3 +130,16 @@ def test_folds_keep_texts_together_and_add_up(spark, sf001):
     assert sum(r["positives"] for r in found) == rows.where("positive = 1").count()
     assert all(r["accuracy"] == pytest.approx(r["correct"] / r["test_rows"]) for r in found)
     assert training.cross_validate(rows.where("false")).where("accuracy is null").count() == 5
+
+
+def test_folds_are_trained_side_by_side(spark, monkeypatch):
+    rows = spark.createDataFrame([(f"buono {i} bello", i % 2) for i in range(60)], "text string, positive int")
+    fit, all_started = training.fit_sentiment, threading.Barrier(3, timeout=60)
+
+    def fit_together(*args, **params):
+        all_started.wait()
+        return fit(*args, **params)
+
+    monkeypatch.setattr(training, "fit_sentiment", fit_together)
+    found = training.cross_validate(rows, folds=3, min_count=1, vector_size=5).collect()
+    assert [r["fold"] for r in found] == [1, 2, 3] and sum(r["test_rows"] for r in found) == 60

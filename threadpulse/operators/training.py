@@ -7,6 +7,10 @@ document vector) and unregularized logistic regression.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import RegexTokenizer, StopWordsRemover, Word2Vec
@@ -103,24 +107,33 @@ def with_fold(rows: DataFrame, folds: int = 5, text_col: str = "text") -> DataFr
 def cross_validate(rows: DataFrame, folds: int = 5, **params) -> DataFrame:
     """Accuracy on unseen texts: for each fold a new model learns from the others and predicts its rows.
 
+    The folds are independent and run side by side, as one model's many short passes leave most cores idle.
     ``rows`` are usable training rows. A fold without rows, or whose other folds are empty, has no accuracy.
     """
-    spark, results = rows.sparkSession, []
+    spark = rows.sparkSession
     dealt = with_fold(rows, folds).persist()
+
+    def correct_in(fold: int) -> int:
+        model = fit_sentiment(dealt.where(F.col("fold") != fold), **params)
+        predicted = model.transform(dealt.where(F.col("fold") == fold))
+        return predicted.where(F.col("prediction") == F.col(LABEL)).count()
+
     try:
         sizes = {r["fold"]: r for r in dealt.groupBy("fold").agg(
             F.count(F.lit(1)).alias("rows"), F.sum(LABEL).alias("positives")).collect()}
         total = sum(r["rows"] for r in sizes.values())
-        for fold in range(1, folds + 1):
-            test, positives = (sizes[fold]["rows"], sizes[fold]["positives"]) if fold in sizes else (0, 0)
-            correct = 0
-            if test and total > test:
-                model = fit_sentiment(dealt.where(F.col("fold") != fold), **params)
-                predicted = model.transform(dealt.where(F.col("fold") == fold))
-                correct = predicted.where(F.col("prediction") == F.col(LABEL)).count()
-            results.append((fold, total - test, test, positives, correct, correct / test if total > test > 0 else None))
+        usable = [fold for fold in sizes if sizes[fold]["rows"] < total]
+        # Wrapped one by one, since each thread needs job properties of its own.
+        jobs = [inheritable_thread_target(spark)(partial(correct_in, fold)) for fold in usable]
+        with ThreadPoolExecutor(folds) as pool:
+            found = dict(zip(usable, pool.map(lambda job: job(), jobs), strict=True))
     finally:
         dealt.unpersist()
+    results = []
+    for fold in range(1, folds + 1):
+        test, positives = (sizes[fold]["rows"], sizes[fold]["positives"]) if fold in sizes else (0, 0)
+        correct = found.get(fold, 0)
+        results.append((fold, total - test, test, positives, correct, correct / test if fold in found else None))
     return spark.createDataFrame(results, "fold int, training_rows long, test_rows long, positives long, correct long, "
                                           "accuracy double")
 
