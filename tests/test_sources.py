@@ -125,6 +125,15 @@ def test_compaction_keeps_rows_and_settles(spark, tmp_path, file_bytes):
     assert read_documents(spark, path).count() == rows.count() + 2
 
 
+def test_small_days_are_compacted_by_many_tasks(spark, tmp_path):
+    rows, path = indexed(spark), f"{tmp_path}/store"
+    for part in rows.randomSplit([1.0] * 2, seed=1):
+        append_documents(part, path)
+    compact_documents(spark, path)
+    writers = {file.rsplit("/", 1)[1].split("-")[1] for file in read_documents(spark, path).inputFiles()}
+    assert len(writers) >= spark.sparkContext.defaultParallelism > 1
+
+
 def test_erased_rows_are_in_no_file(spark, tmp_path):
     rows, path, cleaned = indexed(spark), f"{tmp_path}/store", f"{tmp_path}/cleaned"
     user = rows.where("user_id is not null").first()["user_id"]

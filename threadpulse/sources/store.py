@@ -83,14 +83,16 @@ def _files_by_day(spark: SparkSession, path: str) -> DataFrame:
 
 def _pack(spark: SparkSession, path: str, days: list, file_bytes: int) -> bool:
     """Write days that have too many files anew, in files of about ``file_bytes``; whether there were any."""
+    # Small days share tasks, but only so many that there is a task for every core.
+    share = min(file_bytes, sum(day["bytes"] for day in days) // (2 * spark.sparkContext.defaultParallelism))
     tasks, room, plan, parts = 0, 0, [], set()
     for day in days:
         files = max(1, round(day["bytes"] / file_bytes))
         if day["files"] <= files:
             continue
-        # Small days share a task, which writes one file for each of them. A large day has tasks of its own.
+        # A shared task writes one file for each of its days. A large day has tasks of its own.
         if files > 1 or day["bytes"] > room:
-            tasks, room = tasks + files, file_bytes if files == 1 else 0
+            tasks, room = tasks + files, max(share, day["bytes"]) if files == 1 else 0
         room -= day["bytes"]
         plan.append((day["document_date"], tasks - files, files))
         parts.update(day["parts"])
