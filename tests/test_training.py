@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from threadpulse.operators import training
 from threadpulse.plans import modeling
+from threadpulse.sources.marks import read_marked
 
 
 @pytest.fixture(scope="module")
@@ -108,7 +109,7 @@ def test_pipeline_scorer_scores_streams_like_batch(spark, separable):
     run = tempfile.mkdtemp(prefix="pipeline-stream-")
     records.write.parquet(f"{run}/raw")
     jobs.await_all(jobs.score(jobs.topic_stream(spark, f"{run}/raw"), scorer, f"{run}/out", f"{run}/rej", f"{run}/c"))
-    streamed = {(r["partition"], r["offset"]): r["polarity"] for r in spark.read.parquet(f"{run}/out").collect()}
+    streamed = {(r["partition"], r["offset"]): r["polarity"] for r in read_marked(spark, f"{run}/out").collect()}
     from threadpulse.plans.topics import scored_documents
 
     batch = {(r["partition"], r["offset"]): r["polarity"] for r in scored_documents(records, scorer).collect()}
