@@ -11,6 +11,8 @@ So the ids of a text are those of its pieces in order. Nothing here loops over p
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -51,8 +53,14 @@ def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start[:-1])
 
 
+@lru_cache(maxsize=1)
+def known_pieces(path: str) -> PieceIds:
+    """The table of this worker process for a tokenizer's file; the next tasks find in it what earlier ones met."""
+    return PieceIds(load_tokenizer(path))
+
+
 class PieceIds:
-    """A table of the pieces met so far with their ids. It grows to ``TABLE_BYTES`` and belongs to one task."""
+    """A table of the pieces met so far with their ids. It grows to about ``TABLE_BYTES``."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._end = tokenizer, tokenizer.token_to_id(END_OF_TEXT)
@@ -68,9 +76,10 @@ class PieceIds:
         ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int32)
         ends = np.flatnonzero(ids == self._end)
         bounds = np.append(ends - np.arange(len(ends)), len(ids) - len(ends)) + len(self._ids)
-        self._ids = np.concatenate((self._ids, ids[ids != self._end]))
-        self._bounds = np.concatenate((self._bounds, bounds))
-        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        # All three change together, whatever fails before.
+        self._ids, self._bounds, self._pieces = (
+            np.concatenate((self._ids, ids[ids != self._end])), np.concatenate((self._bounds, bounds)),
+            pa.concat_arrays([self._pieces, pieces]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where those of each text start and end."""
@@ -87,11 +96,12 @@ class PieceIds:
             None, pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
         at = pc.index_in(coded.dictionary, value_set=self._pieces)
-        new = coded.dictionary.filter(at.is_null())
+        unknown, at = at.is_null(), at.fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        new = coded.dictionary.filter(unknown)
         if len(new):
+            at[at < 0] = np.arange(len(self._pieces), len(self._pieces) + len(new))
             self._learn(new)
-            at = pc.index_in(coded.dictionary, value_set=self._pieces)
-        rows = at.to_numpy()[coded.indices.to_numpy()]
+        rows = at[coded.indices.to_numpy()]
         first, sizes = self._bounds[rows], self._bounds[rows + 1] - self._bounds[rows]
         ends = np.concatenate(([0], np.cumsum(sizes)))
         ids = self._ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], sizes)]

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadpulse.llm.piece_cache import PieceIds, load_tokenizer
+from threadpulse.llm.piece_cache import PieceIds, known_pieces
 from threadpulse.llm.tables import texts
 from threadpulse.llm.text_blocks import blocks
 
@@ -58,7 +58,7 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str, sample_docs: int = SA
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = PieceIds(load_tokenizer(tokenizer_file))
+        known = known_pieces(tokenizer_file)
         for block in blocks(batches):
             # Dictionaries gain little from what stands far inside a document.
             yield pa.RecordBatch.from_pydict({"ids": [ids[:16 << 10] for ids in _encode(known, block)]})
@@ -89,7 +89,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
         f"{path}/dictionary")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, known = TaskContext.get().partitionId(), PieceIds(load_tokenizer(tokenizer_file))
+        part, known = TaskContext.get().partitionId(), known_pieces(tokenizer_file)
         compressor = zstandard.ZstdCompressor(3, dict_data=zstandard.ZstdCompressionDict(dictionary))
         for chunk, block in enumerate(blocks(batches, block_bytes=CHUNK_BYTES)):
             encoded = _encode(known, block)
