@@ -22,6 +22,7 @@ from threadpulse.llm.text_blocks import byte_table, text_buffer
 
 END_OF_TEXT = "<|endoftext|>"
 TABLE_BYTES = 24 << 20  # then the table starts anew; this bounds memory, not results
+PIECES_AT_ONCE = 4_096  # the library holds over a hundred bytes for each token of a call
 _SPECIAL = "<|"  # texts with this may hold a special token, and are encoded as a whole
 
 _LETTER = byte_table(range(0x41, 0x5B), range(0x61, 0x7B))
@@ -71,15 +72,18 @@ class PieceIds:
         self._bounds = np.zeros(1, np.int64)
 
     def _learn(self, pieces: pa.Array) -> None:
-        """Encode new pieces in one call; no token reaches across the end-of-text token between them."""
-        joined = END_OF_TEXT.join(pieces.to_pylist())
-        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int32)
-        ends = np.flatnonzero(ids == self._end)
-        bounds = np.append(ends - np.arange(len(ends)), len(ids) - len(ends)) + len(self._ids)
+        """Encode new pieces; no token reaches across the end-of-text token between them."""
+        ids, bounds, size = [self._ids], [self._bounds], len(self._ids)
+        for start in range(0, len(pieces), PIECES_AT_ONCE):
+            joined = END_OF_TEXT.join(pieces.slice(start, PIECES_AT_ONCE).to_pylist())
+            found = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int32)
+            ends = np.flatnonzero(found == self._end)
+            bounds.append(np.append(ends - np.arange(len(ends)), len(found) - len(ends)) + size)
+            ids.append(found[found != self._end])
+            size += len(ids[-1])
         # All three change together, whatever fails before.
         self._ids, self._bounds, self._pieces = (
-            np.concatenate((self._ids, ids[ids != self._end])), np.concatenate((self._bounds, bounds)),
-            pa.concat_arrays([self._pieces, pieces]))
+            np.concatenate(ids), np.concatenate(bounds), pa.concat_arrays([self._pieces, pieces]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where those of each text start and end."""
