@@ -5,6 +5,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +39,21 @@ def test_phrases_keep_to_pieces_and_languages(spark):
     assert phrases.mine_phrases(docs.where("false")).count() == 0
 
 
+def test_counts_of_rare_groups_take_little_room():
+    ids = np.unique(np.random.default_rng(3).integers(0, 1 << 64, 100_000, np.uint64))
+    groups = phrases.Groups(ids, np.append(np.arange(len(ids)), [7, 7, 99_000]), np.empty(0, bool), None)
+    count = phrases._counts_by_range(lambda row: groups, 5)
+    counted = pa.Table.from_batches(count(iter([pa.RecordBatch.from_pydict({"block": [1]})])))
+    assert len(counted) == 5
+    assert sum(len(run) for name in ("ids", "counts") for run in counted[name].to_pylist()) < 7 * len(ids)
+    codes, totals = [], []
+    for i in range(5):
+        frequent = phrases._frequent_in_range(2)(counted.slice(i, 1))
+        codes += np.frombuffer(b"".join(frequent["codes"].to_pylist()), np.int32).tolist()
+        totals += np.frombuffer(b"".join(frequent["totals"].to_pylist()), np.int64).tolist()
+    assert (codes, totals) == ([7, 99_000], [3, 2])
+
+
 def test_search_on_odd_rows(spark):
     docs = spark.createDataFrame([(3, "Alpha beta", 1), (1, "alpha-BETA", 1), (2, "alpha alpha gamma", 1), (4, None, 1),
                                   (None, "beta beta", 1), (5, "", 1)], "doc_id long, text string, rank long")

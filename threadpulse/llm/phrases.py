@@ -41,7 +41,7 @@ _OUTSIDE = _BREAKS | byte_table(0x20, 0x09)
 # joined: a bit for each occurrence, whether the next one directly follows.
 _OCCURRENCES = "block long, size long, codes binary, joined binary"
 _WORDS = "words binary, words_size long, word_langs binary, langs array<string>, lang_words array<long>"
-_COUNTS = "range long, block long, start long, ids binary, counts binary"
+_COUNTS = "range long, block long, start long, size long, ids binary, counts binary"
 _FREQUENT = "block long, codes binary, totals binary"
 
 
@@ -54,15 +54,17 @@ class Groups(NamedTuple):
     about: Callable[[np.ndarray], tuple[pa.Array, pa.Array]]  # what some groups are made of
 
 
-def _packed(codes: np.ndarray) -> bytes:
+def _packed(numbers: np.ndarray, kind: str = "<u4") -> bytes:
     """Whole numbers in little room: their lowest bytes, then the next ones and so on, compressed."""
-    planes = np.ascontiguousarray(np.ascontiguousarray(codes, "<u4").view(np.uint8).reshape(-1, 4).T)
+    width = np.dtype(kind).itemsize
+    planes = np.ascontiguousarray(np.ascontiguousarray(numbers, kind).view(np.uint8).reshape(-1, width).T)
     return pa.compress(pa.py_buffer(planes), codec="zstd", asbytes=True)
 
 
-def _unpacked(data: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * size, codec="zstd"), np.uint8) if size else np.empty(0, np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, size).T).reshape(-1).view("<u4")
+def _unpacked(data: bytes, size: int, kind: str = "<u4") -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, width * size, codec="zstd"), np.uint8) if size else np.empty(0, np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).reshape(-1).view(kind)
 
 
 def _common_first(codes: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +179,10 @@ def _longer_groups(row: dict) -> Groups:
 
 
 def _counts_by_range(groups_of: Callable[[dict], Groups], ranges: int):
-    """Each block's counts of its groups, in runs that lie in one range of numbers."""
+    """Each block's counts of its groups, in runs that lie in one range of numbers.
+
+    Of the groups' numbers, which ascend, a run has the differences: these are smaller and take less room.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -185,11 +190,13 @@ def _counts_by_range(groups_of: Callable[[dict], Groups], ranges: int):
             counts = np.bincount(groups.codes, minlength=len(groups.ids)).astype(np.int32)
             found, starts = np.unique(
                 (groups.ids >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), return_index=True)
-            cuts = np.append(starts, len(groups.ids))
+            ends = np.append(starts[1:], len(groups.ids))[:len(starts)]
+            runs = [slice(*run) for run in zip(starts, ends, strict=True)]
             yield pa.RecordBatch.from_pydict({
                 "range": pa.array(found.astype(np.int64)), "block": pa.array(np.full(len(found), row["block"], np.int64)),
-                "start": pa.array(starts.astype(np.int64)),
-                "ids": _cut_bytes(groups.ids, cuts), "counts": _cut_bytes(counts, cuts)})
+                "start": pa.array(starts.astype(np.int64)), "size": pa.array((ends - starts).astype(np.int64)),
+                "ids": pa.array([_packed(np.diff(groups.ids[run], prepend=np.uint64(0)), "<u8") for run in runs], pa.binary()),
+                "counts": pa.array([_packed(counts[run]) for run in runs], pa.binary())})
 
     return count
 
@@ -202,7 +209,10 @@ def _frequent_in_range(least: int):
 
     def add(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")  # the same block tells if the task is repeated
-        (ids, sizes), (counts, _) = _joined_bytes(table["ids"], np.uint64), _joined_bytes(table["counts"], np.int32)
+        sizes = table["size"].to_numpy()
+        ids = np.concatenate([np.cumsum(_unpacked(run.as_py(), size, "<u8"), dtype=np.uint64)
+                              for run, size in zip(table["ids"], sizes, strict=True)])
+        counts = np.concatenate([_unpacked(run.as_py(), size) for run, size in zip(table["counts"], sizes, strict=True)])
         ends = np.cumsum(sizes)
         codes = np.arange(len(ids)) + np.repeat(table["start"].to_numpy() - ends + sizes, sizes)
         order = np.argsort(ids, kind="stable")
