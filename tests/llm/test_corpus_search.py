@@ -1,5 +1,6 @@
 """Phrase mining, the shingle set join and ranked search: against SQL, and brute force on odd rows."""
 
+import os
 import random
 import re
 import time
@@ -39,6 +40,30 @@ def test_phrases_keep_to_pieces_and_languages(spark):
     assert phrases.mine_phrases(docs.where("false")).count() == 0
 
 
+def test_phrase_mining_neither_shuffles_nor_leaves_occurrences(spark, monkeypatch):
+    plans, write = [], phrases.bucketed
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *args)
+
+    monkeypatch.setattr(phrases, "bucketed", noted)
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 40)
+    shared, threshold = (spark.conf.get(k) for k in ("spark.checkpoint.dir", "spark.sql.autoBroadcastJoinThreshold"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    before = set(os.listdir(f"{shared}/runs")) if os.path.isdir(f"{shared}/runs") else set()
+    try:
+        docs = spark.createDataFrame([("red wine and good bread", "en")] * 9, "text string, lang string")
+        assert {r.phrase: r.a for r in phrases.mine_phrases(docs, least_count=3).collect()} == {"red wine and good": 9, "wine and good bread": 9}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 1 + phrases.LONGEST
+    for plan in plans[1:]:
+        assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning(block") == 1
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(f"{shared}/runs")) - before}
+    assert left == {"language-words", *(f"phrases-{size}" for size in range(1, phrases.LONGEST + 1))}
+
+
 def test_counts_of_rare_groups_take_little_room():
     ids = np.unique(np.random.default_rng(3).integers(0, 1 << 64, 100_000, np.uint64))
     groups = phrases.Groups(ids, np.append(np.arange(len(ids)), [7, 7, 99_000]), np.empty(0, bool), None)

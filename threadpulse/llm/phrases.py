@@ -5,7 +5,7 @@
 2. Each block counts its own groups of words. Their numbers are cut into ranges; Spark brings the counts of
    a range together, where they are added up and the frequent groups are found.
 3. A semi-join takes the frequent groups back to the blocks that hold them, which drop all other
-   occurrences. What is left is merge-joined with itself by piece and adjacent position: two groups that
+   occurrences. The blocks lie in buckets, so the join does not move them. What is left is merge-joined with itself by piece and adjacent position: two groups that
    overlap in all but one word each make a group that is a word longer. Step 2 follows for these.
 
 A group is known by a 64-bit number made from the numbers of the two shorter groups in it, and those of
@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadpulse.llm.tables import saved
+from threadpulse.llm.tables import bucketed, saved, scratch_schema
 from threadpulse.llm.text_blocks import blocks, byte_table, mix, words_of
 
 LEAST_COUNT = 30
@@ -259,12 +259,17 @@ def _one_row(items: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(items)], items)
 
 
-def _frequent_groups(occurrences: DataFrame, groups_of: Callable[[dict], Groups], kind: str, least: int) -> DataFrame:
-    """From a relation of occurrences to that of the frequent groups in it, with what is to be told about them."""
+def _frequent_groups(
+        occurrences: DataFrame, groups_of: Callable[[dict], Groups], kind: str, least: int, buckets: int) -> DataFrame:
+    """From a relation of occurrences to that of the frequent groups in it, with what is to be told about them.
+
+    Only the counts and the frequent groups are shuffled; these go to the ``buckets`` in which the blocks lie.
+    """
     relation = occurrences.drop("lang_words", "known", "totals", "first_of", "second_of")
     ranges = (occurrences.agg(F.sum("size")).first()[0] or 0) // RANGE_OCCURRENCES + 1
     frequent = (relation.mapInArrow(_counts_by_range(groups_of, ranges), _COUNTS)
                 .groupBy("range").applyInArrow(_frequent_in_range(least), _FREQUENT)
+                .repartition(buckets, "block")
                 .groupBy("block").agg(F.collect_list(F.struct("codes", "totals")).alias("kept")))
     schema = (f"{_OCCURRENCES}, ids binary, known array<long>, totals array<long>, "
               f"first_of array<{kind}>, second_of array<{kind}>")
@@ -293,6 +298,35 @@ def _lowest_cut(size: int) -> tuple:
     return F.least(*cuts) if len(cuts) > 1 else cuts[0]
 
 
+def _frequent_phrases(rows: DataFrame, least: int, schema: str) -> tuple[DataFrame, list[DataFrame]]:
+    """The number of words of each language, and the frequent groups of one word, two words and so on.
+
+    Relations of occurrences are large. So each is dropped from ``schema`` once the next one is written.
+    """
+    spark, table = rows.sparkSession, f"{schema}.words"
+    buckets = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1  # about one block in each
+    occurrences = bucketed(rows.mapInArrow(_word_occurrences, f"{_OCCURRENCES}, {_WORDS}"), table, "block", buckets)
+    per_lang = F.explode(F.arrays_zip("langs", "lang_words")).alias("w")
+    totals = saved(occurrences.select(per_lang).groupBy(F.col("w.langs").alias("lang"))
+                   .agg(F.sum("w.lang_words").alias("n_words")), "language-words")
+    levels, groups_of, kind = [], _single_words, "string"
+    for size in range(1, LONGEST + 1):
+        before, table = table, f"{schema}.occurrences_{size}"
+        occurrences = bucketed(_frequent_groups(occurrences, groups_of, kind, least, buckets), table, "block", buckets)
+        spark.sql(f"DROP TABLE {before}")
+        known = (occurrences.select(F.explode(F.arrays_zip("known", "totals", "first_of", "second_of")).alias("g"))
+                 .select(F.col("g.known").alias("id"), F.col("g.totals").alias("n"), "g.first_of", "g.second_of"))
+        if size == 1:
+            level = known.select(
+                "id", F.col("second_of").alias("lang"), "n", F.col("first_of").alias("phrase"),
+                F.col("first_of").alias("last"), F.array("n").alias("heads"), F.array("n").alias("tails"))
+        else:
+            level = _with_parts(known.withColumnsRenamed({"first_of": "left", "second_of": "right"}), levels[-1])
+        levels.append(saved(level, f"phrases-{size}"))
+        groups_of, kind = _longer_groups, "bigint"
+    return totals, levels
+
+
 def mine_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, best: int = BEST) -> DataFrame:
     """The ``best`` phrases of two to four words of each language.
 
@@ -305,22 +339,8 @@ def mine_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, best: int = BE
     one of their own, ``und``. Repeated rows count each time.
     """
     rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
-    occurrences = saved(rows.mapInArrow(_word_occurrences, f"{_OCCURRENCES}, {_WORDS}"), "word-occurrences")
-    per_lang = F.explode(F.arrays_zip("langs", "lang_words")).alias("w")
-    totals = occurrences.select(per_lang).groupBy(F.col("w.langs").alias("lang")).agg(F.sum("w.lang_words").alias("n_words"))
-    levels, groups_of, kind = [], _single_words, "string"
-    for size in range(1, LONGEST + 1):
-        occurrences = saved(_frequent_groups(occurrences, groups_of, kind, least_count), f"occurrences-{size}")
-        known = (occurrences.select(F.explode(F.arrays_zip("known", "totals", "first_of", "second_of")).alias("g"))
-                 .select(F.col("g.known").alias("id"), F.col("g.totals").alias("n"), "g.first_of", "g.second_of"))
-        if size == 1:
-            levels.append(known.select(
-                "id", F.col("second_of").alias("lang"), "n", F.col("first_of").alias("phrase"),
-                F.col("first_of").alias("last"), F.array("n").alias("heads"), F.array("n").alias("tails")))
-        else:
-            groups = known.withColumnsRenamed({"first_of": "left", "second_of": "right"})
-            levels.append(saved(_with_parts(groups, levels[-1]), f"phrases-{size}"))
-        groups_of, kind = _longer_groups, "bigint"
+    with scratch_schema(docs.sparkSession, "phrases") as schema:
+        totals, levels = _frequent_phrases(rows, least_count, schema)
     levels = levels[1:]
     candidates = None
     for size, level in enumerate(levels, 2):
