@@ -3,6 +3,7 @@
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -158,3 +159,42 @@ def test_indexing_into_a_rebuilt_store_adds_each_row_once(spark, tmp_path):
     records = jobs.topic_stream(spark, tables.table_files(path, "scored_messages"))
     jobs.await_all(jobs.index(records, store, f"{tmp_path}/rejects", f"{tmp_path}/checkpoint"))
     assert read_documents(spark, store).count() == 22 + topics.conform_serving(spark, path).count()
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Per output of a stream's micro-batches, in order, the plan above what was kept of the micro-batch."""
+    plans, write = [], jobs.write_batch
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0])
+        write(df, *args)
+
+    monkeypatch.setattr(jobs, "write_batch", noted)
+    return plans
+
+
+def test_lines_are_parsed_once_for_both_outputs(spark, tmp_path, written_plans):
+    # Made-up relay lines: whole objects, one of them twice, then junk and an empty line.
+    lines = ['{"host":"h","data":{"a":1}}', '{"host":"h","data":{"a":1}}', '{"data":null}', "junk", "junk", ""]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{tmp_path}/in")
+    jobs.await_all(jobs.relay_envelopes(jobs.lines_stream(spark, f"{tmp_path}/in"), f"{tmp_path}/out",
+                                        f"{tmp_path}/rejects", f"{tmp_path}/checkpoint"))
+    assert len(written_plans) == 2 and not any("from_json" in plan or "Generate" in plan for plan in written_plans)
+    assert sorted(r["value"] for r in read_marked(spark, f"{tmp_path}/out").collect()) == [
+        '{"data":null}', '{"data":{"a":1}}', '{"data":{"a":1}}']
+    assert sorted(r["value"] for r in read_marked(spark, f"{tmp_path}/rejects").collect()) == ["", "junk", "junk"]
+
+
+def test_threads_are_selected_and_flattened_once_for_both_outputs(spark, tmp_path, written_plans):
+    # Made-up exports: a watched post twice, one without an id, one that nobody watches; none has all its fields.
+    comment = ("c1", "url", "u2", "Ada", "2024-03-01 10:00:00", "ciao", None)
+    posts = [(i, "url", "u1", "Bo", "2024-03-01 09:00:00", "testo", None, None, [comment]) for i in ("p1", "p1", None, "p2")]
+    spark.createDataFrame(posts, schemas.RAW_THREAD).write.parquet(f"{tmp_path}/in")
+    targets = spark.createDataFrame([(1, None, None, "p1 p1"), (2, None, None, None)], schemas.TARGET_LIST)
+    stream = spark.readStream.schema(schemas.RAW_THREAD).parquet(f"{tmp_path}/in")
+    jobs.await_all(jobs.collect(stream, targets, f"{tmp_path}/out", f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint"))
+    assert len(written_plans) == 2 and not any("Join" in plan or "Generate" in plan for plan in written_plans)
+    assert [r["document_id"] for r in read_marked(spark, f"{tmp_path}/out").collect()] == ["c1", "c1"]
+    invalid = read_marked(spark, f"{tmp_path}/quarantine").collect()
+    assert [(r["document_id"], r["errors"]) for r in invalid] == [("p1", ["shares", "reactions"])] * 2

@@ -46,16 +46,20 @@ class Trigger:
 
 
 def _batch_by_batch(records: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str, trigger: Trigger,
-                    name: str) -> list[StreamingQuery]:
-    """Call ``write`` with each micro-batch and its name, which a replay repeats and no other stream uses."""
+                    name: str, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> list[StreamingQuery]:
+    """Call ``write`` with each micro-batch and its name, which a replay repeats and no other stream uses.
+
+    ``prepare`` does the work that several outputs of a micro-batch share. Its result is kept until all are
+    written, in place of the micro-batch itself.
+    """
     stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def write_named(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        prepared = prepare(batch).persist()
         try:
-            write(batch, f"{stream}-{batch_id}")
+            write(prepared, f"{stream}-{batch_id}")
         finally:
-            batch.unpersist()
+            prepared.unpersist()
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger.options())
     return [writer.foreachBatch(write_named).queryName(name).start()]
@@ -78,12 +82,15 @@ def relay_envelopes(lines: DataFrame, sink: Target, rejects: Target, checkpoint_
                     trigger: Trigger = Trigger()) -> list[StreamingQuery]:
     """Relay JSON-object lines without transport fields; other lines go to rejects."""
 
-    def write(batch: DataFrame, name: str) -> None:
-        lines = envelopes.evaluate_once(batch, ["value"], relayed=envelopes.drop_top_level_keys(F.col("value")))
-        write_batch(lines.where(F.col("relayed").isNotNull()).select(F.col("relayed").alias("value")), sink, name)
-        write_batch(lines.where(F.col("relayed").isNull()).select("value"), rejects, name)
+    def parse(batch: DataFrame) -> DataFrame:
+        parsed = envelopes.evaluate_once(batch, ["value"], relayed=envelopes.drop_top_level_keys(F.col("value")))
+        return parsed.select("relayed", F.when(F.col("relayed").isNull(), F.col("value")).alias("rejected"))
 
-    return _batch_by_batch(lines, write, f"{checkpoint_root}/relay", trigger, "relay_envelopes")
+    def write(parsed: DataFrame, name: str) -> None:
+        write_batch(parsed.where(F.col("relayed").isNotNull()).select(F.col("relayed").alias("value")), sink, name)
+        write_batch(parsed.where(F.col("relayed").isNull()).select(F.col("rejected").alias("value")), rejects, name)
+
+    return _batch_by_batch(lines, write, f"{checkpoint_root}/relay", trigger, "relay_envelopes", parse)
 
 
 def scored_messages(records: DataFrame, model: FixedSentimentModel) -> DataFrame:
@@ -143,13 +150,13 @@ def collect(threads: DataFrame, target_lists: DataFrame, landing: Target, quaran
             checkpoint_root: str, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
     """Collect thread files as they arrive: valid envelopes to ``landing``, invalid ones to ``quarantine``."""
 
-    def write(batch: DataFrame, name: str) -> None:
-        docs = collected_documents(batch, target_lists)
+    def write(docs: DataFrame, name: str) -> None:
         valid = docs.where(F.col("status") == VALID)
         write_batch(valid.select("document_type", "document_id", "parent_document_id", "value"), landing, name)
         write_batch(docs.where(F.col("status") == QUARANTINED).drop("status"), quarantine, name)
 
-    return _batch_by_batch(threads, write, f"{checkpoint_root}/collect", trigger, "collect_threads")
+    return _batch_by_batch(threads, write, f"{checkpoint_root}/collect", trigger, "collect_threads",
+                           lambda batch: collected_documents(batch, target_lists))
 
 
 def publish_raw_topic(threads: DataFrame, lines: DataFrame, target_lists: DataFrame, topic: KafkaTopic | LandedTopic,
