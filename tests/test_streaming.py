@@ -198,3 +198,39 @@ def test_threads_are_selected_and_flattened_once_for_both_outputs(spark, tmp_pat
     assert [r["document_id"] for r in read_marked(spark, f"{tmp_path}/out").collect()] == ["c1", "c1"]
     invalid = read_marked(spark, f"{tmp_path}/quarantine").collect()
     assert [(r["document_id"], r["errors"]) for r in invalid] == [("p1", ["shares", "reactions"])] * 2
+
+
+def topic_records(spark, path):
+    """Records made up for the test: one delivered twice, an empty text, and five without text, one of them damaged."""
+    values = ['{"data":{"document_id":"a","document_text":"che bello","document_time":"2024-03-01 10:00:00"}}'] * 2 + [
+        '{"data":{"document_id":"b","document_text":""}}', '{"data":{"document_id":"c"}}', '{"data":null}', "{}", "{cut", None]
+    rows = [("scraper", 0, n, None, None, v and bytearray(v.encode())) for n, v in enumerate(values)]
+    spark.createDataFrame(rows, schemas.TOPIC_RECORD).write.parquet(path)
+    return jobs.topic_stream(spark, path)
+
+
+REASONS = {3: "no_text", 4: "undecodable", 5: "undecodable", 6: "undecodable", 7: "undecodable"}
+
+
+def test_records_are_decoded_once_for_scores_and_rejects(spark, tmp_path, written_plans):
+    records = topic_records(spark, f"{tmp_path}/raw")
+    jobs.await_all(jobs.score(records, topics.fixed_model(spark, data_dir("sf0.001")), f"{tmp_path}/scored",
+                              f"{tmp_path}/rejects", f"{tmp_path}/checkpoint"))
+    rejects, scored = written_plans
+    assert "from_json" not in scored and "Filter isnull(document_text" in rejects.split("Generate")[-1]
+    found = read_marked(spark, f"{tmp_path}/scored").collect()
+    assert sorted((r["offset"], r["document_id"], r["document_text"]) for r in found) == [
+        (0, "a", "che bello"), (1, "a", "che bello"), (2, "b", "")]
+    rejected = read_marked(spark, f"{tmp_path}/rejects")
+    assert rejected.columns == [*schemas.TOPIC_RECORD.fieldNames(), "reason"]
+    assert {r["offset"]: r["reason"] for r in rejected.collect()} == REASONS
+    assert {r["offset"]: r["value"] and bytes(r["value"]) for r in rejected.collect()}[6] == b"{cut"
+
+
+def test_stored_word_scores_judge_texts_alike_without_the_vectors(spark):
+    model = topics.fixed_model(spark, data_dir("sf0.001"))
+    known = model.word_vectors.first()["word"]
+    texts = spark.createDataFrame([(f"{known} {known} zzz",), (known,), (known,), ("",), (None,)], "document_text string")
+    stored = model.with_stored_scores().score(texts)
+    assert "vector" not in stored._jdf.queryExecution().optimizedPlan().toString()
+    assert spark_rows(stored) == spark_rows(model.score(texts)) and stored.count() == 4

resume_score_stream: decode each record once per micro-batch

Symptom: Scoring a micro-batch decoded every record three times: for the tokens, for the scored rows and for the rejects. It also read part of its input files twice.
Evidence: Over 0.04 GB, the three stages that decode took 63 of 86 CPU seconds. Two of them filled the store of kept records at the same time, so 243,652 of 487,298 records were read again.
Fix: The decoded records are kept in place of the raw ones, and only those without text are judged again as rejects. Rejects are written first, in one pass that fills the store. Word scores are computed once when the stream starts, not from the vectors in each micro-batch; without that, Spark shuffled all tokens before it knew how small the vocabulary is (242 MB shuffled in a trial run).
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1225 -> 896 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 9.64 -> 3.86 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 4756 -> 3218 s, shuffle 5.89 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 57.59 -> 23.31 GB, longest task 41 -> 47 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1184 -> 889 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 9.52 -> 3.86 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 193 -> 193 MB.

@@ -14,12 +14,12 @@ texts are joined to the word table, averaged per text and joined back to the
 rows. Spark chooses the join by the size of the vocabulary, none of which
 passes through the driver. Texts are named by their SHA-256 digest, so that
 tokens travel without them. Equal texts share one mean, which repeats of a
-text do not change. Streams score each micro-batch this way.
+text do not change. Streams score each micro-batch this way, with word scores that are stored once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.functions.labels import polarity_from_score
 from threadpulse.functions.text import model_terms
+from threadpulse.sources.workspace import written
 
 EMBEDDING_WIDTH = 100
 
@@ -50,9 +51,20 @@ class FixedSentimentModel:
     coefficients: list[float]
     threshold: float
     word_vectors: DataFrame
+    stored_scores: DataFrame | None = None
+
+    def with_stored_scores(self) -> FixedSentimentModel:
+        """This model with its word scores in a table of their own, for scoring many batches.
+
+        Batches then no longer read the vectors. Spark also knows the size of the scores beforehand, and
+        does not shuffle the tokens to join them to a small vocabulary.
+        """
+        return replace(self, stored_scores=written(self.word_scores(), "word-scores"))
 
     def word_scores(self) -> DataFrame:
         """(word, score) with score = coefficients . vector[word], in double precision."""
+        if self.stored_scores is not None:
+            return self.stored_scores
         coefs = F.array(*[F.lit(float(c)) for c in self.coefficients])
         dot = F.aggregate(
             F.zip_with(F.col("vector"), coefs, lambda a, b: a.cast("double") * b),

@@ -93,13 +93,13 @@ def relay_envelopes(lines: DataFrame, sink: Target, rejects: Target, checkpoint_
     return _batch_by_batch(lines, write, f"{checkpoint_root}/relay", trigger, "relay_envelopes", parse)
 
 
-def scored_messages(records: DataFrame, model: FixedSentimentModel) -> DataFrame:
-    """Raw records with text, scored: position, seven fields, polarity and the flat JSON value.
+def scored_messages(decoded: DataFrame, model: FixedSentimentModel) -> DataFrame:
+    """Decoded records with text, scored: position, seven fields, polarity and the flat JSON value.
 
     ``model`` is a ``FixedSentimentModel`` or a ``training.PipelineScorer``.
     """
-    decoded = messages.decode_documents(records, schemas.SCORER_FIELDS)
-    verdicts = model.score(decoded).select("partition", "offset", *schemas.SCORER_FIELDS, "polarity")
+    verdicts = model.score(decoded.select("partition", "offset", *schemas.SCORER_FIELDS)).select(
+        "partition", "offset", *schemas.SCORER_FIELDS, "polarity")
     value = envelopes.encode_flat(*[F.col(c) for c in schemas.SCORER_FIELDS], F.col("polarity"))
     return verdicts.withColumn("value", value)
 
@@ -111,12 +111,21 @@ def score(records: DataFrame, model: FixedSentimentModel, sink: Target, rejects:
     A folder keeps the record position beside the published flat JSON
     ``value``; a topic gets only the value.
     """
+    if isinstance(model, FixedSentimentModel):
+        model = model.with_stored_scores()
 
-    def write(batch: DataFrame, name: str) -> None:
-        write_batch(scored_messages(batch, model), sink, name)
-        write_batch(messages.rejected(batch), rejects, name)
+    def decode(batch: DataFrame) -> DataFrame:
+        decoded = messages.decode_documents(batch, schemas.SCORER_FIELDS, keep=batch.columns)
+        # Rejects have no text, and only they are written with the value that came.
+        return decoded.withColumn("value", F.when(F.col("document_text").isNull(), F.col("value")))
+
+    def write(decoded: DataFrame, name: str) -> None:
+        # Scoring reads the decoded records twice at a time. The rejects come first, so that they are kept by then.
+        without_text = decoded.where(F.col("document_text").isNull()).drop(*schemas.SCORER_FIELDS)
+        write_batch(messages.rejected(without_text), rejects, name)
+        write_batch(scored_messages(decoded, model), sink, name)
 
-    return _batch_by_batch(records, write, f"{checkpoint_root}/score", trigger, "score_stream")
+    return _batch_by_batch(records, write, f"{checkpoint_root}/score", trigger, "score_stream", decode)
 
 
 def index(records: DataFrame, store: str, rejects: Target, checkpoint_root: str,
