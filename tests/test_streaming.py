@@ -14,6 +14,7 @@ from threadpulse.functions.times import parse_strict_time, utc_hour
 from threadpulse.operators import serving
 from threadpulse.plans import topics
 from threadpulse.sources.marks import read_marked
+from threadpulse.sources.store import append_documents, read_documents, replace_documents
 from threadpulse.sources.topics import kafka_sink_options, kafka_source_options
 from threadpulse.streaming import jobs, tables
 
@@ -148,8 +149,6 @@ def test_streams_score_with_a_vocabulary_of_any_size(spark, tmp_path):
 
 
 def test_indexing_into_a_rebuilt_store_adds_each_row_once(spark, tmp_path):
-    from threadpulse.sources.store import append_documents, read_documents, replace_documents
-
     path, store = data_dir("sf0.001"), f"{tmp_path}/store"
     rows = spark.read.parquet(f"{path}/indexed_documents.parquet")
     replace_documents(rows.limit(10), store)
@@ -227,6 +226,32 @@ def test_records_are_decoded_once_for_scores_and_rejects(spark, tmp_path, writte
     assert {r["offset"]: r["value"] and bytes(r["value"]) for r in rejected.collect()}[6] == b"{cut"
 
 
+def test_scoring_into_the_store_keeps_decoded_records_only(spark, tmp_path, monkeypatch):
+    def persisted():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    steps, kept = [], []
+    for name in ("write_batch", "append_documents"):
+        def noted(df, *args, name=name, write=getattr(jobs, name)):
+            steps.append(name)
+            write(df, *args)
+            kept.append(len(persisted() - before))
+
+        monkeypatch.setattr(jobs, name, noted)
+    records = topic_records(spark, f"{tmp_path}/raw")
+    before = persisted()
+    jobs.await_all(jobs.score_and_index(records, topics.fixed_model(spark, data_dir("sf0.001")), f"{tmp_path}/store",
+                                        f"{tmp_path}/rejects", f"{tmp_path}/checkpoint"))
+    # The first output reads the records once, and so fills what the second reads twice.
+    assert steps == ["write_batch", "append_documents"] and kept == [1, 1]
+    stored = read_documents(spark, f"{tmp_path}/store").collect()
+    assert sorted((r["document_id"], r["document_text"], str(r["document_date"])) for r in stored) == [
+        ("a", "che bello", "2024-03-01"), ("a", "che bello", "2024-03-01"), ("b", "", "None")]
+    rejected = read_marked(spark, f"{tmp_path}/rejects")
+    assert rejected.columns == [*schemas.TOPIC_RECORD.fieldNames(), "reason"]
+    assert {r["offset"]: r["reason"] for r in rejected.collect()} == REASONS
+
+
 def test_stored_word_scores_judge_texts_alike_without_the_vectors(spark):
     model = topics.fixed_model(spark, data_dir("sf0.001"))
     known = model.word_vectors.first()["word"]

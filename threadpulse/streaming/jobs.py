score_and_index_stream: keep decoded records only, and fill them in one pass

Symptom: Each micro-batch was kept twice, once raw and once decoded, though only the decoded records are used again. Part of the input was also read twice.
Evidence: Two stages filled the store of decoded records at the same time, so about 60,920 of 487,298 records were read again. Over 0.04 GB, these stages took 28 of 62 CPU seconds in one run and 41 of 92 in another.
Fix: Only the decoded records are kept. Rejects are written first, in one pass that fills the store before scoring reads it twice. Word scores are computed once when the stream starts, not in each micro-batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1223 -> 1044 s, shuffle 1.55 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.78 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3682 -> 3099 s, shuffle 9.31 -> 9.31 GB, spill 0.00 -> 0.00 GB, read 26.34 -> 16.62 GB, longest task 48 -> 38 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1183 -> 1041 s, shuffle 1.55 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.78 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -93,6 +93,11 @@ def relay_envelopes(lines: DataFrame, sink: Target, rejects: Target, checkpoint_
     return _batch_by_batch(lines, write, f"{checkpoint_root}/relay", trigger, "relay_envelopes", parse)
 
 
+def _for_batches(model: FixedSentimentModel) -> FixedSentimentModel:
+    """The model with the work done that all micro-batches share."""
+    return model.with_stored_scores() if isinstance(model, FixedSentimentModel) else model
+
+
 def scored_messages(decoded: DataFrame, model: FixedSentimentModel) -> DataFrame:
     """Decoded records with text, scored: position, seven fields, polarity and the flat JSON value.
 
@@ -111,8 +116,7 @@ def score(records: DataFrame, model: FixedSentimentModel, sink: Target, rejects:
     A folder keeps the record position beside the published flat JSON
     ``value``; a topic gets only the value.
     """
-    if isinstance(model, FixedSentimentModel):
-        model = model.with_stored_scores()
+    model = _for_batches(model)
 
     def decode(batch: DataFrame) -> DataFrame:
         decoded = messages.decode_documents(batch, schemas.SCORER_FIELDS, keep=batch.columns)
@@ -143,16 +147,16 @@ def score_and_index(records: DataFrame, model: FixedSentimentModel, store: str,
                     checkpoint_root: str, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
     """Raw topic straight to the store: decode, score, name polarity, parse time, write by date."""
 
-    def write(batch: DataFrame, name: str) -> None:
-        judged = messages.decode_and_judge(batch).persist()
-        try:
-            accepted = judged.where(F.col("reason").isNull()).select(*schemas.SCORER_FIELDS)
-            append_documents(serving.conform_serving(model.score(accepted)), store, name)
-            write_batch(judged.where(F.col("reason").isNotNull()).select(*batch.columns, "reason"), rejects, name)
-        finally:
-            judged.unpersist()
+    model = _for_batches(model)
+
+    def write(judged: DataFrame, name: str) -> None:
+        # As in ``score``, the rejects come first, so that the decoded records are kept when scoring reads them twice.
+        write_batch(judged.where(F.col("reason").isNotNull()).drop(*schemas.SCORER_FIELDS), rejects, name)
+        accepted = judged.where(F.col("reason").isNull()).select(*schemas.SCORER_FIELDS)
+        append_documents(serving.conform_serving(model.score(accepted)), store, name)
 
-    return _batch_by_batch(records, write, f"{checkpoint_root}/store", trigger, "score_and_index")
+    return _batch_by_batch(records, write, f"{checkpoint_root}/store", trigger, "score_and_index",
+                           messages.decode_and_judge)
 
 
 def collect(threads: DataFrame, target_lists: DataFrame, landing: Target, quarantine: Target,
